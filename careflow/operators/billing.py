@@ -86,3 +86,13 @@ def record_payments(payments: DataFrame, cmds: DataFrame) -> tuple[DataFrame, Da
     rows = assign_ids(c, "seq", max_id(payments)).select(
         "seq", "id", "appointment_id", "patient_id", "amount", "method", "status", "paid_at")
     return rows, payments.unionByName(rows.drop("seq"))
+
+
+def record_payments_sql() -> str:
+    from careflow.sources.requests import commands_sql
+    return f"""
+WITH {commands_sql('payment', 'c')}
+SELECT seq, (SELECT coalesce(max(id), 0) FROM payments) + row_number() OVER (ORDER BY seq) AS id,
+       appointment_id, actor_id AS patient_id, amount, method, 'paid' AS status, ts AS paid_at
+FROM c WHERE actor_id IS NOT NULL
+"""

@@ -192,3 +192,37 @@ def patient_timeline(appointments: DataFrame, payments: DataFrame, messages: Dat
                     [F.col("event_ts").asc(), rank.asc(), F.col("source_id").asc()])
     return out.select("patient_id", "kind", "source_id", "event_ts",
                       F.col("position").cast("long").alias("position"))
+
+
+PATIENT_TIMELINE_SQL = """
+WITH e AS (
+  SELECT user_id AS patient_id, 'appointment' AS kind, 1 AS k, id AS source_id,
+         CASE WHEN regexp_full_match(appointment_time, '([01]?[0-9]|2[0-3]):[0-5][0-9]')
+              THEN CAST(appointment_date AS TIMESTAMP)
+                   + to_minutes(CAST(split_part(appointment_time, ':', 1) AS INTEGER) * 60
+                                + CAST(split_part(appointment_time, ':', 2) AS INTEGER))
+              ELSE CAST(appointment_date AS TIMESTAMP) END AS event_ts
+  FROM appointments WHERE user_id IS NOT NULL
+  UNION ALL SELECT patient_id, 'payment', 2, id, paid_at FROM payments
+  UNION ALL SELECT from_user_id, 'message', 3, id, sent_at FROM messages WHERE sender_role = 'patient'
+  UNION ALL SELECT patient_id, 'record', 4, id, created_at FROM medical_records
+  UNION ALL SELECT patient_id, 'aftercare', 5, id, created_at FROM aftercare)
+SELECT patient_id, kind, source_id, event_ts,
+       row_number() OVER (PARTITION BY patient_id ORDER BY event_ts, k, source_id) AS position
+FROM e
+"""
+
+
+def booking_lookup_sql() -> str:
+    from careflow.sources.requests import commands_sql, duck_trim
+    return f"""
+WITH {commands_sql('lookup', 'l')},
+firsts AS (SELECT booking_code, min(id) AS id FROM appointments GROUP BY 1),
+t AS (SELECT l.seq, f.id FROM l LEFT JOIN firsts f ON f.booking_code = {duck_trim('l.code')})
+SELECT t.seq, CASE WHEN a.id IS NULL THEN 'not_found' ELSE 'found' END AS outcome, a.id AS appointment_id,
+       a.status, a.appointment_date, a.appointment_time, a.patient_name,
+       CASE WHEN a.id IS NOT NULL THEN coalesce(d.name, '{MISSING_NAME}') END AS doctor_name,
+       CASE WHEN a.id IS NOT NULL THEN coalesce(c.name, '{MISSING_NAME}') END AS clinic_name
+FROM t LEFT JOIN appointments a ON a.id = t.id
+LEFT JOIN doctors d ON d.id = a.doctor_id LEFT JOIN clinics c ON c.id = a.clinic_id
+"""

@@ -45,3 +45,19 @@ def nearest_clinics(points: DataFrame, clinics: DataFrame, k: int = 3) -> DataFr
     if k < 1:
         raise ValueError("k must be at least 1")
     return _ranked_clinics(points, clinics, k)
+
+
+def clinic_distances_sql(k: int | None = None) -> str:
+    from careflow.sources.requests import commands_sql
+    keep = f"WHERE position <= {k}" if k is not None else ""
+    return f"""
+WITH {commands_sql('nearby', 'p')},
+d AS (
+  SELECT p.seq, c.id AS clinic_id,
+         2 * 6371.0 * asin(sqrt(least(greatest(
+           pow(sin(radians(c.lat - p.lat) / 2), 2)
+           + cos(radians(p.lat)) * cos(radians(c.lat)) * pow(sin(radians(c.lng - p.lng) / 2), 2), 0), 1))) AS distance_km
+  FROM p CROSS JOIN clinics c),
+r AS (SELECT *, CAST(row_number() OVER (PARTITION BY seq ORDER BY distance_km, clinic_id) AS INTEGER) AS position FROM d)
+SELECT seq, clinic_id, distance_km, position FROM r {keep}
+"""

@@ -7,7 +7,11 @@ from pyspark.sql import functions as F
 
 from careflow.functions.ids import assign_ids, max_id
 
-DOCTOR = F.col("actor_role") == "doctor"
+
+
+def _by_doctor():
+    return F.col("actor_role") == "doctor"
+
 
 
 def append_messages(messages: DataFrame, cmds: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -18,7 +22,7 @@ def append_messages(messages: DataFrame, cmds: DataFrame) -> tuple[DataFrame, Da
     """
     c = cmds.filter(F.col("actor_id").isNotNull() & F.col("actor_role").isin("patient", "doctor"))
     c = c.select("seq", F.col("actor_id").alias("from_user_id"),
-                 F.when(DOCTOR, F.col("actor_id")).otherwise(F.col("to_doctor_id")).alias("to_doctor_id"),
+                 F.when(_by_doctor(), F.col("actor_id")).otherwise(F.col("to_doctor_id")).alias("to_doctor_id"),
                  "appointment_id", "content", F.col("ts").alias("sent_at"), F.lit(0).alias("is_read"),
                  F.col("actor_role").alias("sender_role"))
     rows = assign_ids(c, "seq", max_id(messages)).select("seq", *messages.columns)
@@ -27,7 +31,7 @@ def append_messages(messages: DataFrame, cmds: DataFrame) -> tuple[DataFrame, Da
 
 def append_medical_records(records: DataFrame, cmds: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Store diagnoses written by doctors; other roles are refused."""
-    c = cmds.filter(DOCTOR & F.col("actor_id").isNotNull()).select(
+    c = cmds.filter(_by_doctor() & F.col("actor_id").isNotNull()).select(
         "seq", "patient_id", F.col("actor_id").alias("doctor_id"), "appointment_id", "diagnosis",
         "prescription", F.coalesce("notes", F.lit("")).alias("notes"), F.col("ts").alias("created_at"))
     rows = assign_ids(c, "seq", max_id(records)).select("seq", *records.columns)
@@ -36,8 +40,41 @@ def append_medical_records(records: DataFrame, cmds: DataFrame) -> tuple[DataFra
 
 def append_aftercare(aftercare: DataFrame, cmds: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Store aftercare plans written by doctors, with an optional follow-up date."""
-    c = cmds.filter(DOCTOR & F.col("actor_id").isNotNull()).select(
+    c = cmds.filter(_by_doctor() & F.col("actor_id").isNotNull()).select(
         "seq", "appointment_id", "patient_id", F.col("actor_id").alias("doctor_id"), "instructions",
         "follow_up_date", F.lit("active").alias("status"), F.col("ts").alias("created_at"))
     rows = assign_ids(c, "seq", max_id(aftercare)).select("seq", *aftercare.columns)
     return rows, aftercare.unionByName(rows.drop("seq"))
+
+
+def _append_sql(kind: str, table: str, select: str, where: str) -> str:
+    from careflow.sources.requests import commands_sql
+    return f"""
+WITH {commands_sql(kind, 'c')}
+SELECT c.seq, (SELECT coalesce(max(id), 0) FROM {table}) + row_number() OVER (ORDER BY c.seq) AS id, {select}
+FROM c WHERE {where}
+"""
+
+
+def append_messages_sql() -> str:
+    return _append_sql(
+        "message", "messages",
+        "actor_id AS from_user_id, CASE WHEN actor_role = 'doctor' THEN actor_id ELSE to_doctor_id END AS to_doctor_id, "
+        "appointment_id, content, ts AS sent_at, 0 AS is_read, actor_role AS sender_role",
+        "actor_id IS NOT NULL AND actor_role IN ('patient', 'doctor')")
+
+
+def append_medical_records_sql() -> str:
+    return _append_sql(
+        "medical_record", "medical_records",
+        "patient_id, actor_id AS doctor_id, appointment_id, diagnosis, prescription, coalesce(notes, '') AS notes, "
+        "ts AS created_at",
+        "actor_role = 'doctor' AND actor_id IS NOT NULL")
+
+
+def append_aftercare_sql() -> str:
+    return _append_sql(
+        "aftercare", "aftercare",
+        "appointment_id, patient_id, actor_id AS doctor_id, instructions, follow_up_date, 'active' AS status, "
+        "ts AS created_at",
+        "actor_role = 'doctor' AND actor_id IS NOT NULL")

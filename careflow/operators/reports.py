@@ -128,6 +128,22 @@ def doctor_monthly_utilisation(doctors: DataFrame, appointments: DataFrame) -> D
                       .alias("utilisation"))
 
 
+def _grid_sql() -> str:
+    return ", ".join(f"'{t}'" for t in SLOT_GRID)
+
+
+DOCTOR_MONTHLY_UTILISATION_SQL = f"""
+SELECT doctor_id, CAST(year(appointment_date) AS INTEGER) AS year, CAST(month(appointment_date) AS INTEGER) AS month,
+       count(*) AS appointments,
+       count(DISTINCT (appointment_date, appointment_time)) FILTER (WHERE appointment_time IN ({_grid_sql()})) AS held_slots,
+       CAST(count(DISTINCT (appointment_date, appointment_time)) FILTER (WHERE appointment_time IN ({_grid_sql()})) AS DOUBLE)
+         / ({len(SLOT_GRID)} * day(last_day(min(appointment_date)))) AS utilisation
+FROM appointments
+WHERE status = 'confirmed' AND doctor_id IN (SELECT id FROM doctors)
+GROUP BY 1, 2, 3
+"""
+
+
 def symptom_keyword_demand(appointments: DataFrame) -> DataFrame:
     """Appointments per symptom keyword and month; keywords compare trimmed and lower-cased."""
     kw = F.array_distinct(F.filter(F.transform(F.split("symptoms", ","), lambda k: norm(k)),
@@ -138,6 +154,23 @@ def symptom_keyword_demand(appointments: DataFrame) -> DataFrame:
     return a.groupBy("keyword", "year", "month").agg(F.count(F.lit(1)).alias("appointments"))
 
 
+SYMPTOM_KEYWORD_DEMAND_SQL = r"""
+WITH k AS (
+  SELECT DISTINCT a.id, lower(regexp_replace(p.piece, '^\s+|\s+$', '', 'g')) AS keyword,
+         CAST(year(a.appointment_date) AS INTEGER) AS year, CAST(month(a.appointment_date) AS INTEGER) AS month
+  FROM appointments a, unnest(string_split(a.symptoms, ',')) AS p(piece)
+  WHERE a.symptoms IS NOT NULL)
+SELECT keyword, year, month, count(*) AS appointments FROM k WHERE keyword <> '' GROUP BY 1, 2, 3
+"""
+
+# Exact counterpart of the estimate, for checking its error.
+PATIENTS_PER_CLINIC_MONTH_EXACT_SQL = """
+SELECT clinic_id, CAST(year(appointment_date) AS INTEGER) AS year, CAST(month(appointment_date) AS INTEGER) AS month,
+       CAST(count(DISTINCT user_id) AS DOUBLE) AS patients_estimate
+FROM appointments WHERE user_id IS NOT NULL GROUP BY 1, 2, 3
+"""
+
+
 def approx_patients_per_clinic_month(appointments: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Estimated distinct signed-up patients per clinic and month (HyperLogLog++)."""
     a = appointments.filter(F.col("user_id").isNotNull())

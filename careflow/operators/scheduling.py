@@ -19,7 +19,11 @@ from careflow.functions.text import blank_as_empty, is_blank
 from careflow.operators.care import first_by_code
 from careflow.operators.directory import doctor_fees
 
-CONFIRMED = F.col("status") == "confirmed"
+
+
+def _confirmed() -> Column:
+    return F.col("status") == "confirmed"
+
 SLOT = ["doctor_id", "appointment_date", "appointment_time"]
 # How many free slots a refused booking suggests.
 SUGGESTIONS = 4
@@ -27,7 +31,7 @@ SUGGESTIONS = 4
 
 def confirmed_slots(appointments: DataFrame) -> DataFrame:
     """Confirmed holders per exact (doctor, date, time): (doctor_id, date, time, holders)."""
-    return (appointments.filter(CONFIRMED)
+    return (appointments.filter(_confirmed())
             .groupBy(F.col("doctor_id"), F.col("appointment_date").alias("date"),
                      F.col("appointment_time").alias("time"))
             .agg(F.count(F.lit(1)).alias("holders")))
@@ -38,7 +42,7 @@ def slot_availability(requests: DataFrame, appointments: DataFrame,
     """Answer slot requests (seq, doctor_id, date): booked times in id order and free grid slots."""
     r = requests.select("seq", "doctor_id", "date")
     wanted = r.select("doctor_id", F.col("date").alias("appointment_date")).distinct()
-    held = (appointments.filter(CONFIRMED).select("doctor_id", "appointment_date", "id", "appointment_time")
+    held = (appointments.filter(_confirmed()).select("doctor_id", "appointment_date", "id", "appointment_time")
             .join(wanted, ["doctor_id", "appointment_date"], "left_semi")
             .groupBy("doctor_id", F.col("appointment_date").alias("date"))
             .agg(F.array_sort(F.collect_list(F.struct("id", "appointment_time"))).alias("held")))
@@ -54,7 +58,7 @@ def doctor_day_capacity(doctors: DataFrame, services: DataFrame, appointments: D
     """Per doctor and day of [start, end]: confirmed bookings, free grid slots and the fee."""
     days = doctors.select(F.col("id").alias("doctor_id"),
                           F.explode(F.sequence(F.lit(start), F.lit(end))).alias("date"))
-    a = (appointments.filter(CONFIRMED & F.col("appointment_date").between(F.lit(start), F.lit(end)))
+    a = (appointments.filter(_confirmed() & F.col("appointment_date").between(F.lit(start), F.lit(end)))
          .select("doctor_id", F.col("appointment_date").alias("date"), "appointment_time"))
     per_time = a.groupBy("doctor_id", "date", "appointment_time").agg(F.count(F.lit(1)).alias("n"))
     per_day = per_time.groupBy("doctor_id", "date").agg(
@@ -94,11 +98,18 @@ DOCTOR_DAY_CAPACITY_SQL = doctor_day_capacity_sql()
 
 def double_booked_slots(appointments: DataFrame) -> DataFrame:
     """Exact (doctor, date, time) slots held by two or more confirmed appointments."""
-    return (appointments.filter(CONFIRMED).groupBy(*SLOT)
+    return (appointments.filter(_confirmed()).groupBy(*SLOT)
             .agg(F.count(F.lit(1)).alias("holders"), F.array_sort(F.collect_list("id")).alias("appointment_ids"))
             .filter(F.col("holders") >= 2))
 
 
+DOUBLE_BOOKED_SLOTS_SQL = """
+SELECT doctor_id, appointment_date, appointment_time, count(*) AS holders, list_sort(list(id)) AS appointment_ids
+FROM appointments WHERE status = 'confirmed'
+GROUP BY 1, 2, 3 HAVING count(*) >= 2
+"""
+
+
 def fill_booking_contacts(bookings: DataFrame, users: DataFrame) -> DataFrame:
     """Contact details of bookings, taken from the patient's profile for signed-in self bookings."""
     u = users.select(F.col("id").alias("actor_id"), F.lit(True).alias("_user"),
@@ -389,7 +400,7 @@ def book_appointments(appointments: DataFrame, bookings: DataFrame, doctors: Dat
                .otherwise(F.lit("booked")))
     b = b.withColumn("outcome", outcome)
     # Suggestions: the day's slots held in the table plus those won at a lower seq.
-    day_held = (appointments.filter(CONFIRMED)
+    day_held = (appointments.filter(_confirmed())
                 .join(b.select(F.col("r_doctor").alias("doctor_id"),
                                F.col("r_date").alias("appointment_date")).distinct(),
                       ["doctor_id", "appointment_date"], "left_semi")
@@ -464,3 +475,92 @@ def linked_doctor_groups(edits: DataFrame, appointments: DataFrame, checkpoint=N
     comps = connected_components(doctor_links(edits, appointments), checkpoint)
     return doctors.join(comps.withColumnRenamed("v", "doctor_id"), "doctor_id", "left").select(
         "doctor_id", F.coalesce("label", F.col("doctor_id")).alias("group_id"))
+
+
+# ---------------------------------------------------------------- reference SQL
+
+
+def _targets_sql(kind: str, name: str) -> str:
+    """CTE ``name`` of commands of ``kind`` with their target appointment (t_*) and by_code."""
+    from careflow.sources.requests import commands_sql
+    code = "c.booking_code" if kind in ("edit", "cancel") else "NULL"
+    return f"""{commands_sql(kind, name + '_c')},
+{name}_f AS (SELECT booking_code, min(id) AS id FROM appointments GROUP BY 1),
+{name} AS (
+  SELECT c.*, a.id AS t_id, a.doctor_id AS t_doctor_id, a.user_id AS t_user_id, a.status AS t_status,
+         a.appointment_date AS t_date, a.appointment_time AS t_time,
+         (c.appointment_id IS NULL AND {code} IS NOT NULL) AS by_code
+  FROM {name}_c c
+  LEFT JOIN {name}_f f ON c.appointment_id IS NULL AND f.booking_code = {code}
+  LEFT JOIN appointments a ON a.id = coalesce(c.appointment_id, f.id))"""
+
+
+def _verdict_sql(review: bool) -> str:
+    allowed = ("actor_role = 'doctor' AND actor_id = t_doctor_id" if review
+               else "actor_role = 'patient' AND actor_id = t_user_id")
+    return (f"CASE WHEN t_id IS NULL THEN 'not_found' WHEN by_code THEN 'ok' "
+            f"WHEN coalesce({allowed}, false) THEN 'ok' ELSE 'forbidden' END")
+
+
+def authorize_commands_sql() -> str:
+    parts = [f"SELECT seq, t_id AS appointment_id, {_verdict_sql(k == 'review')} AS verdict FROM {k}_t"
+             for k in ("edit", "reschedule", "cancel", "review")]
+    ctes = ",\n".join(_targets_sql(k, f"{k}_t") for k in ("edit", "reschedule", "cancel", "review"))
+    return f"WITH {ctes}\n" + "\nUNION ALL\n".join(parts)
+
+
+def cancel_appointments_sql() -> str:
+    return f"""WITH {_targets_sql('cancel', 'x')}
+SELECT seq, t_id AS appointment_id,
+       CASE WHEN {_verdict_sql(False)} = 'ok' THEN 'cancelled' ELSE {_verdict_sql(False)} END AS outcome
+FROM x"""
+
+
+def review_appointments_sql() -> str:
+    return f"""WITH {_targets_sql('review', 'x')}
+SELECT seq, t_id AS appointment_id,
+       CASE WHEN {_verdict_sql(True)} <> 'ok' THEN {_verdict_sql(True)}
+            WHEN action = 'approve' THEN 'approved' WHEN action = 'reject' THEN 'rejected' ELSE 'ignored' END AS outcome
+FROM x"""
+
+
+def slot_conflicts_sql() -> str:
+    from careflow.sources.requests import commands_sql
+    held = """(SELECT count(*) FROM appointments h WHERE h.status = 'confirmed' AND h.doctor_id = {d}
+              AND h.appointment_date = {dt} AND h.appointment_time = {tm} AND h.id IS DISTINCT FROM {self})"""
+    return f"""WITH {commands_sql('book', 'b')}, {_targets_sql('edit', 'e')}, {_targets_sql('reschedule', 'r')}
+SELECT seq, kind, {held.format(d='b.doctor_id', dt='b.date', tm='b.time', self='NULL')} > 0 AS conflict FROM b
+UNION ALL
+SELECT seq, kind, {held.format(d='e.doctor_id', dt='e.date', tm='e.time', self='e.t_id')} > 0 FROM e
+UNION ALL
+SELECT seq, kind, CASE WHEN r.t_id IS NULL THEN NULL
+  ELSE {held.format(d='r.t_doctor_id', dt='r.date', tm='r.time', self='r.t_id')} > 0 END FROM r
+"""
+
+
+def fill_booking_contacts_sql() -> str:
+    from careflow.sources.requests import commands_sql, duck_trim
+    own = "(b.actor_role = 'patient' AND u.id IS NOT NULL AND coalesce(b.booking_for, 'self') = 'self')"
+    pick = lambda uc, bc: f"CASE WHEN {own} THEN coalesce(u.{uc}, '') ELSE coalesce(b.{bc}, '') END"
+    return f"""WITH {commands_sql('book', 'b0')},
+x AS (
+  SELECT b.seq, {pick('fullname', 'patient_name')} AS patient_name, {pick('email', 'patient_email')} AS patient_email,
+         {pick('phone', 'patient_phone')} AS patient_phone, {pick('cccd', 'patient_cccd')} AS patient_cccd
+  FROM b0 b LEFT JOIN users u ON u.id = b.actor_id)
+SELECT *, ({duck_trim('patient_name')} = '' OR {duck_trim('patient_email')} = ''
+           OR {duck_trim('patient_phone')} = '') AS missing_contact
+FROM x"""
+
+
+def slot_availability_sql() -> str:
+    from careflow.sources.requests import commands_sql
+    grid = ", ".join(f"'{t}'" for t in SLOT_GRID)
+    return f"""WITH {commands_sql('slots', 's')},
+b AS (
+  SELECT s.seq, coalesce(list(a.appointment_time ORDER BY a.id) FILTER (WHERE a.id IS NOT NULL), []) AS booked
+  FROM s LEFT JOIN appointments a
+    ON a.doctor_id = s.doctor_id AND a.appointment_date = s.date AND a.status = 'confirmed'
+  GROUP BY s.seq)
+SELECT s.seq, s.doctor_id, s.date, b.booked,
+       list_filter([{grid}], lambda g: NOT list_contains(b.booked, g)) AS available
+FROM s JOIN b ON b.seq = s.seq"""

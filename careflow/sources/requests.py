@@ -207,3 +207,76 @@ def quarantine(log: DataFrame) -> DataFrame:
 
 
 KINDS = tuple(REQUIRED)
+
+
+# ---------------------------------------------------------------- the same rules in DuckDB SQL
+
+_DUCK_TRIM = r"regexp_replace({x}, '^[\s\p{{Z}}]+|[\s\p{{Z}}]+$', '', 'g')"
+
+
+def _duck_raw(field: str) -> str:
+    return f"json_extract_string(CASE WHEN json_valid(body) THEN body END, '$.{field}')"
+
+
+def _duck_typed(field: str) -> str:
+    raw = _duck_raw(field)
+    kind = FIELD_TYPES[field]
+    if kind == "text":
+        return raw
+    if kind == "long":
+        d = f"try_cast({raw} AS DECIMAL(38,6))"
+        return f"(CASE WHEN {d} = floor({d}) THEN CAST({d} AS BIGINT) END)"
+    if kind == "decimal":
+        return f"CAST(round(try_cast({raw} AS DECIMAL(38,6)), 2) AS DECIMAL(18,2))"
+    if kind == "double":
+        return f"try_cast({raw} AS DOUBLE)"
+    if kind == "bool":
+        return f"(CASE lower({raw}) WHEN 'true' THEN true WHEN 'false' THEN false END)"
+    if kind == "date":
+        return (f"(CASE WHEN regexp_full_match({raw}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') "
+                f"THEN try_strptime({raw}, '%Y-%m-%d')::DATE END)")
+    raise ValueError(kind)
+
+
+def _duck_valid(kind: str) -> str:
+    conds = ["json_type(body) = 'OBJECT'"]
+    for req in REQUIRED.get(kind, []):
+        if isinstance(req, tuple):
+            conds.append("(" + " OR ".join(f"{_duck_raw(f)} IS NOT NULL" for f in req) + ")")
+            conds.extend(f"({_duck_raw(f)} IS NULL OR {_duck_typed(f)} IS NOT NULL)" for f in req)
+        else:
+            conds.append(f"{_duck_typed(req)} IS NOT NULL")
+    # CASE keeps the JSON functions away from bodies that do not parse.
+    return "(CASE WHEN json_valid(body) THEN (" + " AND ".join(conds) + ") ELSE false END)"
+
+
+def duck_trim(x: str) -> str:
+    """DuckDB expression trimming Unicode white space from ``x``."""
+    return _DUCK_TRIM.format(x=x)
+
+
+def commands_sql(kind: str, name: str | None = None) -> str:
+    """A DuckDB CTE ``<name> AS (...)`` with the valid, typed requests of one kind."""
+    defaults = DEFAULTS.get(kind, {})
+    cols = []
+    for f in _fields_of(kind):
+        v = _duck_typed(f)
+        if f in defaults:
+            v = f"coalesce({v}, '{defaults[f]}')"
+        cols.append(f"{v} AS {f}")
+    body_cols = (",\n    " + ",\n    ".join(cols)) if cols else ""
+    return f"""{name or kind} AS (
+  SELECT seq, ts, kind, actor_role, actor_id{body_cols}
+  FROM (SELECT DISTINCT ON (seq) * FROM request_log WHERE kind = '{kind}' ORDER BY seq)
+  WHERE {_duck_valid(kind)})"""
+
+
+def verdicts_sql() -> str:
+    """DuckDB SQL giving (seq, kind, ts, valid) for every distinct seq."""
+    cases = " ".join(f"WHEN '{k}' THEN ({_duck_valid(k)})" for k in KINDS)
+    return f"""
+SELECT seq, kind, ts,
+       coalesce(CASE kind {cases} ELSE (CASE WHEN json_valid(body) THEN json_type(body) = 'OBJECT'
+                                           ELSE false END) END, false) AS valid
+FROM (SELECT DISTINCT ON (seq) * FROM request_log ORDER BY seq)
+"""
