@@ -414,3 +414,18 @@ def ingest_requests(spark: SparkSession, path: str) -> DataFrame:
     run.save(parsed.filter(~F.col("valid")).select("seq", "ts", "kind", "actor_role", "actor_id", "body",
                                                    "reason"), "quarantine")
     return parsed.select("seq", "kind", "ts", "valid", "reason")
+
+
+def apply_appointment_commands(spark: SparkSession, path: str) -> DataFrame:
+    """Replay the logged booking, edit, reschedule, cancel and review commands in seq order.
+
+    Writes the final appointments table and returns every command's outcome.
+    """
+    from careflow.operators.replay import REPLAY_KINDS, replay_commands, unify_commands
+    t = _t(spark, path)
+    run = RunFolder(spark, "apply_appointment_commands")
+    cmds = unify_commands({k: commands(t.request_log, k) for k in REPLAY_KINDS})
+    outcomes, table = replay_commands(t.appointments, cmds, t.doctors, t.clinics, _checkpointer(spark))
+    outcomes = run.saved(outcomes, "outcomes")
+    run.save(table, "appointments")
+    return outcomes

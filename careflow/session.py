@@ -8,10 +8,11 @@ import uuid
 from pyspark.sql import SparkSession
 
 
-def local_session(cores: int = 8, shuffle_partitions: int = 8) -> SparkSession:
+def local_session(cores: int = 8, shuffle_partitions: int = 8, driver_memory: str = "16g") -> SparkSession:
     """A local session with the settings the jobs are tuned for."""
     return (
         SparkSession.builder.master(f"local[{cores}]")
+        .config("spark.driver.memory", driver_memory)
         .appName("careflow")
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")

@@ -165,12 +165,15 @@ def parse_requests(log: DataFrame, kinds: list[str] | None = None) -> DataFrame:
     """One row per distinct seq with ``valid``, ``reason`` and the parsed body map ``b``.
 
     ``kinds`` restricts the feed first, so the kind filter reaches the Parquet scan.
+    The body is parsed below the de-duplication on seq: the aggregate keeps the
+    optimizer from copying the parse into every field that reads it, so each
+    row is parsed once.
     """
     if kinds is not None:
         log = log.filter(F.col("kind").isin(*kinds))
-    log = log.dropDuplicates(["seq"])
-    body = F.from_json(F.col("body"), BODY_MAP)
-    parsed = log.withColumn("b", body)
+    parsed = log.select("seq", "ts", "kind", "actor_role", "actor_id", "body",
+                        F.from_json(F.col("body"), BODY_MAP).alias("b"))
+    parsed = parsed.dropDuplicates(["seq"])
     known = kinds if kinds is not None else list(REQUIRED)
     reason = _reason(F.col("kind"), F.col("b"), known)
     return parsed.withColumn("reason", reason).withColumn("valid", F.col("reason").isNull())

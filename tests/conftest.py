@@ -21,6 +21,7 @@ def spark() -> SparkSession:
     builder = (
         SparkSession.builder.master("local[4]")
         .appName("careflow-tests")
+        .config("spark.driver.memory", "8g")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
