@@ -283,3 +283,27 @@ SELECT seq, kind, ts,
                                            ELSE false END) END, false) AS valid
 FROM (SELECT DISTINCT ON (seq) * FROM request_log ORDER BY seq)
 """
+
+
+def all_typed_fields(kind_col: str = "kind", body_col: str = "b") -> Column:
+    """A struct of every known body field, typed, with each kind's defaults filled.
+
+    One schema for every kind, so a single sink partitioned by kind can hold
+    typed commands of all kinds.
+    """
+    body = F.col(body_col)
+    kind = F.col(kind_col)
+    fields = []
+    for f, t in FIELD_TYPES.items():
+        value = typed(_raw(body, f), t)
+        kinds_with_default = [k for k, d in DEFAULTS.items() if f in d]
+        for k in kinds_with_default:
+            value = F.when(kind == k, F.coalesce(value, F.lit(DEFAULTS[k][f]))).otherwise(value)
+        fields.append(value.cast(_SQL_TYPES[t]).alias(f))
+    return F.struct(*fields)
+
+
+def kind_view(typed_commands: DataFrame, kind: str) -> DataFrame:
+    """The typed commands of one kind from a table holding ``fields`` of :func:`all_typed_fields`."""
+    return typed_commands.filter((F.col("kind") == kind) & F.col("valid")).select(
+        "seq", "ts", "kind", "actor_role", "actor_id", *[F.col(f"fields.{f}").alias(f) for f in _fields_of(kind)])
