@@ -209,10 +209,13 @@ def replay_commands(appointments: DataFrame, cmds: DataFrame, doctors: DataFrame
     """Apply a unified command table in seq order.
 
     Returns (outcomes (seq, kind, outcome, appointment_id, suggested), new appointments table).
+    Intermediate results are checkpointed (by default into the session's shared
+    work folder), which keeps every plan small.
     """
-    targeted = resolve_targets(cmds, appointments)
-    if checkpoint is not None:
-        targeted = checkpoint(targeted)
+    if checkpoint is None:
+        from careflow.session import reliable_checkpointer
+        checkpoint = reliable_checkpointer(cmds.sparkSession)
+    targeted = checkpoint(resolve_targets(cmds, appointments))
     edits = targeted.filter(F.col("kind") == "edit")
     groups = linked_doctor_groups(edits, appointments, checkpoint)
     g_of = groups.select(F.col("doctor_id").alias("g_doctor"), "group_id")
@@ -227,9 +230,8 @@ def replay_commands(appointments: DataFrame, cmds: DataFrame, doctors: DataFrame
     c = c.withColumn("target_id", F.col("t_id"))
     missing = c.filter((F.col("kind") != "book") & F.col("target_id").isNull())
     live = c.filter((F.col("kind") == "book") | F.col("target_id").isNotNull())
-    live = live.select(*_CMD_FIELDS, "target_id", "by_code", "known_doctor", "known_clinic", "group_id")
-    if checkpoint is not None:
-        live = checkpoint(live)
+    live = checkpoint(live.select(*_CMD_FIELDS, "target_id", "by_code", "known_doctor", "known_clinic",
+                                  "group_id"))
     # Appointments a group can touch: its targets and confirmed holders of the doctor-days it books into.
     days = live.select("group_id", F.when(F.col("kind") == "reschedule", F.lit(None)).otherwise(F.col("doctor_id"))
                        .alias("d"), "date").filter(F.col("d").isNotNull())
@@ -245,8 +247,7 @@ def replay_commands(appointments: DataFrame, cmds: DataFrame, doctors: DataFrame
            .distinct().select(F.col("group_id").alias("group_id"), *_APPT_COLS))
     result = (live.groupBy("group_id").cogroup(rel.groupBy("group_id"))
               .applyInPandas(_group_fn(grid), OUT_SCHEMA))
-    if checkpoint is not None:
-        result = checkpoint(result)
+    result = checkpoint(result)
     new = result.filter(F.col("row_type") == "new")
     new = assign_ids(new, "seq", max_id(appointments))
     new = new.withColumn("booking_code", booking_code(prefix, F.col("ts"), F.col("id")))

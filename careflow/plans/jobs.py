@@ -28,9 +28,8 @@ def _t(spark: SparkSession, path: str) -> Tables:
 
 def _checkpointer(spark: SparkSession):
     """Reliable checkpoints in the shared work folder, to cut lineage inside loops."""
-    from careflow.session import work_dir
-    work_dir(spark)
-    return lambda df: df.checkpoint(eager=True)
+    from careflow.session import reliable_checkpointer
+    return reliable_checkpointer(spark)
 
 
 # ------------------------------------------------------------------ directory

@@ -46,3 +46,9 @@ def work_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, job: str) -> str:
     """A new folder under the work folder for one run of one job."""
     return f"{work_dir(spark)}/careflow/{job}/{uuid.uuid4().hex}"
+
+
+def reliable_checkpointer(spark: SparkSession):
+    """A function that checkpoints a DataFrame into the shared work folder, cutting its lineage."""
+    work_dir(spark)
+    return lambda df: df.checkpoint(eager=True)
