@@ -428,3 +428,9 @@ def apply_appointment_commands(spark: SparkSession, path: str) -> DataFrame:
     outcomes = run.saved(outcomes, "outcomes")
     run.save(table, "appointments")
     return outcomes
+
+
+def cancellation_risk(spark: SparkSession, path: str, as_of: dt.date = DEFAULT_DAY) -> DataFrame:
+    """Risk of cancellation for every upcoming confirmed appointment."""
+    from careflow.operators.risk import cancellation_risk as risk
+    return risk(_t(spark, path).appointments, as_of)
