@@ -244,22 +244,27 @@ def slot_conflicts(appointments: DataFrame, bookings: DataFrame, edits: DataFram
 # ---------------------------------------------------------------- batch mutations
 
 
-def _first_per_target(df: DataFrame, eligible: Column) -> Column:
-    """True for the lowest-seq eligible command of each target."""
-    w = Window.partitionBy("t_id")
-    return F.col("seq") == F.min(F.when(eligible, F.col("seq"))).over(w)
+def _with_first(df: DataFrame, keys: list[str], eligible: Column, out: str) -> DataFrame:
+    """Add ``out``: the lowest seq among eligible rows sharing ``keys`` (null when none).
+
+    A grouped min (combined map-side) joined back, rather than a window, so a
+    hot key never gathers all its rows in one task.
+    """
+    firsts = (df.filter(eligible).groupBy(*[F.col(k).alias(f"_f_{k}") for k in keys])
+              .agg(F.min("seq").alias(out)))
+    cond = [df[k] == firsts[f"_f_{k}"] for k in keys]
+    return df.join(firsts, cond, "left").drop(*[f"_f_{k}" for k in keys])
 
 
-def _first_per_slot(eligible: Column) -> Column:
-    w = Window.partitionBy("r_doctor", "r_date", "r_time")
-    return F.col("seq") == F.min(F.when(eligible, F.col("seq"))).over(w)
+def _lowest(out: str) -> Column:
+    return F.coalesce(F.col("seq") == F.col(out), F.lit(False))
 
 
 def edit_appointments(appointments: DataFrame, edits: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Apply edits.  Returns (outcomes (seq, appointment_id, outcome), new appointments)."""
     t = resolve_targets(edits, appointments)
     t = t.withColumn("auth", verdict(F.lit("edit")))
-    t = t.withColumn("_lead", _first_per_target(t, F.col("auth") == "ok"))
+    t = _with_first(t, ["t_id"], F.col("auth") == "ok", "_lead_seq").withColumn("_lead", _lowest("_lead_seq"))
     t = t.withColumn("r_doctor", F.col("doctor_id")).withColumn("r_date", F.col("date")) \
         .withColumn("r_time", F.col("time"))
     t = _conflict(t, appointments)
@@ -267,9 +272,9 @@ def edit_appointments(appointments: DataFrame, edits: DataFrame) -> tuple[DataFr
              .when(~F.col("_lead"), F.lit("deferred"))
              .when(F.col("conflict"), F.lit("conflict")))
     t = t.withColumn("stage", stage)
+    t = _with_first(t, ["r_doctor", "r_date", "r_time"], F.col("stage").isNull(), "_slot_seq")
     t = t.withColumn("outcome", F.coalesce(
-        F.col("stage"), F.when(_first_per_slot(F.col("stage").isNull()), F.lit("updated"))
-        .otherwise(F.lit("conflict"))))
+        F.col("stage"), F.when(_lowest("_slot_seq"), F.lit("updated")).otherwise(F.lit("conflict"))))
     outcomes = t.select("seq", F.col("t_id").alias("appointment_id"), "outcome")
     upd = t.filter(F.col("outcome") == "updated").select(
         F.col("t_id").alias("id"), F.lit(True).alias("_hit"),
@@ -296,7 +301,7 @@ def reschedule_appointments(appointments: DataFrame, cmds: DataFrame) -> tuple[D
     t = resolve_targets(cmds, appointments)
     t = t.withColumn("auth", verdict(F.lit("reschedule")))
     live = (F.col("auth") == "ok") & (F.col("t_status") == "confirmed")
-    t = t.withColumn("_lead", _first_per_target(t, live))
+    t = _with_first(t, ["t_id"], live, "_lead_seq").withColumn("_lead", _lowest("_lead_seq"))
     t = t.withColumn("r_doctor", F.col("t_doctor_id")).withColumn("r_date", F.col("date")) \
         .withColumn("r_time", F.col("time"))
     t = _conflict(t, appointments)
@@ -305,9 +310,9 @@ def reschedule_appointments(appointments: DataFrame, cmds: DataFrame) -> tuple[D
              .when(~F.col("_lead"), F.lit("deferred"))
              .when(F.col("conflict"), F.lit("conflict")))
     t = t.withColumn("stage", stage)
+    t = _with_first(t, ["r_doctor", "r_date", "r_time"], F.col("stage").isNull(), "_slot_seq")
     t = t.withColumn("outcome", F.coalesce(
-        F.col("stage"), F.when(_first_per_slot(F.col("stage").isNull()), F.lit("rescheduled"))
-        .otherwise(F.lit("conflict"))))
+        F.col("stage"), F.when(_lowest("_slot_seq"), F.lit("rescheduled")).otherwise(F.lit("conflict"))))
     outcomes = t.select("seq", F.col("t_id").alias("appointment_id"), "outcome")
     moved = t.filter(F.col("outcome") == "rescheduled").select(
         F.col("t_id").alias("id"), F.col("date").alias("n_date"), F.col("time").alias("n_time"))
@@ -392,7 +397,7 @@ def book_appointments(appointments: DataFrame, bookings: DataFrame, doctors: Dat
     b = b.join(known_d, "doctor_id", "left").join(known_c, "clinic_id", "left")
     free = ~F.col("conflict")
     valid = free & F.col("_kd").isNotNull() & F.col("_kc").isNotNull()
-    b = b.withColumn("_win", _first_per_slot(valid))
+    b = _with_first(b, ["r_doctor", "r_date", "r_time"], valid, "_win_seq").withColumn("_win", _lowest("_win_seq"))
     outcome = (F.when(F.col("conflict") | (free & ~F.col("_win") & F.col("_kd").isNotNull()
                                            & F.col("_kc").isNotNull()), F.lit("conflict"))
                .when(F.col("_kd").isNull(), F.lit("unknown_doctor"))
