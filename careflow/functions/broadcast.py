@@ -1,0 +1,19 @@
+"""Broadcasting only what has been measured to be small."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Catalogues up to this many rows are shipped whole to every task.
+CATALOGUE_ROWS = 100_000
+
+
+def fits(df: DataFrame, max_rows: int = CATALOGUE_ROWS) -> bool:
+    """True when ``df`` has at most ``max_rows`` rows (counts at most max_rows + 1 of them)."""
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = CATALOGUE_ROWS) -> DataFrame:
+    """``df`` with a broadcast hint when its row count is within ``max_rows``, else unchanged."""
+    return F.broadcast(df) if fits(df, max_rows) else df
