@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from careflow.operators import accounts, billing, care, directory, geo, notify, records, reports, scheduling
 from careflow.plans.sinks import RunFolder
-from careflow.sources.requests import KINDS, commands, parse_requests, quarantine, typed_fields
+from careflow.sources.requests import KINDS, all_typed_fields, commands, kind_view, parse_requests
 from careflow.sources.tables import Tables
 
 # Day used by the daily jobs when none is given.
@@ -138,7 +138,7 @@ def repeated_payments(spark: SparkSession, path: str) -> DataFrame:
 def record_payments(spark: SparkSession, path: str) -> DataFrame:
     t = _t(spark, path)
     run = RunFolder(spark, "record_payments")
-    rows, table = billing.record_payments(t.payments, commands(t.request_log, "payment"))
+    rows, _ = billing.record_payments(t.payments, commands(t.request_log, "payment"))
     out = run.saved(rows, "recorded")
     run.save(t.payments.unionByName(out.drop("seq")), "payments")
     return out
@@ -400,16 +400,18 @@ def daily_reminder_run(spark: SparkSession, path: str, as_of: dt.date = DEFAULT_
 
 
 def ingest_requests(spark: SparkSession, path: str) -> DataFrame:
-    """Type the request feed: a typed table per kind, a quarantine, and every seq's verdict."""
+    """Type the request feed: a typed table per kind, a quarantine, and every seq's verdict.
+
+    Bodies are parsed once; the typed fields of every kind travel in one struct
+    until each kind's table selects its own.
+    """
     t = _t(spark, path)
     run = RunFolder(spark, "ingest_requests")
     parsed = run.saved(parse_requests(t.request_log).select(
-        "seq", "ts", "kind", "actor_role", "actor_id", "body", "valid", "reason"), "verdicts")
-    from careflow.sources.requests import BODY_MAP
-    with_body = parsed.withColumn("b", F.from_json("body", BODY_MAP))
+        "seq", "ts", "kind", "actor_role", "actor_id", "body", "valid", "reason",
+        all_typed_fields().alias("fields")), "verdicts")
     for kind in KINDS:
-        run.save(typed_fields(with_body.filter((F.col("kind") == kind) & F.col("valid")), kind),
-                 f"commands/{kind}")
+        run.save(kind_view(parsed, kind), f"commands/{kind}")
     run.save(parsed.filter(~F.col("valid")).select("seq", "ts", "kind", "actor_role", "actor_id", "body",
                                                    "reason"), "quarantine")
     return parsed.select("seq", "kind", "ts", "valid", "reason")

@@ -7,7 +7,7 @@ import datetime as dt
 import pytest
 
 from careflow.operators import accounts, billing, care, directory, geo, notify, reports, scheduling
-from careflow.sources.tables import schema_of
+
 from tests.fixture import D, TS, commands, frame, tables
 
 

@@ -53,3 +53,15 @@ def test_ids_read_as_integers_and_defaults_fill(spark):
     assert {r.doctor_id for r in commands(df, "slots").collect()} == {12}
     b = commands(df, "book").first()
     assert (b.booking_for, b.payment_method, b.patient_phone, b.doctor_id) == ("self", "at_hospital", "", 3)
+
+
+def test_one_pass_tables_equal_per_kind_commands(spark, sf0001):
+    from careflow.sources.requests import KINDS, all_typed_fields, kind_view
+    from careflow.sources.tables import Tables
+    log_ = Tables(spark, sf0001).request_log
+    parsed = parse_requests(log_).withColumn("fields", all_typed_fields()).cache()
+    for kind in KINDS:
+        a = kind_view(parsed, kind)
+        b = commands(log_, kind)
+        assert a.columns == b.columns
+        assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0, kind
