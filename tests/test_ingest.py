@@ -59,9 +59,9 @@ def test_one_pass_tables_equal_per_kind_commands(spark, sf0001):
     from careflow.sources.requests import KINDS, all_typed_fields, kind_view
     from careflow.sources.tables import Tables
     log_ = Tables(spark, sf0001).request_log
-    parsed = parse_requests(log_).withColumn("fields", all_typed_fields()).cache()
+    parsed = parse_requests(log_).withColumn("fields", all_typed_fields())
     for kind in KINDS:
         a = kind_view(parsed, kind)
         b = commands(log_, kind)
         assert a.columns == b.columns
-        assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0, kind
+        assert sorted(a.collect(), key=repr) == sorted(b.collect(), key=repr), kind
