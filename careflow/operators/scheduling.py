@@ -256,6 +256,13 @@ def _with_first(df: DataFrame, keys: list[str], eligible: Column, out: str) -> D
     return df.join(firsts, cond, "left").drop(*[f"_f_{k}" for k in keys])
 
 
+def _settle(df: DataFrame) -> DataFrame:
+    """Checkpoint a resolved command set (small next to the tables) into the shared work folder,
+    so the lowest-seq aggregates and the rows they join back to read it once."""
+    from careflow.session import reliable_checkpointer
+    return reliable_checkpointer(df.sparkSession)(df)
+
+
 def _lowest(out: str) -> Column:
     return F.coalesce(F.col("seq") == F.col(out), F.lit(False))
 
@@ -264,10 +271,10 @@ def edit_appointments(appointments: DataFrame, edits: DataFrame) -> tuple[DataFr
     """Apply edits.  Returns (outcomes (seq, appointment_id, outcome), new appointments)."""
     t = resolve_targets(edits, appointments)
     t = t.withColumn("auth", verdict(F.lit("edit")))
-    t = _with_first(t, ["t_id"], F.col("auth") == "ok", "_lead_seq").withColumn("_lead", _lowest("_lead_seq"))
     t = t.withColumn("r_doctor", F.col("doctor_id")).withColumn("r_date", F.col("date")) \
         .withColumn("r_time", F.col("time"))
-    t = _conflict(t, appointments)
+    t = _settle(_conflict(t, appointments))
+    t = _with_first(t, ["t_id"], F.col("auth") == "ok", "_lead_seq").withColumn("_lead", _lowest("_lead_seq"))
     stage = (F.when(F.col("auth") != "ok", F.col("auth"))
              .when(~F.col("_lead"), F.lit("deferred"))
              .when(F.col("conflict"), F.lit("conflict")))
@@ -300,11 +307,11 @@ def reschedule_appointments(appointments: DataFrame, cmds: DataFrame) -> tuple[D
     """Move confirmed appointments on their owners' request, same doctor, refusing held slots."""
     t = resolve_targets(cmds, appointments)
     t = t.withColumn("auth", verdict(F.lit("reschedule")))
-    live = (F.col("auth") == "ok") & (F.col("t_status") == "confirmed")
-    t = _with_first(t, ["t_id"], live, "_lead_seq").withColumn("_lead", _lowest("_lead_seq"))
     t = t.withColumn("r_doctor", F.col("t_doctor_id")).withColumn("r_date", F.col("date")) \
         .withColumn("r_time", F.col("time"))
-    t = _conflict(t, appointments)
+    t = _settle(_conflict(t, appointments))
+    live = (F.col("auth") == "ok") & (F.col("t_status") == "confirmed")
+    t = _with_first(t, ["t_id"], live, "_lead_seq").withColumn("_lead", _lowest("_lead_seq"))
     stage = (F.when(F.col("auth") != "ok", F.col("auth"))
              .when(~F.coalesce(F.col("t_status") == "confirmed", F.lit(False)), F.lit("not_confirmed"))
              .when(~F.col("_lead"), F.lit("deferred"))
@@ -394,7 +401,7 @@ def book_appointments(appointments: DataFrame, bookings: DataFrame, doctors: Dat
     b = _conflict(_no_target(b), appointments)
     known_d = doctors.select(F.col("id").alias("doctor_id"), F.lit(True).alias("_kd"))
     known_c = clinics.select(F.col("id").alias("clinic_id"), F.lit(True).alias("_kc"))
-    b = b.join(known_d, "doctor_id", "left").join(known_c, "clinic_id", "left")
+    b = _settle(b.join(known_d, "doctor_id", "left").join(known_c, "clinic_id", "left"))
     free = ~F.col("conflict")
     valid = free & F.col("_kd").isNotNull() & F.col("_kc").isNotNull()
     b = _with_first(b, ["r_doctor", "r_date", "r_time"], valid, "_win_seq").withColumn("_win", _lowest("_win_seq"))
