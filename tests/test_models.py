@@ -169,3 +169,78 @@ def test_outbox_kinds(spark, sf001):
     assert kinds.get("doctor_notice", 0) == notices
     assert kinds.get("reminder", 0) == due
     assert box.filter(F.col("recipient").isNull() | F.col("subject").isNull() | F.col("body").isNull()).count() == 0
+
+
+def _targets(t, cmds):
+    appts = {a.id: a for a in t.appointments.collect()}
+    by_code = {}
+    for a in sorted(appts.values(), key=lambda a: a.id):
+        by_code.setdefault(a.booking_code, a.id)
+    out = {}
+    for c in cmds:
+        tid = c.appointment_id if c.appointment_id is not None else by_code.get(getattr(c, "booking_code", None))
+        out[c.seq] = appts.get(tid) if tid is not None else None
+    return appts, out
+
+
+def _held(appts, doctor, date, time, exclude):
+    return any(a.status == "confirmed" and a.doctor_id == doctor and a.appointment_date == date
+               and a.appointment_time == time and a.id != exclude for a in appts.values())
+
+
+def test_edit_outcomes_follow_the_batch_rules(spark, sf001):
+    t = Tables(spark, sf001)
+    cmds = sorted(commands(t.request_log, "edit").collect(), key=lambda r: r.seq)
+    appts, target = _targets(t, cmds)
+    want, lead, taken = {}, set(), set()
+    for c in cmds:
+        a = target[c.seq]
+        if a is None:
+            want[c.seq] = "not_found"
+            continue
+        by_code = c.appointment_id is None and c.booking_code is not None
+        if not by_code and not (c.actor_role == "patient" and a.user_id is not None and c.actor_id == a.user_id):
+            want[c.seq] = "forbidden"
+            continue
+        if a.id in lead:
+            want[c.seq] = "deferred"
+            continue
+        lead.add(a.id)
+        slot = (c.doctor_id, c.date, c.time)
+        if _held(appts, *slot, a.id) or slot in taken:
+            want[c.seq] = "conflict"
+            continue
+        taken.add(slot)
+        want[c.seq] = "updated"
+    got = {r.seq: r.outcome for r in jobs.edit_appointments(spark, sf001).collect()}
+    assert got == want
+
+
+def test_reschedule_outcomes_follow_the_batch_rules(spark, sf001):
+    t = Tables(spark, sf001)
+    cmds = sorted(commands(t.request_log, "reschedule").collect(), key=lambda r: r.seq)
+    appts, target = _targets(t, cmds)
+    want, lead, taken = {}, set(), set()
+    for c in cmds:
+        a = target[c.seq]
+        if a is None:
+            want[c.seq] = "not_found"
+            continue
+        if not (c.actor_role == "patient" and a.user_id is not None and c.actor_id == a.user_id):
+            want[c.seq] = "forbidden"
+            continue
+        if a.status != "confirmed":
+            want[c.seq] = "not_confirmed"
+            continue
+        if a.id in lead:
+            want[c.seq] = "deferred"
+            continue
+        lead.add(a.id)
+        slot = (a.doctor_id, c.date, c.time)
+        if _held(appts, *slot, a.id) or slot in taken:
+            want[c.seq] = "conflict"
+            continue
+        taken.add(slot)
+        want[c.seq] = "rescheduled"
+    got = {r.seq: r.outcome for r in jobs.reschedule_appointments(spark, sf001).collect()}
+    assert got == want
