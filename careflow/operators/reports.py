@@ -29,7 +29,10 @@ SELECT (SELECT count(*) FROM doctors) AS doctors,
 
 def monthly_revenue(spark: SparkSession, payments: DataFrame, year: int = 2026) -> DataFrame:
     """Revenue in millions for each of the 12 months of ``year``; 0.0 for months without payments."""
-    by_month = (payments.filter(F.year("paid_at") == F.lit(year))
+    # A range on paid_at (not year(paid_at)) so the filter reaches the Parquet scan.
+    start = F.lit(f"{year}-01-01 00:00:00").cast("timestamp_ntz")
+    end = F.lit(f"{year + 1}-01-01 00:00:00").cast("timestamp_ntz")
+    by_month = (payments.filter((F.col("paid_at") >= start) & (F.col("paid_at") < end))
                 .groupBy(F.month("paid_at").alias("month"))
                 .agg(F.sum("amount").alias("total")))
     months = spark.range(1, 13).select(F.col("id").cast("int").alias("month"))
