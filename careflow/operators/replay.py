@@ -10,8 +10,13 @@ appointments a group can touch reach it: its commands' targets and the
 confirmed holders of the doctor-days it books or moves into.
 
 New bookings get ids after the replay, in seq order, continuing from the
-table's largest id.  A command naming an id that did not exist before the
-batch is 'not_found'.
+table's largest id.  A command may name an id that did not exist before the
+batch: in arrival order that id belongs to an earlier booking of the same log.
+Such forward references are resolved by repeating the replay: each round maps
+them to the bookings that received those ids in the previous round.  The
+earliest wrong mapping is always right in the next round (everything before
+it was decided correctly), so the rounds reach the in-order result after at
+most one more round than there are forward references; usually two.
 """
 
 from __future__ import annotations
@@ -49,7 +54,8 @@ _APPT_COLS = ["id", "patient_name", "patient_email", "doctor_id", "clinic_id", "
               "patient_gender", "patient_address", "payment_method", "payment_status", "patient_cccd"]
 
 OUT_SCHEMA = (
-    "row_type string, seq bigint, kind string, outcome string, target_id bigint, suggested array<string>, "
+    "row_type string, seq bigint, kind string, outcome string, target_id bigint, target_new_seq bigint, "
+    "suggested array<string>, "
     "ts timestamp_ntz, actor_role string, actor_id bigint, "
     "id bigint, patient_name string, patient_email string, doctor_id bigint, clinic_id bigint, "
     "appointment_date date, appointment_time string, symptoms string, status string, user_id bigint, "
@@ -85,6 +91,7 @@ def _replay_group(cmds: pd.DataFrame, appts: pd.DataFrame, grid: tuple[str, ...]
             held[(a["doctor_id"], a["appointment_date"], a["appointment_time"])] += 1
     changed: set = set()
     new: list[dict] = []
+    new_by_seq: dict[int, dict] = {}
     out: list[dict] = []
 
     def day_held(doctor, date):
@@ -94,8 +101,9 @@ def _replay_group(cmds: pd.DataFrame, appts: pd.DataFrame, grid: tuple[str, ...]
         return (a["doctor_id"], a["appointment_date"], a["appointment_time"])
 
     def emit(c, outcome, target=None, suggested=None):
+        fwd = c.get("target_new_seq") if outcome != "not_found" and target is None and kind != "book" else None
         out.append({"row_type": "outcome", "seq": c["seq"], "kind": c["kind"], "outcome": outcome,
-                    "target_id": target, "suggested": suggested})
+                    "target_id": target, "target_new_seq": fwd, "suggested": suggested})
 
     for c in sorted(cmds.to_dict("records"), key=lambda r: r["seq"]):
         c = {k: _na(v) for k, v in c.items()}
@@ -125,10 +133,16 @@ def _replay_group(cmds: pd.DataFrame, appts: pd.DataFrame, grid: tuple[str, ...]
                     "payment_status": "pay_later" if c["payment_method"] == "at_hospital" else "pending",
                     "patient_cccd": c["patient_cccd"]})
                 new.append(rec)
+                new_by_seq[int(c["seq"])] = rec
                 emit(c, "booked")
             continue
         tid = c["target_id"]
-        a = book.get(int(tid)) if tid is not None else None
+        if tid is not None:
+            a = book.get(int(tid))
+        elif c.get("target_new_seq") is not None:
+            a = new_by_seq.get(int(c["target_new_seq"]))
+        else:
+            a = None
         if a is None:
             emit(c, "not_found")
             continue
@@ -182,7 +196,8 @@ def _replay_group(cmds: pd.DataFrame, appts: pd.DataFrame, grid: tuple[str, ...]
             else:
                 emit(c, "ignored", tid)
                 continue
-        changed.add(int(tid))
+        if tid is not None:
+            changed.add(int(tid))
     for i in changed:
         rec = dict(book[i])
         rec["row_type"] = "changed"
@@ -203,35 +218,22 @@ def _group_fn(grid: tuple[str, ...]):
     return fn
 
 
-def replay_commands(appointments: DataFrame, cmds: DataFrame, doctors: DataFrame, clinics: DataFrame,
-                    checkpoint=None, prefix: str = BOOKING_PREFIX,
-                    grid: tuple[str, ...] = SLOT_GRID) -> tuple[DataFrame, DataFrame]:
-    """Apply a unified command table in seq order.
-
-    Returns (outcomes (seq, kind, outcome, appointment_id, suggested), new appointments table).
-    Intermediate results are checkpointed (by default into the session's shared
-    work folder), which keeps every plan small.
-    """
-    if checkpoint is None:
-        from careflow.session import reliable_checkpointer
-        checkpoint = reliable_checkpointer(cmds.sparkSession)
-    targeted = checkpoint(resolve_targets(cmds, appointments))
-    edits = targeted.filter(F.col("kind") == "edit")
-    groups = linked_doctor_groups(edits, appointments, checkpoint)
+def _replay_round(appointments: DataFrame, targeted: DataFrame, forward_map: DataFrame, checkpoint,
+                  grid: tuple[str, ...]) -> DataFrame:
+    """One replay over all groups; ``forward_map`` (seq, target_new_seq, new_doctor) resolves forward references."""
+    c = targeted.join(forward_map, "seq", "left")
+    # A forward reference acts on a new booking: its doctor stands in for the target's doctor.
+    c = c.withColumn("t_doctor_id", F.coalesce("t_doctor_id", "new_doctor"))
+    edits = c.filter((F.col("kind") == "edit") & (F.col("t_id").isNotNull() | F.col("target_new_seq").isNotNull()))
+    groups = linked_doctor_groups(
+        edits.withColumn("t_id", F.coalesce("t_id", F.lit(-1).cast("bigint"))), appointments, checkpoint)
     g_of = groups.select(F.col("doctor_id").alias("g_doctor"), "group_id")
-    known_d = doctors.select(F.col("id").alias("doctor_id"), F.lit(True).alias("known_doctor")).distinct()
-    known_c = clinics.select(F.col("id").alias("clinic_id"), F.lit(True).alias("known_clinic")).distinct()
-    c = (targeted.join(known_d, "doctor_id", "left").join(known_c, "clinic_id", "left")
-         .withColumn("known_doctor", F.coalesce("known_doctor", F.lit(False)))
-         .withColumn("known_clinic", F.coalesce("known_clinic", F.lit(False)))
-         .withColumn("g_doctor", F.when(F.col("kind") == "book", F.col("doctor_id"))
-                     .otherwise(F.col("t_doctor_id"))))
+    c = c.withColumn("g_doctor", F.when(F.col("kind") == "book", F.col("doctor_id")).otherwise(F.col("t_doctor_id")))
     c = c.join(g_of, "g_doctor", "left").withColumn("group_id", F.coalesce("group_id", F.col("g_doctor")))
     c = c.withColumn("target_id", F.col("t_id"))
-    missing = c.filter((F.col("kind") != "book") & F.col("target_id").isNull())
-    live = c.filter((F.col("kind") == "book") | F.col("target_id").isNotNull())
-    live = checkpoint(live.select(*_CMD_FIELDS, "target_id", "by_code", "known_doctor", "known_clinic",
-                                  "group_id"))
+    live = c.filter((F.col("kind") == "book") | F.col("target_id").isNotNull() | F.col("target_new_seq").isNotNull())
+    live = checkpoint(live.select(*_CMD_FIELDS, "target_id", "target_new_seq", "by_code", "known_doctor",
+                                  "known_clinic", "group_id"))
     # Appointments a group can touch: its targets and confirmed holders of the doctor-days it books into.
     days = live.select("group_id", F.when(F.col("kind") == "reschedule", F.lit(None)).otherwise(F.col("doctor_id"))
                        .alias("d"), "date").filter(F.col("d").isNotNull())
@@ -247,16 +249,57 @@ def replay_commands(appointments: DataFrame, cmds: DataFrame, doctors: DataFrame
            .distinct().select(F.col("group_id").alias("group_id"), *_APPT_COLS))
     result = (live.groupBy("group_id").cogroup(rel.groupBy("group_id"))
               .applyInPandas(_group_fn(grid), OUT_SCHEMA))
-    result = checkpoint(result)
-    new = result.filter(F.col("row_type") == "new")
-    new = assign_ids(new, "seq", max_id(appointments))
+    return checkpoint(result)
+
+
+def replay_commands(appointments: DataFrame, cmds: DataFrame, doctors: DataFrame, clinics: DataFrame,
+                    checkpoint=None, prefix: str = BOOKING_PREFIX,
+                    grid: tuple[str, ...] = SLOT_GRID) -> tuple[DataFrame, DataFrame]:
+    """Apply a unified command table in seq order.
+
+    Returns (outcomes (seq, kind, outcome, appointment_id, suggested), new appointments table).
+    Intermediate results are checkpointed (by default into the session's shared
+    work folder), which keeps every plan small.
+    """
+    if checkpoint is None:
+        from careflow.session import reliable_checkpointer
+        checkpoint = reliable_checkpointer(cmds.sparkSession)
+    known_d = doctors.select(F.col("id").alias("doctor_id"), F.lit(True).alias("known_doctor")).distinct()
+    known_c = clinics.select(F.col("id").alias("clinic_id"), F.lit(True).alias("known_clinic")).distinct()
+    base = max_id(appointments)
+    targeted = checkpoint(
+        resolve_targets(cmds, appointments)
+        .join(known_d, "doctor_id", "left").join(known_c, "clinic_id", "left")
+        .withColumn("known_doctor", F.coalesce("known_doctor", F.lit(False)))
+        .withColumn("known_clinic", F.coalesce("known_clinic", F.lit(False)))
+        .withColumn("forward", (F.col("kind") != "book") & F.col("t_id").isNull()
+                    & (F.col("appointment_id") > base)))
+    forward = targeted.filter("forward").select("seq", "appointment_id")
+    spark = cmds.sparkSession
+    forward_map = spark.createDataFrame([], "seq bigint, target_new_seq bigint, new_doctor bigint")
+    rounds = forward.count() + 1
+    for _ in range(rounds):
+        result = _replay_round(appointments, targeted, forward_map, checkpoint, grid)
+        new = checkpoint(assign_ids(result.filter(F.col("row_type") == "new"), "seq", base))
+        found = forward.join(new.select(F.col("id").alias("appointment_id"), F.col("seq").alias("target_new_seq"),
+                                        F.col("doctor_id").alias("new_doctor")), "appointment_id") \
+            .filter(F.col("target_new_seq") < F.col("seq")).select("seq", "target_new_seq", "new_doctor")
+        found = checkpoint(found)
+        if found.exceptAll(forward_map).isEmpty() and forward_map.exceptAll(found).isEmpty():
+            break
+        forward_map = found
     new = new.withColumn("booking_code", booking_code(prefix, F.col("ts"), F.col("id")))
     changed = result.filter(F.col("row_type") == "changed").select(*_APPT_COLS)
     table = (appointments.join(changed.select("id"), "id", "left_anti").select(*_APPT_COLS)
              .unionByName(changed).unionByName(new.select(*_APPT_COLS)))
-    outcomes = result.filter(F.col("row_type") == "outcome").join(
-        new.select("seq", F.col("id").alias("new_id")), "seq", "left").select(
-        "seq", "kind", "outcome", F.coalesce("target_id", "new_id").alias("appointment_id"), "suggested")
+    ids = new.select(F.col("seq").alias("_nseq"), F.col("id").alias("_nid"))
+    outcomes = (result.filter(F.col("row_type") == "outcome")
+                .join(ids, F.coalesce(F.col("target_new_seq"), F.when(F.col("kind") == "book", F.col("seq")))
+                      == F.col("_nseq"), "left")
+                .select("seq", "kind", "outcome", F.coalesce("target_id", "_nid").alias("appointment_id"),
+                        "suggested"))
+    missing = targeted.filter((F.col("kind") != "book") & F.col("t_id").isNull()).join(
+        result.filter(F.col("row_type") == "outcome").select("seq"), "seq", "left_anti")
     outcomes = outcomes.unionByName(missing.select(
         "seq", "kind", F.lit("not_found").alias("outcome"), F.lit(None).cast("bigint").alias("appointment_id"),
         F.lit(None).cast("array<string>").alias("suggested")))

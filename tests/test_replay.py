@@ -35,3 +35,117 @@ def test_grouped_replay_equals_sequential(spark, sf0001):
         assert final[r["id"]].appointment_time == r["appointment_time"]
     new = sorted(r["seq"] for r in rows if r["row_type"] == "new")
     assert len(final) == len(base) + len(new)
+
+
+def _sequential_model(appts: dict, cmds: list, known_d: set, known_c: set, grid) -> dict:
+    """Every command in seq order against one mutable table; bookings take their id at once."""
+    table = {i: dict(a) for i, a in appts.items()}
+    next_id = max(table) + 1
+    by_code = {}
+    for i in sorted(table):
+        by_code.setdefault(table[i]["booking_code"], i)
+    outcome = {}
+
+    def held(doctor, date, time, exclude=None):
+        return sum(1 for a in table.values() if a["status"] == "confirmed" and a["doctor_id"] == doctor
+                   and a["appointment_date"] == date and a["appointment_time"] == time and a["id"] != exclude)
+
+    for c in sorted(cmds, key=lambda r: r["seq"]):
+        k = c["kind"]
+        if k == "book":
+            if held(c["doctor_id"], c["date"], c["time"]):
+                outcome[c["seq"]] = ("conflict", None)
+            elif c["doctor_id"] not in known_d:
+                outcome[c["seq"]] = ("unknown_doctor", None)
+            elif c["clinic_id"] not in known_c:
+                outcome[c["seq"]] = ("unknown_clinic", None)
+            else:
+                table[next_id] = {"id": next_id, "doctor_id": c["doctor_id"], "appointment_date": c["date"],
+                                  "appointment_time": c["time"], "status": "confirmed",
+                                  "user_id": c["actor_id"] if c["actor_role"] == "patient" else None,
+                                  "booking_code": None}
+                outcome[c["seq"]] = ("booked", next_id)
+                next_id += 1
+            continue
+        if c["appointment_id"] is not None:
+            a = table.get(c["appointment_id"])
+        else:
+            a = table.get(by_code.get(c["booking_code"]))
+        if a is None:
+            outcome[c["seq"]] = ("not_found", None)
+            continue
+        by_code_cmd = c["appointment_id"] is None and c["booking_code"] is not None
+        if by_code_cmd:
+            ok = True
+        elif k == "review":
+            ok = c["actor_role"] == "doctor" and c["actor_id"] == a["doctor_id"]
+        else:
+            ok = c["actor_role"] == "patient" and a["user_id"] is not None and c["actor_id"] == a["user_id"]
+        if not ok:
+            outcome[c["seq"]] = ("forbidden", a["id"])
+            continue
+        if k in ("edit", "reschedule"):
+            if k == "reschedule" and a["status"] != "confirmed":
+                outcome[c["seq"]] = ("not_confirmed", a["id"])
+                continue
+            doctor = c["doctor_id"] if k == "edit" else a["doctor_id"]
+            if held(doctor, c["date"], c["time"], exclude=a["id"]):
+                outcome[c["seq"]] = ("conflict", a["id"])
+                continue
+            if k == "edit":
+                a["doctor_id"] = c["doctor_id"]
+            a["appointment_date"], a["appointment_time"] = c["date"], c["time"]
+            outcome[c["seq"]] = ("updated" if k == "edit" else "rescheduled", a["id"])
+        elif k == "cancel":
+            a["status"] = "cancelled"
+            outcome[c["seq"]] = ("cancelled", a["id"])
+        else:
+            if c["action"] == "approve":
+                a["status"] = "confirmed"
+                outcome[c["seq"]] = ("approved", a["id"])
+            elif c["action"] == "reject":
+                a["status"] = "rejected"
+                outcome[c["seq"]] = ("rejected", a["id"])
+            else:
+                outcome[c["seq"]] = ("ignored", a["id"])
+    return outcome
+
+
+def _check_against_model(spark, path):
+    t = Tables(spark, path)
+    cmds = unify_commands({k: commands(t.request_log, k) for k in REPLAY_KINDS})
+    outcomes, table = replay_commands(t.appointments, cmds, t.doctors, t.clinics)
+    got = {r.seq: (r.outcome, r.appointment_id) for r in outcomes.collect()}
+    appts = {r.id: r.asDict() for r in t.appointments.collect()}
+    known_d = {r.id for r in t.doctors.select("id").collect()}
+    known_c = {r.id for r in t.clinics.select("id").collect()}
+    want = _sequential_model(appts, [r.asDict() for r in cmds.collect()], known_d, known_c, SLOT_GRID)
+    assert got == want
+
+
+def test_replay_equals_one_by_one_model(spark, sf0001):
+    _check_against_model(spark, sf0001)
+
+
+def test_forward_references_resolve_to_same_log_bookings(spark):
+    import datetime as dt
+    from tests.fixture import commands as cmd_rows, tables
+    t = tables(spark)
+    # Made-up log: a booking gets id 7, then a cancel and a reschedule name id 7 before it exists in the table.
+    book = cmd_rows(spark, "book", [{"seq": 1, "actor_role": "patient", "actor_id": 2, "patient_name": "X",
+                                      "patient_email": "x@e.vn", "doctor_id": 2, "clinic_id": 2,
+                                      "date": dt.date(2026, 6, 8), "time": "10:00", "symptoms": ""},
+                                     {"seq": 4, "actor_role": "patient", "actor_id": 1, "patient_name": "Y",
+                                      "patient_email": "y@e.vn", "doctor_id": 2, "clinic_id": 2,
+                                      "date": dt.date(2026, 6, 9), "time": "11:00", "symptoms": ""}])
+    resched = cmd_rows(spark, "reschedule", [{"seq": 2, "actor_role": "patient", "actor_id": 2, "appointment_id": 7,
+                                              "date": dt.date(2026, 6, 9), "time": "11:00"}])
+    cancel = cmd_rows(spark, "cancel", [{"seq": 3, "actor_role": "patient", "actor_id": 2, "appointment_id": 8}])
+    edit = cmd_rows(spark, "edit", [])
+    review = cmd_rows(spark, "review", [])
+    cmds = unify_commands({"book": book, "edit": edit, "reschedule": resched, "cancel": cancel, "review": review})
+    outcomes, table = replay_commands(t["appointments"], cmds, t["doctors"], t["clinics"])
+    got = {r.seq: (r.outcome, r.appointment_id) for r in outcomes.collect()}
+    assert got == {1: ("booked", 7), 2: ("rescheduled", 7), 3: ("not_found", None), 4: ("conflict", None)}
+    moved = table.filter("id = 7").first()
+    assert (moved.appointment_date, moved.appointment_time) == (dt.date(2026, 6, 9), "11:00")
