@@ -258,6 +258,18 @@ def replay_commands(appointments: DataFrame, cmds: DataFrame, doctors: DataFrame
     """Apply a unified command table in seq order.
 
     Returns (outcomes (seq, kind, outcome, appointment_id, suggested), new appointments table).
+    """
+    outcomes, delta = replay_changes(appointments, cmds, doctors, clinics, checkpoint, prefix, grid)
+    table = (appointments.join(delta.select("id"), "id", "left_anti").select(*_APPT_COLS)
+             .unionByName(delta))
+    return outcomes, table
+
+
+def replay_changes(appointments: DataFrame, cmds: DataFrame, doctors: DataFrame, clinics: DataFrame,
+                   checkpoint=None, prefix: str = BOOKING_PREFIX,
+                   grid: tuple[str, ...] = SLOT_GRID) -> tuple[DataFrame, DataFrame]:
+    """Apply a unified command table in seq order; returns (outcomes, changed and new rows).
+
     Intermediate results are checkpointed (by default into the session's shared
     work folder), which keeps every plan small.
     """
@@ -290,8 +302,7 @@ def replay_commands(appointments: DataFrame, cmds: DataFrame, doctors: DataFrame
         forward_map = found
     new = new.withColumn("booking_code", booking_code(prefix, F.col("ts"), F.col("id")))
     changed = result.filter(F.col("row_type") == "changed").select(*_APPT_COLS)
-    table = (appointments.join(changed.select("id"), "id", "left_anti").select(*_APPT_COLS)
-             .unionByName(changed).unionByName(new.select(*_APPT_COLS)))
+    delta = changed.unionByName(new.select(*_APPT_COLS))
     ids = new.select(F.col("seq").alias("_nseq"), F.col("id").alias("_nid"))
     outcomes = (result.filter(F.col("row_type") == "outcome")
                 .join(ids, F.coalesce(F.col("target_new_seq"), F.when(F.col("kind") == "book", F.col("seq")))
@@ -303,4 +314,4 @@ def replay_commands(appointments: DataFrame, cmds: DataFrame, doctors: DataFrame
     outcomes = outcomes.unionByName(missing.select(
         "seq", "kind", F.lit("not_found").alias("outcome"), F.lit(None).cast("bigint").alias("appointment_id"),
         F.lit(None).cast("array<string>").alias("suggested")))
-    return outcomes, table
+    return outcomes, delta
