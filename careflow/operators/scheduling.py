@@ -13,6 +13,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from careflow.functions.components import connected_components
 from careflow.functions.ids import assign_ids, max_id
 from careflow.functions.slots import SLOT_GRID, grid_array, on_grid
 from careflow.functions.text import blank_as_empty, is_blank
@@ -461,55 +462,7 @@ def doctor_links(edits: DataFrame, appointments: DataFrame) -> DataFrame:
                     F.greatest("doctor_id", "t_doctor_id").alias("b")).distinct()
 
 
-# Link graphs up to this many edges are solved by union-find in a single task.
-SMALL_GRAPH_EDGES = 2_000_000
-
-
-def connected_components(edges: DataFrame, checkpoint=None, max_rounds: int = 10_000,
-                         small_graph_edges: int = SMALL_GRAPH_EDGES) -> DataFrame:
-    """Label each vertex of an undirected edge list (a, b) with the smallest vertex of its component.
-
-    The edge count is checked first: a graph within ``small_graph_edges`` is
-    solved by union-find in one pandas task (a few tens of MB at most).
-    Larger graphs use the distributed rounds below.
-
-    Each round every vertex takes the smallest label among itself and its
-    neighbours, then jumps to its label's label (pointer jumping), so rounds
-    grow with the logarithm of the component diameter.  Rounds run until no
-    label changes.  Each round's labels are checkpointed (when a checkpoint
-    function is given), which keeps every round's plan the same small size.
-    """
-    if checkpoint is not None:
-        edges = checkpoint(edges)
-    if edges.count() <= small_graph_edges:
-        from careflow.functions.components import min_label_union_find
-        return (edges.select("a", "b").groupBy(F.lit(0).alias("_all"))
-                .applyInPandas(min_label_union_find, "v bigint, label bigint"))
-    both = edges.select("a", "b").unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    both = both.cache()
-    labels = both.groupBy(F.col("a").alias("v")).agg(F.least(F.min("b"), F.first("a")).alias("label"))
-    labels = checkpoint(labels) if checkpoint is not None else labels.cache()
-    for _ in range(max_rounds):
-        pushed = both.join(labels.withColumnRenamed("v", "a"), "a").groupBy(F.col("b").alias("v")).agg(
-            F.min("label").alias("nl"))
-        step = labels.join(pushed, "v", "left").select(
-            "v", F.least("label", F.coalesce("nl", F.col("label"))).alias("label"))
-        parent = step.select(F.col("v").alias("label"), F.col("label").alias("pl"))
-        jumped = step.join(parent, "label", "left").select(
-            "v", F.least("label", F.coalesce("pl", F.col("label"))).alias("label"))
-        jumped = checkpoint(jumped) if checkpoint is not None else jumped.cache()
-        changed = jumped.join(labels.withColumnRenamed("label", "old"), "v").filter(
-            F.col("label") != F.col("old"))
-        done = changed.isEmpty()
-        labels.unpersist()
-        labels = jumped
-        if done:
-            both.unpersist()
-            return labels
-    raise RuntimeError("components did not converge")
-
-
-def linked_doctor_groups(edits: DataFrame, appointments: DataFrame, checkpoint=None) -> DataFrame:
+def linked_doctor_groups(edits: DataFrame, appointments: DataFrame, checkpoint) -> DataFrame:
     """Each doctor of the appointments or of edits with the smallest doctor id of its linked group."""
     doctors = (appointments.select("doctor_id")
                .unionByName(edits.select("doctor_id")).filter(F.col("doctor_id").isNotNull()).distinct())
