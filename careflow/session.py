@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import itertools
 import tempfile
 import uuid
+from collections.abc import Callable
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def local_session(cores: int = 8, shuffle_partitions: int = 8, driver_memory: str = "16g") -> SparkSession:
@@ -48,7 +50,19 @@ def run_dir(spark: SparkSession, job: str) -> str:
     return f"{work_dir(spark)}/careflow/{job}/{uuid.uuid4().hex}"
 
 
-def reliable_checkpointer(spark: SparkSession):
-    """A function that checkpoints a DataFrame into the shared work folder, cutting its lineage."""
-    work_dir(spark)
-    return lambda df: df.checkpoint(eager=True)
+def reliable_checkpointer(spark: SparkSession) -> Callable[[DataFrame], DataFrame]:
+    """A function that writes a DataFrame to the shared work folder and returns it read back.
+
+    This cuts the lineage, outlives lost executors, and gives Spark the true size of the rows.
+    (``DataFrame.checkpoint`` keeps the estimates of the plan it cuts; in a loop of joins they
+    multiply until the driver runs out of memory.)  The folder stays until the work folder is cleared.
+    """
+    folder = run_dir(spark, "steps")
+    steps = itertools.count()
+
+    def written(df: DataFrame) -> DataFrame:
+        path = f"{folder}/{next(steps)}"
+        df.write.parquet(path)
+        return spark.read.schema(df.schema).parquet(path)
+
+    return written
