@@ -182,7 +182,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     families = checkpoint(connected_components(
         banded.join(hubs, "band").select("a", F.col("id").alias("b")).distinct(), checkpoint)
         .select(F.col("v").alias("id"), F.col("label").alias("family")))
-    members = checkpoint(texts.join(families, "id").dropDuplicates(["id"]).select("id", "family", "text")
+    # Families grow with the input, so their texts are shuffled to them at every size.
+    members = checkpoint(texts.join(families.hint("merge"), "id").dropDuplicates(["id"]).select("id", "family", "text")
                          .mapInArrow(_set_bytes, "id long, family long, n_shingles long, shingles binary"))
 
     blocks = checkpoint(_blocks(members, ["family"]))
@@ -206,6 +207,12 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     return out.withColumn("kept", F.col(id_col).eqNullSafe(F.col("component_id")))
 
 
+def distinct_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """The rows of ``docs`` without near-duplicates: one document of each component stays."""
+    dropped = near_duplicates(docs, id_col, text_col).filter(~F.col("kept")).select(id_col)
+    return docs.join(dropped, id_col, "left_anti").select(*docs.columns)
+
+
 def near_duplicate_documents(spark: SparkSession, tables_path: str) -> DataFrame:
     """Near-duplicate components of the whole ``documents`` table."""
     return near_duplicates(spark.read.parquet(f"{tables_path}/documents.parquet"))

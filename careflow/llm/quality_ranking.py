@@ -15,7 +15,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from careflow.llm.text_features import text_counts
+from careflow.llm.text_features import counted_documents, text_counts
 
 #: The model is fitted on at most about so many labelled documents, chosen by a hash of their ids.
 MAX_LABELLED = 20_000
@@ -86,26 +86,43 @@ def labelled_sample(labels: DataFrame, id_col: str, label_col: str, most: int =
     return known.filter(F.pmod(F.xxhash64("id", F.lit("labelled")), F.lit(1 << 30)) < int(share * (1 << 30)))
 
 
+def _held_out(doc_id: Column) -> Column:
+    """A fixed quarter of all ids, which no model learns from."""
+    return F.coalesce(F.crc32(doc_id.cast("string")) % 4 == 2, F.lit(False))
+
+
+def learn_preferences(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                      label_col: str = "quality") -> PreferenceModel:
+    """Fit on the texts of documents that ``labels`` marks 1 for good or 0 for bad, without those held out."""
+    sample = labelled_sample(labels, id_col, label_col).filter(~_held_out(F.col("id")))
+    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    # The sample has a fixed number of rows at most.
+    counted = text_counts(texts.join(F.broadcast(sample), "id"), F.col("text"), good=F.col("good"), id=F.col("id"))
+    rows = counted.select(F.array(*features()).alias("x"), "good", "id").toPandas().sort_values("id")
+    x = np.array(rows["x"].tolist(), float).reshape(len(rows), len(features()))
+    return fit_preferences(x, rows["good"].to_numpy(bool))
+
+
 def quality_scores(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                    label_col: str = "quality") -> DataFrame:
     """Per document: the id, ``held_out``, ``score`` and ``predicted``.
 
-    ``labels`` marks some ids 1 for good and 0 for bad.  A fixed quarter of all ids is held out of
-    the fit, so the model can be judged on it.  Whole texts are scored; null and empty ones have
-    features of 0 and a score like all others.  Rows with a null id are scored but never learned from.
+    The model can be judged on the quarter of the ids that is held out.  Whole texts are scored; null
+    and empty ones have features of 0 and a score like all others.  Rows with a null id are scored but
+    never learned from.
     """
-    held_out = F.coalesce(F.crc32(F.col("id").cast("string")) % 4 == 2, F.lit(False))
-    sample = labelled_sample(labels, id_col, label_col).filter(~held_out)
-    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    counted = text_counts(texts.join(F.broadcast(sample), "id"), F.col("text"), good=F.col("good"))
-    rows = counted.select(F.array(*features()).alias("x"), "good").toPandas()
-    x = np.array(rows["x"].tolist(), float).reshape(len(rows), len(features()))
-    model = fit_preferences(x, rows["good"].to_numpy(bool))
-    scored = text_counts(texts, F.col("text"), id=F.col("id")).select(
-        F.col("id").alias(id_col), held_out.alias("held_out"), model.score().alias("score"))
+    model = learn_preferences(docs, labels, id_col, text_col, label_col)
+    scored = text_counts(docs, F.col(text_col), id=F.col(id_col)).select(
+        F.col("id").alias(id_col), _held_out(F.col("id")).alias("held_out"), model.score().alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= CUTOFF_SCORE).cast("int"))
 
 
+def good_documents(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """The rows of ``docs`` whose score reaches the cutoff."""
+    model = learn_preferences(docs, labels, id_col, text_col)
+    return counted_documents(docs, text_col).filter(model.score() >= CUTOFF_SCORE).select("doc.*")
+
+
 def document_quality_scores(spark: SparkSession, tables_path: str) -> DataFrame:
     """Quality scores of the whole ``documents`` table, learned from its ``labels``."""
     return quality_scores(spark.read.parquet(f"{tables_path}/documents.parquet"),

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from careflow.llm.words import SHINGLE_WORDS, SPACE, Texts, find_words, hash_words, text_slices, window_hashes
 
@@ -82,18 +84,28 @@ def count_texts(texts: Texts) -> dict[str, np.ndarray]:
     return out
 
 
-def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        others = [c for c in batch.schema.names if c != "text"]
-        for lo, hi, texts in text_slices(batch.column("text")):
-            found = count_texts(texts)
-            yield pa.RecordBatch.from_arrays(
-                [*(batch.column(c)[lo:hi] for c in others), *(pa.array(found[c], pa.int64()) for c in COUNTS)],
-                [*others, *COUNTS])
+def _counted(text: Callable[[pa.RecordBatch], pa.Array], keep: Sequence[str]):
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for lo, hi, texts in text_slices(text(batch)):
+                found = count_texts(texts)
+                yield pa.RecordBatch.from_arrays(
+                    [*(batch.column(c)[lo:hi] for c in keep), *(pa.array(found[c], pa.int64()) for c in COUNTS)], [*keep, *COUNTS])
+    return count
+
+
+def _with_counts(rows: DataFrame, text: Callable[[pa.RecordBatch], pa.Array], keep: Sequence[str]) -> DataFrame:
+    kinds = [f"`{c}` {rows.schema[c].dataType.simpleString()}" for c in keep]
+    return rows.mapInArrow(_counted(text, keep), ", ".join([*kinds, *(f"{c} long" for c in COUNTS)]))
 
 
 def text_counts(docs: DataFrame, text: Column, **keep: Column) -> DataFrame:
     """The columns named in ``keep`` and the counts of :data:`COUNTS` for each row of ``docs``."""
     rows = docs.select(*(c.alias(name) for name, c in keep.items()), text.cast("string").alias("text"))
-    kept = [f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema.fields if f.name != "text"]
-    return rows.mapInArrow(_counted, ", ".join([*kept, *(f"{c} long" for c in COUNTS)]))
+    return _with_counts(rows, lambda batch: batch.column("text"), list(keep))
+
+
+def counted_documents(docs: DataFrame, text_col: str) -> DataFrame:
+    """Whole rows as a struct ``doc``, with the counts of their text beside it."""
+    rows = docs.select(F.struct(*docs.columns).alias("doc"))
+    return _with_counts(rows, lambda batch: pc.struct_field(batch.column("doc"), text_col), ["doc"])

@@ -15,7 +15,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-SLICE_BYTES = 1 << 22
+SLICE_BYTES = 1 << 21
 SEGMENT_BYTES = 1 << 20
 SHINGLE_WORDS = 5
 
@@ -53,6 +53,18 @@ def powers(n: int = SEGMENT_BYTES) -> tuple[np.ndarray, np.ndarray]:
     return _powers[n]
 
 
+def prefix_sums(data: np.ndarray) -> np.ndarray:
+    """Sums from which :func:`span_hashes` gets the hash of any span; ``data`` is at most a segment."""
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum(_BYTE[data] * powers()[0][:len(data)], out=sums[1:])
+    return sums
+
+
+def span_hashes(sums: np.ndarray, start: np.ndarray, stop: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each span of bytes, the same wherever the span lies."""
+    return (sums[stop] - sums[start]) * powers()[1][start]
+
+
 @dataclass
 class Texts:
     """Texts laid end to end: text ``i`` is ``data[offsets[i]:offsets[i + 1]]``; null texts are empty."""
@@ -112,7 +124,6 @@ def find_words(texts: Texts) -> Words:
 def hash_words(data: np.ndarray, words: Words) -> np.ndarray:
     """A 64-bit hash of each word that depends on its bytes alone."""
     out = np.empty(len(words.start), np.uint64)
-    power, inverse = powers()
     lo = 0
     while lo < len(out):
         at = int(words.start[lo])
@@ -123,10 +134,7 @@ def hash_words(data: np.ndarray, words: Words) -> np.ndarray:
             lo += 1
             continue
         end = int(words.stop[hi - 1])
-        sums = np.zeros(end - at + 1, np.uint64)
-        np.cumsum(_BYTE[data[at:end]] * power[:end - at], out=sums[1:])
-        s, e = words.start[lo:hi] - at, words.stop[lo:hi] - at
-        out[lo:hi] = (sums[e] - sums[s]) * inverse[s]
+        out[lo:hi] = span_hashes(prefix_sums(data[at:end]), words.start[lo:hi] - at, words.stop[lo:hi] - at)
         lo = hi
     return mix(out)
 
