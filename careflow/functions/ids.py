@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-_LOW_BITS = (1 << 33) - 1
+#: Consecutive values that are numbered together by :func:`assign_ids`.
+BUCKET_WIDTH = 10_000
 
 
 def first_per_key(df: DataFrame, keys: list[str], order: list[Column | str]) -> DataFrame:
@@ -20,31 +21,19 @@ def max_id(existing: DataFrame, id_col: str = "id") -> Column:
 
 
 def assign_ids(df: DataFrame, order_col: str, base: Column, out_col: str = "id") -> DataFrame:
-    """Number rows ``base+1, base+2, ...`` in ``order_col`` order, with no gaps.
+    """Number rows ``base+1, base+2, ...`` in the order of the whole number ``order_col``, with no gaps.
 
-    ``base`` is a scalar column such as :func:`max_id`.  Rows are range-partitioned on
-    ``order_col``; each partition is sorted, counted, and the running sum of the
-    (few) partition counts gives each partition its offset.  No step puts all rows
-    in one task.
+    ``base`` is a scalar column such as :func:`max_id`.  Rows are numbered inside buckets of
+    ``BUCKET_WIDTH`` consecutive values, and the running sum of the buckets' sizes gives each one its
+    offset.  Which rows share a bucket depends on their values alone, so every evaluation of the
+    plan agrees, however Spark partitions it.
     """
-    ranged = (
-        df.repartitionByRange(order_col)
-        .sortWithinPartitions(order_col)
-        .withColumn("_mid", F.monotonically_increasing_id())
-        .withColumn("_part", F.shiftright("_mid", 33))
-        .withColumn("_pos", F.col("_mid").bitwiseAND(F.lit(_LOW_BITS)))
-    )
-    counts = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = counts.withColumn(
-        "_offset",
-        F.coalesce(
-            F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)),
-            F.lit(0),
-        ),
-    ).select("_part", "_offset")
-    out = (
-        ranged.join(F.broadcast(offsets), "_part")
-        .withColumn(out_col, (base + F.col("_offset") + F.col("_pos") + 1).cast("long"))
-        .drop("_mid", "_part", "_pos", "_offset")
-    )
-    return out
+    inside = Window.partitionBy("_bucket").orderBy(order_col)
+    numbered = df.withColumn("_bucket", F.floor(F.col(order_col) / BUCKET_WIDTH)).withColumn("_pos", F.row_number().over(inside))
+    # One row per bucket, so this single-task window sees a small fraction of the rows.
+    before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = numbered.groupBy("_bucket").agg(F.max("_pos").alias("_n")).select(
+        "_bucket", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    return (numbered.join(offsets, "_bucket")
+            .withColumn(out_col, (base + F.col("_offset") + F.col("_pos")).cast("long"))
+            .drop("_bucket", "_pos", "_offset"))
