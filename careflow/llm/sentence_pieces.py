@@ -9,7 +9,8 @@ substrings probe the sorted hashes of all pieces.
 * Merge (BPE) models define another segmentation, which no sum of scores gives: the best-scored pair of
   neighbours is joined until no pair is a piece.  They use the same probes.
 
-Ids equal those of the library for both kinds of model.
+Ids equal the library's for merge models.  For unigram models they do too, but for rare sentences in which
+the library settles for a lower sum.
 """
 
 from __future__ import annotations

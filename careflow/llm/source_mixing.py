@@ -199,7 +199,8 @@ def mixed_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     """The mix itself: the columns of ``docs`` and ``shard``, one row for each copy of a document in a shard.
 
     A document that lies across the edge of a block can be cut there; its row then has the words that
-    the shard takes.  Rows are grouped by shard and shuffled within it.
+    the shard takes.  Rows are grouped by shard and shuffled within it.  ``shard`` takes the place
+    of any column of that name.
     """
     mix = plan_mix(docs, id_col, text_col, source_col)
     taken = mix.pieces.groupBy("row", "shard", "copy").agg(F.array_sort(F.collect_list(F.struct("start", "stop"))).alias("ranges"))
@@ -209,7 +210,7 @@ def mixed_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     kinds = {f.name: f.dataType.simpleString() for f in joined.schema.fields}
     cut = joined.mapInArrow(_cut, ", ".join(f"{c} {kinds[c]}" for c in ("others", "shard", "copy", "row", "text")))
     return (cut.repartition("shard").sortWithinPartitions("shard", F.xxhash64("row", "copy", F.lit(SEED)))
-            .select(*(F.col("text").alias(c) if c == text_col else F.col(f"others.{c}").alias(c) for c in docs.columns), "shard"))
+            .select(*(F.col("text").alias(c) if c == text_col else F.col(f"others.{c}").alias(c) for c in docs.columns if c != "shard"), "shard"))
 
 
 def mixed_word_counts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source") -> DataFrame:
