@@ -10,7 +10,8 @@ are taken only inside (group, bucket) partitions.
 Keys are replaced by non-null surrogates (value with a default, plus a null
 flag) so that the window, the counts and the final join all use the same plain
 hash partitioning: the big side is shuffled once, only the small table of
-offsets moves again.
+offsets moves again.  Join names and other lookups after ranking, so that they
+are joined once.
 """
 
 from __future__ import annotations
@@ -51,8 +52,8 @@ def positions(df: DataFrame, group: list[str], bucket: Column, descending: bool,
     group_sk = sk[:-2]
     bv, bn = sk[-2], sk[-1]
     ranked = b.withColumn("_rn", F.row_number().over(Window.partitionBy(*sk).orderBy(*order)))
-    # Counts come from the window's own row numbers: same partitioning, no second pass upstream.
-    counts = ranked.groupBy(*sk).agg(F.max("_rn").alias("_n"))
+    # Counted from the rows themselves, so only their keys are read again and most of the sum is taken before the shuffle.
+    counts = b.groupBy(*sk).agg(F.count(F.lit(1)).alias("_n"))
     # Null buckets sort last when descending and first when ascending, as in ORDER BY.
     border = [F.col(bn).asc(), F.col(bv).desc()] if descending else [F.col(bn).desc(), F.col(bv).asc()]
     w_off = Window.partitionBy(*group_sk).orderBy(*border).rowsBetween(Window.unboundedPreceding, -1)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from careflow.functions.ids import assign_ids, max_id
+from careflow.operators.directory import DOCTOR_FEES_SQL, doctor_fees
 from careflow.functions.ranking import positions
 
 
@@ -96,3 +97,34 @@ SELECT seq, (SELECT coalesce(max(id), 0) FROM payments) + row_number() OVER (ORD
        appointment_id, actor_id AS patient_id, amount, method, 'paid' AS status, ts AS paid_at
 FROM c WHERE actor_id IS NOT NULL
 """
+
+
+# What the booking page asks for when no fee is listed, in VND.
+STANDARD_FEE = 200_000
+
+
+def payment_reconciliation(appointments: DataFrame, payments: DataFrame, doctors: DataFrame, services: DataFrame) -> DataFrame:
+    """Money received against the fee due for every appointment, and for every unknown appointment that was paid.
+
+    Only confirmed appointments owe anything.  A negative balance is to be collected, a positive one refunded.
+    """
+    fees = doctor_fees(doctors, services).select("doctor_id", "fee")
+    due = F.when(F.col("status") == "confirmed", F.coalesce(F.when(F.col("fee") != 0, F.col("fee")), F.lit(STANDARD_FEE))).otherwise(0)
+    owed = appointments.select(F.col("id").alias("appointment_id"), "status", "doctor_id").join(fees, "doctor_id", "left").select(
+        "appointment_id", "status", due.cast("decimal(28,2)").alias("due"))
+    received = payments.groupBy("appointment_id").agg(F.sum("amount").cast("decimal(28,2)").alias("paid"))
+    none = F.lit(0).cast("decimal(28,2)")
+    both = owed.join(received, "appointment_id", "full").select(
+        "appointment_id", "status", F.coalesce("due", none).alias("due"), F.coalesce("paid", none).alias("paid"))
+    return both.withColumn("balance", (F.col("paid") - F.col("due")).cast("decimal(28,2)"))
+
+
+PAYMENT_RECONCILIATION_SQL = f"""
+WITH fees AS ({DOCTOR_FEES_SQL}),
+owed AS (SELECT a.id, a.status, CASE WHEN a.status = 'confirmed' THEN coalesce(nullif(f.fee, 0), {STANDARD_FEE}) ELSE 0 END AS due
+         FROM appointments a LEFT JOIN fees f ON f.doctor_id = a.doctor_id),
+received AS (SELECT appointment_id, sum(amount) AS paid FROM payments GROUP BY 1)
+SELECT coalesce(o.id, r.appointment_id) AS appointment_id, o.status, CAST(coalesce(o.due, 0) AS DECIMAL(28, 2)) AS due,
+       CAST(coalesce(r.paid, 0) AS DECIMAL(28, 2)) AS paid, CAST(coalesce(r.paid, 0) - coalesce(o.due, 0) AS DECIMAL(28, 2)) AS balance
+FROM owed o FULL JOIN received r ON r.appointment_id = o.id
+"""

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,10 +18,10 @@ def _names(df: DataFrame, id_col: str, out: str) -> DataFrame:
 def patient_appointments(appointments: DataFrame, doctors: DataFrame, clinics: DataFrame) -> DataFrame:
     """Signed-up patients' appointments in any status, newest date first, id order within a day."""
     a = appointments.filter(F.col("user_id").isNotNull())
-    a = (a.join(_names(doctors, "doctor_id", "doctor_name"), "doctor_id", "left")
-         .join(_names(clinics, "clinic_id", "clinic_name"), "clinic_id", "left"))
     a = positions(a, ["user_id"], F.col("appointment_date"), True,
                   [F.col("appointment_date").desc(), F.col("id").asc()])
+    a = (a.join(_names(doctors, "doctor_id", "doctor_name"), "doctor_id", "left")
+         .join(_names(clinics, "clinic_id", "clinic_name"), "clinic_id", "left"))
     return a.select("user_id", F.col("id").alias("appointment_id"), "position", "appointment_date",
                     "appointment_time", "status",
                     F.coalesce("doctor_name", F.lit(MISSING_NAME)).alias("doctor_name"),
@@ -44,10 +46,10 @@ def doctor_appointments(appointments: DataFrame, doctors: DataFrame, clinics: Da
     One doctor can hold a large share of all appointments, so positions are
     taken per (doctor, date) and offset by the counts of later dates.
     """
-    a = appointments.join(doctors.select(F.col("id").alias("doctor_id")), "doctor_id", "left_semi")
-    a = a.join(_names(clinics, "clinic_id", "clinic_name"), "clinic_id", "left")
-    a = positions(a, ["doctor_id"], F.col("appointment_date"), True,
+    a = positions(appointments, ["doctor_id"], F.col("appointment_date"), True,
                   [F.col("appointment_date").desc(), F.col("id").asc()])
+    a = (a.join(doctors.select(F.col("id").alias("doctor_id")), "doctor_id", "left_semi")
+         .join(_names(clinics, "clinic_id", "clinic_name"), "clinic_id", "left"))
     return a.select("doctor_id", F.col("id").alias("appointment_id"), "position", "appointment_date",
                     "appointment_time", "status", "patient_name", "patient_email",
                     blank_as_empty("patient_phone").alias("patient_phone"),
@@ -101,9 +103,9 @@ def booking_lookup(lookups: DataFrame, appointments: DataFrame, doctors: DataFra
 
 def patient_medical_records(records: DataFrame, doctors: DataFrame) -> DataFrame:
     """Each patient's medical records, newest first, with the doctor's name."""
-    r = records.join(_names(doctors, "doctor_id", "doctor_name"), "doctor_id", "left")
-    r = positions(r, ["patient_id"], F.to_date("created_at"), True,
+    r = positions(records, ["patient_id"], F.to_date("created_at"), True,
                   [F.col("created_at").desc(), F.col("id").asc()])
+    r = r.join(_names(doctors, "doctor_id", "doctor_name"), "doctor_id", "left")
     return r.select("patient_id", F.col("id").alias("record_id"), "position", "appointment_id",
                     F.coalesce("doctor_name", F.lit(MISSING_NAME)).alias("doctor_name"),
                     "diagnosis", "prescription", blank_as_empty("notes").alias("notes"), "created_at")
@@ -120,9 +122,9 @@ FROM medical_records r LEFT JOIN doctors d ON d.id = r.doctor_id
 
 def patient_aftercare(aftercare: DataFrame, doctors: DataFrame) -> DataFrame:
     """Each patient's aftercare plans, newest first, with the doctor's name."""
-    a = aftercare.join(_names(doctors, "doctor_id", "doctor_name"), "doctor_id", "left")
-    a = positions(a, ["patient_id"], F.to_date("created_at"), True,
+    a = positions(aftercare, ["patient_id"], F.to_date("created_at"), True,
                   [F.col("created_at").desc(), F.col("id").asc()])
+    a = a.join(_names(doctors, "doctor_id", "doctor_name"), "doctor_id", "left")
     return a.select("patient_id", F.col("id").alias("aftercare_id"), "position", "appointment_id",
                     F.coalesce("doctor_name", F.lit(MISSING_NAME)).alias("doctor_name"),
                     "instructions", "follow_up_date", "status", "created_at")
@@ -226,3 +228,30 @@ SELECT t.seq, CASE WHEN a.id IS NULL THEN 'not_found' ELSE 'found' END AS outcom
 FROM t LEFT JOIN appointments a ON a.id = t.id
 LEFT JOIN doctors d ON d.id = a.doctor_id LEFT JOIN clinics c ON c.id = a.clinic_id
 """
+
+
+def missed_follow_ups(aftercare: DataFrame, appointments: DataFrame, users: DataFrame, as_of: dt.date) -> DataFrame:
+    """Plans whose follow-up date lies before ``as_of`` and whose patient has not been back to the doctor since.
+
+    A return visit is any confirmed appointment of that patient with that doctor after the day of the plan.
+    """
+    due = aftercare.filter(F.col("follow_up_date") < F.lit(as_of))
+    last = appointments.filter((F.col("status") == "confirmed") & F.col("user_id").isNotNull()).groupBy(
+        F.col("user_id").alias("patient_id"), "doctor_id").agg(F.max("appointment_date").alias("_last"))
+    missed = due.join(last, ["patient_id", "doctor_id"], "left").filter(
+        F.col("_last").isNull() | (F.col("_last") <= F.to_date("created_at")))
+    contacts = users.select(F.col("id").alias("patient_id"), "fullname", "email", "phone")
+    return missed.join(contacts, "patient_id", "left").select(
+        F.col("id").alias("aftercare_id"), "patient_id", "doctor_id", "follow_up_date",
+        F.datediff(F.lit(as_of), "follow_up_date").alias("days_overdue"), "fullname", "email", "phone")
+
+
+def missed_follow_ups_sql(as_of: str) -> str:
+    return f"""
+SELECT p.id AS aftercare_id, p.patient_id, p.doctor_id, p.follow_up_date,
+       CAST(DATE '{as_of}' - p.follow_up_date AS INTEGER) AS days_overdue, u.fullname, u.email, u.phone
+FROM aftercare p LEFT JOIN users u ON u.id = p.patient_id
+WHERE p.follow_up_date < DATE '{as_of}' AND NOT EXISTS (
+  SELECT 1 FROM appointments a WHERE a.status = 'confirmed' AND a.user_id = p.patient_id AND a.doctor_id = p.doctor_id
+    AND a.appointment_date > CAST(p.created_at AS DATE))
+"""

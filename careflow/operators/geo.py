@@ -2,53 +2,24 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from careflow.functions.broadcast import fits
 from careflow.functions.geo import haversine_km
 
 
-def _ranked_by_join(points: DataFrame, clinics: DataFrame, k: int | None) -> DataFrame:
-    """The same ranking for a catalogue too large to ship whole: every point meets every
-    clinic in a partitioned product and a per-point window keeps the first ``k``."""
-    from pyspark.sql import Window
-    c = clinics.select(F.col("id").alias("clinic_id"), F.col("lat").alias("clat"), F.col("lng").alias("clng"))
-    pairs = points.select("seq", "lat", "lng").join(c, F.lit(True)).select(
-        "seq", "clinic_id", haversine_km(F.col("lat"), F.col("lng"), F.col("clat"), F.col("clng"))
-        .alias("distance_km"))
-    w = Window.partitionBy("seq").orderBy("distance_km", "clinic_id")
-    ranked = pairs.withColumn("position", F.row_number().over(w).cast("int"))
-    return ranked if k is None else ranked.filter(F.col("position") <= k)
-
-
 def _ranked_clinics(points: DataFrame, clinics: DataFrame, k: int | None) -> DataFrame:
-    """Each point's clinics as (clinic_id, distance_km, position), nearest first.
+    """Each point's clinics as (clinic_id, distance_km, position), nearest first, the first ``k`` or all.
 
-    When the catalogue's size is within the checked bound, it is packed into
-    one array held as a scalar subquery, so every point row computes its
-    distances, sorts them and keeps the first ``k`` without any shuffle or
-    join.  Larger catalogues take the partitioned product.
+    Every point meets every clinic; Spark ships the clinics to the points as long as they are small.
+    With ``k``, each task keeps only the first ``k`` of a point before rows are shuffled.
     """
-    if not fits(clinics):
-        return _ranked_by_join(points, clinics, k)
-    catalogue = clinics.select(
-        F.array_sort(F.collect_list(F.struct(F.col("id").alias("cid"), F.col("lat").alias("clat"),
-                                             F.col("lng").alias("clng"))))
-    ).scalar()
-    with_d = points.select("seq", "lat", "lng", catalogue.alias("catalogue")).select(
-        "seq",
-        F.transform("catalogue", lambda c: F.struct(
-            haversine_km(F.col("lat"), F.col("lng"), c["clat"], c["clng"]).alias("distance_km"),
-            c["cid"].alias("clinic_id"))).alias("d"))
-    # Sorting structs orders by distance, then clinic id.
-    ranked = F.array_sort("d")
-    if k is not None:
-        ranked = F.slice(ranked, 1, k)
-    return (with_d.select("seq", F.posexplode(ranked).alias("pos", "c"))
-            .select("seq", F.col("c.clinic_id").alias("clinic_id"),
-                    F.col("c.distance_km").alias("distance_km"),
-                    (F.col("pos") + 1).cast("int").alias("position")))
+    c = clinics.select(F.col("id").alias("clinic_id"), F.col("lat").alias("clat"), F.col("lng").alias("clng"))
+    pairs = points.select("seq", "lat", "lng").join(c, F.lit(True)).select(
+        "seq", "clinic_id", haversine_km(F.col("lat"), F.col("lng"), F.col("clat"), F.col("clng")).alias("distance_km"))
+    nearest = Window.partitionBy("seq").orderBy("distance_km", "clinic_id")
+    ranked = pairs.withColumn("position", F.row_number().over(nearest).cast("int"))
+    return ranked if k is None else ranked.filter(F.col("position") <= k)
 
 
 def clinic_distances(points: DataFrame, clinics: DataFrame) -> DataFrame:

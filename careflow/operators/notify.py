@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from careflow.functions.text import is_blank, norm
 from careflow.operators.reports import booking_date
 
 # Placeholder for blank symptoms in mail bodies.
@@ -62,7 +63,7 @@ def notification_outbox(appointments: DataFrame, doctors: DataFrame, clinics: Da
                         day: dt.date) -> DataFrame:
     """The mails of ``day``: booking confirmations, doctor notices and reminders, as rows."""
     booked = _names(appointments.filter(booking_date() == F.lit(day)), doctors, clinics)
-    symptoms = F.when(F.trim(F.coalesce("symptoms", F.lit(""))) == "", F.lit(NO_SYMPTOMS)) \
+    symptoms = F.when(is_blank("symptoms"), F.lit(NO_SYMPTOMS)) \
         .otherwise(F.col("symptoms"))
     when_where = F.format_string("%s %s", F.col("appointment_date").cast("string"), F.col("appointment_time"))
     confirmation = booked.select(
@@ -72,7 +73,7 @@ def notification_outbox(appointments: DataFrame, doctors: DataFrame, clinics: Da
         F.format_string("Dear %s, your appointment with %s at %s on %s is confirmed. Symptoms: %s.",
                         "patient_name", F.coalesce("doctor_name", F.lit("—")),
                         F.coalesce("clinic_name", F.lit("—")), when_where, symptoms).alias("body"))
-    to_doctor = F.lower(F.trim(F.col("doctor_email")))
+    to_doctor = norm("doctor_email")
     notice = booked.filter(F.col("doctor_email").contains("@")).select(
         F.lit("doctor_notice").alias("kind"), F.col("id").alias("appointment_id"),
         to_doctor.alias("recipient"),
@@ -89,3 +90,30 @@ def notification_outbox(appointments: DataFrame, doctors: DataFrame, clinics: Da
                         "patient_name", "doctor_name", "clinic_name",
                         F.col("appointment_date").cast("string"), F.col("appointment_time")).alias("body"))
     return confirmation.unionByName(notice).unionByName(reminder)
+
+
+# Reason given to a rejected doctor when none is stored.
+DEFAULT_REJECTION = "Không đáp ứng yêu cầu."
+
+
+def doctor_review_mail(reviews: DataFrame, doctors: DataFrame) -> DataFrame:
+    """One mail per decision to approve or reject a doctor's profile, for doctors with a usable email."""
+    d = doctors.filter(F.col("email").contains("@")).select(F.col("id").alias("doctor_id"), "name", norm("email").alias("recipient"))
+    r = reviews.filter(F.col("decision").isin("approve", "reject")).join(d, "doctor_id")
+    rejected = F.col("decision") == "reject"
+    reason = F.when(rejected, F.when(F.col("reason") != "", F.col("reason")).otherwise(F.lit(DEFAULT_REJECTION)))
+    return r.select(
+        F.when(rejected, F.lit("doctor_rejection")).otherwise(F.lit("doctor_approval")).alias("kind"),
+        F.col("id").alias("review_id"), "recipient", reason.alias("reason"),
+        F.when(rejected, F.lit("Your profile was not approved")).otherwise(F.lit("Your profile was approved")).alias("subject"),
+        F.when(rejected, F.concat(F.lit("Dear "), "name", F.lit(", your profile was not approved. Reason: "), reason))
+        .otherwise(F.concat(F.lit("Dear "), "name", F.lit(", your profile was approved. Patients can now book you."))).alias("body"))
+
+
+DOCTOR_REVIEW_MAIL_SQL = f"""
+SELECT CASE decision WHEN 'reject' THEN 'doctor_rejection' ELSE 'doctor_approval' END AS kind, r.id AS review_id,
+       lower(regexp_replace(d.email, '^\\s+|\\s+$', '', 'g')) AS recipient,
+       CASE decision WHEN 'reject' THEN coalesce(nullif(r.reason, ''), '{DEFAULT_REJECTION}') END AS reason
+FROM doctor_reviews r JOIN doctors d ON d.id = r.doctor_id
+WHERE decision IN ('approve', 'reject') AND contains(d.email, '@')
+"""

@@ -285,22 +285,28 @@ def replay_changes(appointments: DataFrame, cmds: DataFrame, doctors: DataFrame,
         .withColumn("known_doctor", F.coalesce("known_doctor", F.lit(False)))
         .withColumn("known_clinic", F.coalesce("known_clinic", F.lit(False)))
         .withColumn("forward", (F.col("kind") != "book") & F.col("t_id").isNull()
-                    & (F.col("appointment_id") > base)))
-    forward = targeted.filter("forward").select("seq", "appointment_id")
+                    & F.when(F.col("appointment_id").isNotNull(), F.col("appointment_id") > base)
+                    .otherwise(F.col("booking_code").isNotNull())))
+    # Commands whose target may be a booking made earlier in the same log, named by id or by code.
+    forward = targeted.filter("forward").select("seq", "appointment_id", "booking_code")
     spark = cmds.sparkSession
     forward_map = spark.createDataFrame([], "seq bigint, target_new_seq bigint, new_doctor bigint")
     rounds = forward.count() + 1
     for _ in range(rounds):
         result = _replay_round(appointments, targeted, forward_map, checkpoint, grid)
-        new = checkpoint(assign_ids(result.filter(F.col("row_type") == "new"), "seq", base))
-        found = forward.join(new.select(F.col("id").alias("appointment_id"), F.col("seq").alias("target_new_seq"),
-                                        F.col("doctor_id").alias("new_doctor")), "appointment_id") \
-            .filter(F.col("target_new_seq") < F.col("seq")).select("seq", "target_new_seq", "new_doctor")
-        found = checkpoint(found)
+        new = assign_ids(result.filter(F.col("row_type") == "new"), "seq", base)
+        new = checkpoint(new.withColumn("booking_code", booking_code(prefix, F.col("ts"), F.col("id"))))
+        made = new.select(F.col("id").alias("appointment_id"), "booking_code", F.col("seq").alias("target_new_seq"),
+                          F.col("doctor_id").alias("new_doctor"))
+        by_id = forward.drop("booking_code").join(made.drop("booking_code"), "appointment_id")
+        by_code = forward.filter("appointment_id is null").drop("appointment_id").join(made.drop("appointment_id"), "booking_code")
+        columns = ["seq", "target_new_seq", "new_doctor"]
+        found = checkpoint(by_id.select(*columns).unionByName(by_code.select(*columns)).filter("target_new_seq < seq"))
         if found.exceptAll(forward_map).isEmpty() and forward_map.exceptAll(found).isEmpty():
             break
         forward_map = found
-    new = new.withColumn("booking_code", booking_code(prefix, F.col("ts"), F.col("id")))
+    else:
+        raise RuntimeError("the replay did not settle")
     changed = result.filter(F.col("row_type") == "changed").select(*_APPT_COLS)
     delta = changed.unionByName(new.select(*_APPT_COLS))
     ids = new.select(F.col("seq").alias("_nseq"), F.col("id").alias("_nid"))

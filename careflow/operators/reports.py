@@ -174,28 +174,15 @@ FROM appointments WHERE user_id IS NOT NULL GROUP BY 1, 2, 3
 """
 
 
-# Groups whose estimate is at most this many patients are counted exactly.
-EXACT_BELOW = 5_000
+# Size of the distinct-count sketches as a power of two; counts are off by about 1%.
+SKETCH_BITS = 14
 
 
-def approx_patients_per_clinic_month(appointments: DataFrame, rsd: float = 0.01,
-                                     exact_below: int = EXACT_BELOW) -> DataFrame:
-    """Estimated distinct signed-up patients per clinic and month.
-
-    Large groups use a HyperLogLog++ sketch (standard error about ``rsd``).  A
-    sketch can miss a whole patient in a tiny group, so groups estimated at
-    ``exact_below`` or fewer are counted exactly, which touches only their rows.
-    """
-    a = appointments.filter(F.col("user_id").isNotNull()).select(
-        "clinic_id", F.year("appointment_date").alias("year"), F.month("appointment_date").alias("month"),
-        "user_id")
-    keys = ["clinic_id", "year", "month"]
-    est = a.groupBy(*keys).agg(F.approx_count_distinct("user_id", rsd).alias("estimate"))
-    small = est.filter(F.col("estimate") <= exact_below).select(*keys)
-    exact = (a.join(small, keys, "left_semi").select(*keys, "user_id").distinct()
-             .groupBy(*keys).agg(F.count(F.lit(1)).alias("exact")))
-    return est.join(exact, keys, "left").select(
-        *keys, F.coalesce("exact", "estimate").cast("double").alias("patients_estimate"))
+def approx_patients_per_clinic_month(appointments: DataFrame, bits: int = SKETCH_BITS) -> DataFrame:
+    """Estimated distinct signed-up patients per clinic and month, from one mergeable sketch per group."""
+    a = appointments.filter(F.col("user_id").isNotNull())
+    return a.groupBy("clinic_id", F.year("appointment_date").alias("year"), F.month("appointment_date").alias("month")).agg(
+        F.hll_sketch_estimate(F.hll_sketch_agg("user_id", bits)).cast("double").alias("patients_estimate"))
 
 
 def booking_date(code_col: str = "booking_code"):

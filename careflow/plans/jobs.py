@@ -9,11 +9,13 @@ outcomes; read-only jobs return their result lazily.
 from __future__ import annotations
 
 import datetime as dt
+import os
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from careflow.operators import accounts, billing, care, directory, geo, notify, records, reports, scheduling
+from careflow.operators import accounts, billing, care, directory, forecast, geo, merging, notify, records, reports, research, scheduling
 from careflow.plans.sinks import RunFolder
 from careflow.sources.requests import KINDS, all_typed_fields, commands, kind_view, parse_requests
 from careflow.sources.tables import Tables
@@ -436,3 +438,41 @@ def cancellation_risk(spark: SparkSession, path: str, as_of: dt.date = DEFAULT_D
     """Risk of cancellation for every upcoming confirmed appointment."""
     from careflow.operators.risk import cancellation_risk as risk
     return risk(_t(spark, path).appointments, as_of)
+
+
+def doctor_review_mail(spark: SparkSession, path: str) -> DataFrame:
+    """Write the mails about admins' decisions for the mail sender, and return them."""
+    t = _t(spark, path)
+    return RunFolder(spark, "doctor_review_mail").saved(notify.doctor_review_mail(t.doctor_reviews, t.doctors), "outbox")
+
+
+def missed_follow_ups(spark: SparkSession, path: str, as_of: dt.date = dt.date(2026, 6, 30)) -> DataFrame:
+    t = _t(spark, path)
+    return care.missed_follow_ups(t.aftercare, t.appointments, t.users, as_of)
+
+
+def payment_reconciliation(spark: SparkSession, path: str) -> DataFrame:
+    t = _t(spark, path)
+    return billing.payment_reconciliation(t.appointments, t.payments, t.doctors, t.services)
+
+
+def clinic_demand_forecast(spark: SparkSession, path: str, as_of: dt.date = dt.date(2026, 7, 1)) -> DataFrame:
+    t = _t(spark, path)
+    return forecast.clinic_demand_forecast(t.clinics, t.appointments, as_of)
+
+
+def merge_patient_accounts(spark: SparkSession, path: str) -> DataFrame:
+    """Write the users and history tables after merging, and return the merged accounts with the rows that moved."""
+    t = _t(spark, path)
+    run = RunFolder(spark, "merge_patient_accounts")
+    merged = run.saved(merging.moved_rows(merging.merged_accounts(t.users), {name: t[name] for name in merging.HISTORIES}), "merged")
+    run.save(merging.merge_users(t.users, merged), "users")
+    for name in merging.HISTORIES:
+        run.save(merging.move_history(t[name], name, merged), name)
+    return merged
+
+
+def research_export(spark: SparkSession, path: str, secret: str | None = None) -> DataFrame:
+    """Records for research.  The secret comes from RESEARCH_SECRET; without it, keys hold for this run only."""
+    t = _t(spark, path)
+    return research.research_export(t.medical_records, t.users, t.doctors, secret or os.environ.get("RESEARCH_SECRET") or secrets.token_hex())

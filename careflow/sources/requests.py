@@ -89,6 +89,8 @@ DEFAULTS: dict[str, dict[str, object]] = {
     "review": {"reason": ""},
     "medical_record": {"notes": ""},
     "patient_signup": {"cccd": "", "gender": ""},
+    "doctor_signup": {"phone": "", "certificate_info": ""},
+    "doctor_search": {"symptoms": ""},
     "profile_update": {"cccd": "", "gender": ""},
     "login": {"login_role": ""},
 }

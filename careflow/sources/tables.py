@@ -57,9 +57,9 @@ SCHEMAS: dict[str, str] = {
     "reminder_receipts": (
         "appointment_id bigint, attempted_at timestamp_ntz, sent int, error string"
     ),
+    "doctor_reviews": "id bigint, doctor_id bigint, decision string, reason string, decided_at timestamp_ntz",
 }
 
-TABLES = tuple(SCHEMAS)
 
 
 def schema_of(name: str) -> StructType:

@@ -10,7 +10,7 @@ import os
 import duckdb
 
 TABLES = ("specialties", "clinics", "services", "doctors", "users", "appointments", "payments",
-          "messages", "medical_records", "aftercare", "request_log", "reminder_receipts")
+          "messages", "medical_records", "aftercare", "request_log", "reminder_receipts", "doctor_reviews")
 
 
 def duck(path: str) -> duckdb.DuckDBPyConnection:

@@ -165,12 +165,21 @@ def test_reset_code_single_use(spark):
     assert got == {2: ("ok", 1), 3: ("no_request", None), 4: ("no_request", None)}
 
 
-def test_assign_ids_has_no_gaps(spark):
+@pytest.mark.parametrize("adaptive", ["true", "false"])
+def test_ids_are_dense_and_in_order_for_many_wide_rows(spark, tmp_path, adaptive):
     from pyspark.sql import functions as F
     from careflow.functions.ids import assign_ids
-    df = spark.range(0, 5000, 3, numPartitions=7).select((F.col("id") * 2).alias("seq"))
-    out = assign_ids(df, "seq", F.lit(100)).orderBy("seq").collect()
-    assert [r.id for r in out] == list(range(101, 101 + len(out)))
+    rows = 1_000_000
+    df = spark.range(0, rows * 3, 3, numPartitions=7).select((F.col("id") * 7 % (rows * 3)).alias("seq"), F.repeat(F.lit("wide "), 20).alias("text"))
+    before = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    try:
+        assign_ids(df, "seq", F.lit(100)).write.parquet(str(tmp_path / "ids"))
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", before)
+    out = spark.read.parquet(str(tmp_path / "ids"))
+    assert out.count() == rows
+    assert out.filter(F.col("id") != F.col("seq") / 3 + 101).isEmpty()
 
 
 def test_positions_match_a_plain_window(spark):

@@ -139,20 +139,18 @@ def test_update_profiles_equals_one_by_one(spark, sf001):
     assert got == want
 
 
-def test_publish_reads_back_whole_and_by_month(spark, sf001):
-    import tempfile
-    folder = os.path.join(tempfile.mkdtemp(prefix="careflow-publish-"), "by_month")
-    t = Tables(spark, sf001)
-    interchange.publish_by_month(t.appointments, folder)
-    interchange.publish_by_month(t.appointments, folder)
-    back = interchange.read_published(spark, folder)
-    cols = t.appointments.columns
-    assert sorted(back.select(*cols).collect()) == sorted(t.appointments.collect())
-    june = back.filter("year = 2026 AND month = 6").select(*cols)
-    want = t.appointments.filter((F.year("appointment_date") == 2026) & (F.month("appointment_date") == 6))
+def test_publishing_again_replaces_the_earlier_copy(spark, sf001, tmp_path):
+    appointments = Tables(spark, sf001).appointments
+    interchange.publish_by_month(appointments.limit(100), str(tmp_path))
+    folder = interchange.publish_by_month(appointments, str(tmp_path))
+    cols = appointments.columns
+    published = spark.table(interchange.PUBLISHED_VIEW)
+    assert sorted(published.select(*cols).collect()) == sorted(appointments.collect())
+    assert spark.read.parquet(folder).count() == appointments.count()
+    june = published.filter("year = 2026 AND month = 6").select(*cols)
+    want = appointments.filter((F.year("appointment_date") == 2026) & (F.month("appointment_date") == 6))
     assert sorted(june.collect()) == sorted(want.collect())
-    assert "PartitionFilters: [isnotnull(year" in june._jdf.queryExecution().executedPlan().toString() or \
-        "year" in str(june._jdf.queryExecution().executedPlan().toString())
+    assert "PartitionFilters: [isnotnull(year" in june._jdf.queryExecution().executedPlan().toString()
 
 
 def test_outbox_kinds(spark, sf001):
