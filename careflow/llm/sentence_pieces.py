@@ -30,6 +30,8 @@ from careflow.llm.words import SEGMENT_BYTES, Texts, Words, hash_words, prefix_s
 
 BLANK = "▁".encode()
 MODEL_FILE = "piece_bpe_32k.model"
+#: Texts are encoded so many bytes at a time: the more, the fewer words are encoded again.
+SLICE_BYTES = 4 << 20
 #: Longer words, in characters, are encoded one by one.
 LONG_WORD = 48
 #: What a character without a piece costs beyond the lowest score of a unigram model.
@@ -291,7 +293,7 @@ def _encoded(raw: bytes):
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = load_model(raw)
         for batch in batches:
-            for lo, hi, texts in text_slices(batch.column("text"), SEGMENT_BYTES):
+            for lo, hi, texts in text_slices(batch.column("text"), SLICE_BYTES):
                 ids, counts = model.encode(batch.column("text")[lo:hi].fill_null("").to_pylist())
                 back = model.decode(ids, counts)
                 same = np.diff(back.offsets) == np.diff(texts.offsets)
