@@ -2,12 +2,12 @@
 
 Bookings, edits, reschedules, cancellations and reviews interact: a
 cancellation frees a slot a later booking may take, an edit can move an
-appointment to another doctor.  Doctors are independent unless an edit moves
-an appointment between them, so commands are grouped by the connected
-components of those moves (:func:`careflow.operators.scheduling.linked_doctor_groups`)
-and each group is replayed in order by a pandas function.  Only the
-appointments a group can touch reach it: its commands' targets and the
-confirmed holders of the doctor-days it books or moves into.
+appointment to another doctor.  One doctor's day is independent of all others
+unless an appointment moves between them, so commands are grouped by the
+connected components of those moves, and each group is replayed in order by a
+pandas function.  Even the busiest doctor's commands spread over many groups.
+Only the appointments a group can touch reach it: its commands' targets and the
+confirmed holders of its doctors' days.
 
 New bookings get ids after the replay, in seq order, continuing from the
 table's largest id.  A command may name an id that did not exist before the
@@ -22,17 +22,18 @@ most one more round than there are forward references; usually two.
 from __future__ import annotations
 
 import sys
-from collections import Counter
+from collections import Counter, defaultdict
 
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from careflow.functions.components import connected_components
 from careflow.functions.ids import assign_ids, max_id
 from careflow.functions.slots import SLOT_GRID
 from careflow.operators.scheduling import (BOOKING_PREFIX, EDIT_FIELDS, SUGGESTIONS, booking_code,
-                                           linked_doctor_groups, resolve_targets)
+                                           resolve_targets)
 
 REPLAY_KINDS = ("book", "edit", "reschedule", "cancel", "review")
 
@@ -85,21 +86,23 @@ def _replay_group(cmds: pd.DataFrame, appts: pd.DataFrame, grid: tuple[str, ...]
     book: dict[int, dict] = {}
     for rec in appts.to_dict("records"):
         book[int(rec["id"])] = {k: _na(v) for k, v in rec.items() if k in _APPT_COLS}
-    held: Counter = Counter()
+    held: defaultdict[tuple, Counter] = defaultdict(Counter)  # per doctor and date, how often each time is held
     for a in book.values():
         if a["status"] == "confirmed":
-            held[(a["doctor_id"], a["appointment_date"], a["appointment_time"])] += 1
+            held[a["doctor_id"], a["appointment_date"]][a["appointment_time"]] += 1
     changed: set = set()
     new: list[dict] = []
     new_by_seq: dict[int, dict] = {}
     out: list[dict] = []
 
-    def day_held(doctor, date):
-        return {t for (d, dt_, t), n in held.items() if n > 0 and d == doctor and dt_ == date}
-
     def slot(a):
         return (a["doctor_id"], a["appointment_date"], a["appointment_time"])
 
+    def count(key, change=0):
+        day = held[key[:2]]
+        day[key[2]] += change
+        return day[key[2]]
+
     def emit(c, outcome, target=None, suggested=None):
         fwd = c.get("target_new_seq") if outcome != "not_found" and target is None and kind != "book" else None
         out.append({"row_type": "outcome", "seq": c["seq"], "kind": c["kind"], "outcome": outcome,
@@ -110,15 +113,15 @@ def _replay_group(cmds: pd.DataFrame, appts: pd.DataFrame, grid: tuple[str, ...]
         kind = c["kind"]
         if kind == "book":
             key = (c["doctor_id"], c["date"], c["time"])
-            if held[key] > 0:
-                taken = day_held(c["doctor_id"], c["date"])
+            if count(key) > 0:
+                taken = {t for t, n in held[key[:2]].items() if n > 0}
                 emit(c, "conflict", suggested=[g for g in grid if g not in taken and g != c["time"]][:SUGGESTIONS])
             elif not c["known_doctor"]:
                 emit(c, "unknown_doctor")
             elif not c["known_clinic"]:
                 emit(c, "unknown_clinic")
             else:
-                held[key] += 1
+                count(key, 1)
                 rec = {"row_type": "new", "seq": c["seq"], "ts": c["ts"], "actor_role": c["actor_role"],
                        "actor_id": c["actor_id"]}
                 rec.update({
@@ -162,13 +165,13 @@ def _replay_group(cmds: pd.DataFrame, appts: pd.DataFrame, grid: tuple[str, ...]
                 continue
             doctor = c["doctor_id"] if kind == "edit" else a["doctor_id"]
             key = (doctor, c["date"], c["time"])
-            others = held[key] - (1 if confirmed and slot(a) == key else 0)
+            others = count(key) - (1 if confirmed and slot(a) == key else 0)
             if others > 0:
                 emit(c, "conflict", tid)
                 continue
             if confirmed:
-                held[slot(a)] -= 1
-                held[key] += 1
+                count(slot(a), -1)
+                count(key, 1)
             if kind == "edit":
                 for src, dst in EDIT_FIELDS:
                     a[dst] = c[src]
@@ -178,18 +181,18 @@ def _replay_group(cmds: pd.DataFrame, appts: pd.DataFrame, grid: tuple[str, ...]
                 emit(c, "rescheduled", tid)
         elif kind == "cancel":
             if confirmed:
-                held[slot(a)] -= 1
+                count(slot(a), -1)
             a["status"] = "cancelled"
             emit(c, "cancelled", tid)
         elif kind == "review":
             if c["action"] == "approve":
                 if not confirmed:
-                    held[slot(a)] += 1
+                    count(slot(a), 1)
                 a["status"] = "confirmed"
                 emit(c, "approved", tid)
             elif c["action"] == "reject":
                 if confirmed:
-                    held[slot(a)] -= 1
+                    count(slot(a), -1)
                 a["status"] = "rejected"
                 a["rejection_reason"] = c["reason"] if c["reason"] is not None else ""
                 emit(c, "rejected", tid)
@@ -218,35 +221,43 @@ def _group_fn(grid: tuple[str, ...]):
     return fn
 
 
+def _groups(c: DataFrame, checkpoint) -> tuple[DataFrame, DataFrame]:
+    """Commands with their ``group_id``, and the doctors' days (group_id, doctor_id, appointment_date) that each group touches.
+
+    A booking touches one doctor's day.  An appointment can stand on the days that it and the commands
+    naming it give, so those days belong together, and so do days that share an appointment.
+    """
+    place = F.xxhash64("d", "day")
+    aimed = c.filter(F.col("target").isNotNull())
+    moves = aimed.filter(F.col("kind").isin("edit", "reschedule"))
+    doctors = aimed.select("target", F.col("t_doctor_id").alias("d")).unionByName(
+        moves.filter("kind = 'edit'").select("target", F.col("doctor_id").alias("d"))).distinct()
+    days = aimed.select("target", F.col("t_appointment_date").alias("day")).unionByName(moves.select("target", F.col("date").alias("day"))).distinct()
+    spots = checkpoint(doctors.join(days, "target").withColumn("place", place))
+    first = checkpoint(spots.groupBy("target").agg(F.min("place").alias("a")))
+    label = checkpoint(connected_components(spots.join(first, "target").select("a", F.col("place").alias("b")), checkpoint)
+                       .select(F.col("v").alias("place"), F.col("label").alias("group_id")))
+    booked = c.filter("kind = 'book'").select(F.col("doctor_id").alias("d"), F.col("date").alias("day")).withColumn("place", place)
+    touched = spots.select("d", "day", "place").unionByName(booked).distinct().join(label, "place", "left").select(
+        F.coalesce("group_id", "place").alias("group_id"), F.col("d").alias("doctor_id"), F.col("day").alias("appointment_date"))
+    own = F.when(F.col("kind") == "book", F.xxhash64("doctor_id", "date")).otherwise(F.col("a"))
+    placed = c.join(first, "target", "left").withColumn("place", own).join(label, "place", "left")
+    return placed.withColumn("group_id", F.coalesce("group_id", "place")), touched
+
+
 def _replay_round(appointments: DataFrame, targeted: DataFrame, forward_map: DataFrame, checkpoint,
                   grid: tuple[str, ...]) -> DataFrame:
-    """One replay over all groups; ``forward_map`` (seq, target_new_seq, new_doctor) resolves forward references."""
-    c = targeted.join(forward_map, "seq", "left")
-    # A forward reference acts on a new booking: its doctor stands in for the target's doctor.
-    c = c.withColumn("t_doctor_id", F.coalesce("t_doctor_id", "new_doctor"))
-    edits = c.filter((F.col("kind") == "edit") & (F.col("t_id").isNotNull() | F.col("target_new_seq").isNotNull()))
-    groups = linked_doctor_groups(
-        edits.withColumn("t_id", F.coalesce("t_id", F.lit(-1).cast("bigint"))), appointments, checkpoint)
-    g_of = groups.select(F.col("doctor_id").alias("g_doctor"), "group_id")
-    c = c.withColumn("g_doctor", F.when(F.col("kind") == "book", F.col("doctor_id")).otherwise(F.col("t_doctor_id")))
-    c = c.join(g_of, "g_doctor", "left").withColumn("group_id", F.coalesce("group_id", F.col("g_doctor")))
-    c = c.withColumn("target_id", F.col("t_id"))
-    live = c.filter((F.col("kind") == "book") | F.col("target_id").isNotNull() | F.col("target_new_seq").isNotNull())
-    live = checkpoint(live.select(*_CMD_FIELDS, "target_id", "target_new_seq", "by_code", "known_doctor",
-                                  "known_clinic", "group_id"))
-    # Appointments a group can touch: its targets and confirmed holders of the doctor-days it books into.
-    days = live.select("group_id", F.when(F.col("kind") == "reschedule", F.lit(None)).otherwise(F.col("doctor_id"))
-                       .alias("d"), "date").filter(F.col("d").isNotNull())
-    moved = live.filter(F.col("kind") == "reschedule").join(
-        appointments.select(F.col("id").alias("target_id"), F.col("doctor_id").alias("d")), "target_id"
-    ).select("group_id", "d", "date")
-    days = days.unionByName(moved).distinct()
-    holders = appointments.filter(F.col("status") == "confirmed").join(
-        days.withColumnRenamed("d", "doctor_id").withColumnRenamed("date", "appointment_date"),
-        ["doctor_id", "appointment_date"])
+    """One replay over all groups; ``forward_map`` (seq, target_new_seq, new_doctor, new_date) resolves forward references."""
+    # A forward reference acts on a new booking, which starts on the day that was asked for.
+    c = (targeted.join(forward_map, "seq", "left")
+         .withColumn("t_doctor_id", F.coalesce("t_doctor_id", "new_doctor")).withColumn("t_appointment_date", F.coalesce("t_appointment_date", "new_date"))
+         .withColumn("target", F.coalesce("t_id", -1 - F.col("target_new_seq"))).withColumn("target_id", F.col("t_id")))
+    c, touched = _groups(c.filter((F.col("kind") == "book") | F.col("target").isNotNull()), checkpoint)
+    live = checkpoint(c.select(*_CMD_FIELDS, "target_id", "target_new_seq", "by_code", "known_doctor", "known_clinic", "group_id"))
+    # Appointments a group can touch: its targets and the confirmed holders of its doctors' days.
+    holders = appointments.filter(F.col("status") == "confirmed").join(touched, ["doctor_id", "appointment_date"])
     targets = appointments.join(live.select(F.col("target_id").alias("id"), "group_id").distinct(), "id")
-    rel = (holders.select("group_id", *_APPT_COLS).unionByName(targets.select("group_id", *_APPT_COLS))
-           .distinct().select(F.col("group_id").alias("group_id"), *_APPT_COLS))
+    rel = holders.select("group_id", *_APPT_COLS).unionByName(targets.select("group_id", *_APPT_COLS)).distinct()
     result = (live.groupBy("group_id").cogroup(rel.groupBy("group_id"))
               .applyInPandas(_group_fn(grid), OUT_SCHEMA))
     return checkpoint(result)
@@ -290,18 +301,19 @@ def replay_changes(appointments: DataFrame, cmds: DataFrame, doctors: DataFrame,
     # Commands whose target may be a booking made earlier in the same log, named by id or by code.
     forward = targeted.filter("forward").select("seq", "appointment_id", "booking_code")
     spark = cmds.sparkSession
-    forward_map = spark.createDataFrame([], "seq bigint, target_new_seq bigint, new_doctor bigint")
+    forward_map = spark.createDataFrame([], "seq bigint, target_new_seq bigint, new_doctor bigint, new_date date")
+    asked = targeted.filter("kind = 'book'").select(
+        F.col("seq").alias("target_new_seq"), F.col("doctor_id").alias("new_doctor"), F.col("date").alias("new_date"))
     rounds = forward.count() + 1
     for _ in range(rounds):
         result = _replay_round(appointments, targeted, forward_map, checkpoint, grid)
         new = assign_ids(result.filter(F.col("row_type") == "new"), "seq", base)
         new = checkpoint(new.withColumn("booking_code", booking_code(prefix, F.col("ts"), F.col("id"))))
-        made = new.select(F.col("id").alias("appointment_id"), "booking_code", F.col("seq").alias("target_new_seq"),
-                          F.col("doctor_id").alias("new_doctor"))
+        made = new.select(F.col("id").alias("appointment_id"), "booking_code", F.col("seq").alias("target_new_seq"))
         by_id = forward.drop("booking_code").join(made.drop("booking_code"), "appointment_id")
         by_code = forward.filter("appointment_id is null").drop("appointment_id").join(made.drop("appointment_id"), "booking_code")
-        columns = ["seq", "target_new_seq", "new_doctor"]
-        found = checkpoint(by_id.select(*columns).unionByName(by_code.select(*columns)).filter("target_new_seq < seq"))
+        found = by_id.select("seq", "target_new_seq").unionByName(by_code.select("seq", "target_new_seq")).filter("target_new_seq < seq")
+        found = checkpoint(found.join(asked, "target_new_seq").select(*forward_map.columns))
         if found.exceptAll(forward_map).isEmpty() and forward_map.exceptAll(found).isEmpty():
             break
         forward_map = found

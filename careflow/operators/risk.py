@@ -5,7 +5,7 @@ among past appointments with that value is shrunk towards the overall rate
 (a Beta prior worth ``prior_weight`` appointments), turned into a log-odds
 shift, and the shifts of all features are added to the base log-odds.  Every
 statistic is one grouped count over the past appointments, so training is a
-handful of aggregations and scoring a handful of joins.
+handful of aggregations and scoring a lookup and one join.
 """
 
 from __future__ import annotations
@@ -18,6 +18,10 @@ from pyspark.sql import functions as F
 from careflow.operators.reports import booking_date
 
 
+# Appointments that the overall rate is worth against a single value's own rate; features overlap, so it is large.
+PRIOR_WEIGHT = 500.0
+
+
 def _features() -> dict[str, Column]:
     lead = F.datediff("appointment_date", booking_date())
     return {
@@ -39,7 +43,7 @@ def _with_features(appointments: DataFrame) -> DataFrame:
                                *[c.alias(n) for n, c in _features().items()])
 
 
-def train(past: DataFrame, prior_weight: float = 50.0) -> tuple[DataFrame, Column]:
+def train(past: DataFrame, prior_weight: float = PRIOR_WEIGHT) -> tuple[DataFrame, Column]:
     """Per (feature, value): its log-odds shift.  Returns (shifts, base log-odds as a scalar column)."""
     labelled = _with_features(past).withColumn("y", (F.col("status") == "cancelled").cast("double"))
     base_rate = labelled.select(
@@ -58,18 +62,20 @@ def train(past: DataFrame, prior_weight: float = 50.0) -> tuple[DataFrame, Colum
 def score(upcoming: DataFrame, shifts: DataFrame, base_logit: Column) -> DataFrame:
     """Risk of each appointment: sigmoid of base log-odds plus its features' shifts."""
     feats = _with_features(upcoming)
-    names = list(_features())
-    stacked = feats.select("id", F.explode(F.array(*[
-        F.struct(F.lit(n).alias("feature"), F.col(n).alias("value")) for n in names])).alias("f")).select(
-        "id", F.col("f.feature").alias("feature"), F.col("f.value").alias("value"))
-    summed = stacked.join(shifts, ["feature", "value"], "left").groupBy("id").agg(
-        F.sum(F.coalesce("shift", F.lit(0.0))).alias("total_shift"))
-    return feats.select("id", "appointment_date", "doctor_id", "clinic_id").join(summed, "id").select(
+    # All features but the doctor have a fixed number of values, so their shifts travel as one small map.
+    small = shifts.filter("feature <> 'doctor'").select(F.map_from_entries(F.collect_list(
+        F.struct(F.concat_ws("=", "feature", "value"), "shift")))).scalar()
+    doctors = shifts.filter("feature = 'doctor'").select(F.col("value").alias("doctor"), F.col("shift").alias("_doctor"))
+    total = F.coalesce("_doctor", F.lit(0.0))
+    for name in _features():
+        if name != "doctor":
+            total += F.coalesce(F.try_element_at("_small", F.concat(F.lit(f"{name}="), name)), F.lit(0.0))
+    return feats.join(doctors, "doctor", "left").withColumn("_small", small).select(
         F.col("id").alias("appointment_id"), "appointment_date", "doctor_id", "clinic_id",
-        (F.lit(1.0) / (F.lit(1.0) + F.exp(-(base_logit + F.col("total_shift"))))).alias("risk"))
+        (F.lit(1.0) / (F.lit(1.0) + F.exp(-(base_logit + total)))).alias("risk"))
 
 
-def cancellation_risk(appointments: DataFrame, as_of: dt.date, prior_weight: float = 50.0) -> DataFrame:
+def cancellation_risk(appointments: DataFrame, as_of: dt.date, prior_weight: float = PRIOR_WEIGHT) -> DataFrame:
     """Score confirmed appointments on or after ``as_of`` with a model of those before it."""
     past = appointments.filter(F.col("appointment_date") < F.lit(as_of))
     upcoming = appointments.filter((F.col("appointment_date") >= F.lit(as_of)) & (F.col("status") == "confirmed"))

@@ -191,3 +191,10 @@ def test_positions_match_a_plain_window(spark):
     got = positions(df, ["g"], F.col("d"), True, [F.col("d").desc(), F.col("id")])
     want = df.withColumn("position", F.row_number().over(Window.partitionBy("g").orderBy(F.col("d").desc(), "id")))
     assert sorted(got.collect()) == sorted(want.select(*got.columns).collect())
+
+
+def test_first_row_of_each_key(spark):
+    from careflow.functions.ids import first_per_key
+    df = spark.createDataFrame([("a", 2, "x"), ("a", 1, "y"), (None, 3, "z"), ("b", 1, "w"), ("b", 1, "v")], "k string, id int, text string")
+    got = first_per_key(df, ["k"], ["id", "text"])
+    assert sorted((tuple(r) for r in got.collect()), key=repr) == [("a", 1, "y"), ("b", 1, "v"), (None, 3, "z")]

@@ -2,11 +2,8 @@
 
 from __future__ import annotations
 
-import math
-import os
 from collections import defaultdict
 
-import pytest
 from pyspark.sql import functions as F
 
 from careflow.plans import interchange, jobs

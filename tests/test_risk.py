@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import math
 
 from pyspark.sql import functions as F
 
@@ -22,11 +23,13 @@ def test_planted_signal_ranks_first(spark):
                      "user_id": i, "booking_for": "self", "booking_code": f"MB-20241201-{i:04d}",
                      "payment_method": "wallet" if wallet else "card", "payment_status": "pending"})
     appts = frame(spark, "appointments", rows)
-    shifts, base = train(appts)
-    scored = {r.appointment_id: r.risk for r in score(appts, shifts, base).collect()}
-    wallet = [scored[i] for i in scored if i % 4 == 0]
-    others = [scored[i] for i in scored if i % 4 != 0]
-    assert min(wallet) > max(others)
+    shifts, base = train(appts.filter("id <= 200"), prior_weight=20)
+    unseen = {r.appointment_id: r.risk for r in score(appts.filter("id > 200"), shifts, base).collect()}
+    assert len(unseen) == 200
+    assert min(r for i, r in unseen.items() if i % 4 == 0) > max(r for i, r in unseen.items() if i % 4)
+    loss = sum(-math.log(r if i % 4 == 0 else 1 - r) for i, r in unseen.items()) / 200
+    constant = -(0.25 * math.log(0.25) + 0.75 * math.log(0.75))
+    assert loss < 0.7 * constant
 
 
 def test_held_out_calibration(spark, sf001):
@@ -40,8 +43,7 @@ def test_held_out_calibration(spark, sf001):
     r = scored.agg(F.avg("risk").alias("pred"), F.avg((F.col("status") == "cancelled").cast("double")).alias("obs"),
                    F.avg(-F.when(F.col("status") == "cancelled", F.log("risk")).otherwise(F.log(1 - F.col("risk"))))
                    .alias("logloss")).first()
-    import math
     p = r.obs
     base_logloss = -(p * math.log(p) + (1 - p) * math.log(1 - p))
     assert abs(r.pred - r.obs) < 0.05
-    assert r.logloss < base_logloss * 1.05
+    assert r.logloss < base_logloss * 1.01
