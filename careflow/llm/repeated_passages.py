@@ -1,6 +1,6 @@
 """Cutting passages of 400 bytes or more that occur anywhere else in a corpus.
 
-Every 400-byte window of every text is looked after by its *anchor*: the 16 bytes in it whose hash is
+Every 400-byte window of every text is looked after by its *anchor*: the 64 bytes in it whose hash is
 smallest.  Equal windows have equal anchors, so only windows with equal anchors need to be compared.
 Neighbouring windows mostly share an anchor; such a *run* of windows is handled as one.
 
@@ -28,7 +28,7 @@ from careflow.llm.words import SEGMENT_BYTES, mix, prefix_sums, span_hashes, tex
 from careflow.session import reliable_checkpointer
 
 PASSAGE_BYTES = 400
-ANCHOR_BYTES = 16
+ANCHOR_BYTES = 64
 #: Text that a task compares at a time.
 BUNDLE_BYTES = 1 << 20
 #: Most text of one anchor that goes to one task.
