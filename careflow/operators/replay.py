@@ -66,6 +66,10 @@ OUT_SCHEMA = (
 )
 
 
+# Commands that are replayed in one call, on average.
+BUNDLE_COMMANDS = 1000
+
+
 def unify_commands(tables: dict[str, DataFrame]) -> DataFrame:
     """One table of commands of every replayed kind, missing fields as nulls."""
     out = None
@@ -253,6 +257,9 @@ def _replay_round(appointments: DataFrame, targeted: DataFrame, forward_map: Dat
          .withColumn("t_doctor_id", F.coalesce("t_doctor_id", "new_doctor")).withColumn("t_appointment_date", F.coalesce("t_appointment_date", "new_date"))
          .withColumn("target", F.coalesce("t_id", -1 - F.col("target_new_seq"))).withColumn("target_id", F.col("t_id")))
     c, touched = _groups(c.filter((F.col("kind") == "book") | F.col("target").isNotNull()), checkpoint)
+    # Most groups are tiny, so many of them are replayed in one call; they still don't touch each other.
+    bundle = F.pmod(F.xxhash64("group_id"), F.lit(-(-max(1, targeted.count()) // BUNDLE_COMMANDS)))
+    c, touched = c.withColumn("group_id", bundle), touched.withColumn("group_id", bundle)
     live = checkpoint(c.select(*_CMD_FIELDS, "target_id", "target_new_seq", "by_code", "known_doctor", "known_clinic", "group_id"))
     # Appointments a group can touch: its targets and the confirmed holders of its doctors' days.
     holders = appointments.filter(F.col("status") == "confirmed").join(touched, ["doctor_id", "appointment_date"])
