@@ -2,8 +2,8 @@
 
 Each document gets rates such as symbols per word.  A mergeable quantile sketch (KLL) of every rate
 is kept per language and source; its quartiles give the range in which the rate is usual there,
-and a document outside of that range fails.  A source with few documents in a language borrows the
-merged sketch of the whole language.
+and a document outside of that range fails.  Small sources are judged by their own ranges too, so that
+the habits of large ones don't decide about them.
 """
 
 from __future__ import annotations
@@ -27,8 +27,6 @@ RATES = {
     "capitals": ("n_upper", "word_chars", 0.15),
     "exclaims_per_word": ("n_exclaims", "n_words", 0.10),
 }
-#: Below so many documents, a source uses the sketch of its language.
-OWN_SKETCH_ROWS = 200
 
 
 def _rate(name: str) -> Column:
@@ -38,18 +36,13 @@ def _rate(name: str) -> Column:
 
 def usual_ranges(rated: DataFrame) -> DataFrame:
     """Per (lang, source): ``low_<rate>`` and ``high_<rate>`` for every rate."""
-    sketches = rated.groupBy("lang", "source").agg(
-        F.count(F.lit(1)).alias("_n"), *(F.kll_sketch_agg_double(r).alias(r) for r in RATES))
-    sketches = reliable_checkpointer(rated.sparkSession)(sketches)
-    whole = sketches.groupBy(F.col("lang").alias("_lang")).agg(*(F.kll_merge_agg_double(r).alias(f"_{r}") for r in RATES))
-    joined = sketches.join(whole, F.col("lang").eqNullSafe(F.col("_lang")))
+    sketches = rated.groupBy("lang", "source").agg(*(F.kll_sketch_agg_double(r).alias(r) for r in RATES))
     ranges: list[Column] = []
     for rate, (_, _, slack) in RATES.items():
-        sketch = F.when(F.col("_n") >= OWN_SKETCH_ROWS, F.col(rate)).otherwise(F.col(f"_{rate}"))
-        low, high = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.25, 0.75))
+        low, high = (F.kll_sketch_get_quantile_double(rate, F.lit(q)) for q in (0.25, 0.75))
         spread = F.greatest(REACH * (high - low), F.lit(slack))
         ranges += [(low - spread).alias(f"low_{rate}"), (high + spread).alias(f"high_{rate}")]
-    return joined.select("lang", "source", *ranges)
+    return reliable_checkpointer(rated.sparkSession)(sketches).select("lang", "source", *ranges)
 
 
 def quality_rules(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",

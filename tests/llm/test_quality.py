@@ -51,6 +51,14 @@ def test_ranges_follow_the_source(spark):
     assert all(kept[i] for i in range(600)) and not kept[600] and kept[601]
 
 
+def test_small_sources_have_their_own_ranges(spark):
+    draw = random.Random(9)
+    # Symbols are usual in the small source "tables", though the large one has none.
+    texts = {i: " ".join(w + ("#" if i < 20 else "") for w in sentence(draw, 40)) for i in range(320)}
+    docs = documents(spark, texts, lambda i: "tables" if i < 20 else "web")
+    assert all(r.kept for r in quality_rules(docs).collect())
+
+
 def test_ranking_holds_on_documents_that_it_has_not_seen(spark):
     draw = random.Random(6)
     # Made-up junk: shouted words, which good texts lack.
