@@ -2,21 +2,21 @@
 
 Bookings, edits, reschedules, cancellations and reviews interact: a
 cancellation frees a slot a later booking may take, an edit can move an
-appointment to another doctor.  One doctor's day is independent of all others
-unless an appointment moves between them, so commands are grouped by the
-connected components of those moves, and each group is replayed in order by a
-pandas function.  Even the busiest doctor's commands spread over many groups.
-Only the appointments a group can touch reach it: its commands' targets and the
-confirmed holders of its doctors' days.
-
-New bookings get ids after the replay, in seq order, continuing from the
-table's largest id.  A command may name an id that did not exist before the
-batch: in arrival order that id belongs to an earlier booking of the same log.
-Such forward references are resolved by repeating the replay: each round maps
-them to the bookings that received those ids in the previous round.  The
-earliest wrong mapping is always right in the next round (everything before
-it was decided correctly), so the rounds reach the in-order result after at
-most one more round than there are forward references; usually two.
+appointment to another doctor.  Each round has two steps.  First every
+appointment goes through its own commands in order, with the last round's answers
+to which of the asked slots were taken; this gives the slots that it asks for and
+frees.  Then every doctor's day goes through those in order and answers anew.
+No step holds more than one appointment or one doctor's day together, however
+many appointments move between days.
+
+New bookings get ids in seq order, continuing from the table's largest id.  A
+command may name an id that did not exist before the batch: in arrival order that
+id belongs to an earlier booking of the same log.  Each round maps such forward
+references to the bookings that received those ids in the previous round.
+
+The rounds end when no answer and no mapping changes.  Each depends on earlier
+commands only, so the earliest wrong one is right in the next round: the rounds reach
+the in-order result, after at most one more round than there are commands; usually a few.
 """
 
 from __future__ import annotations
@@ -29,7 +29,6 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from careflow.functions.components import connected_components
 from careflow.functions.ids import assign_ids, max_id
 from careflow.functions.slots import SLOT_GRID
 from careflow.operators.scheduling import (BOOKING_PREFIX, EDIT_FIELDS, SUGGESTIONS, booking_code,
@@ -56,7 +55,7 @@ _APPT_COLS = ["id", "patient_name", "patient_email", "doctor_id", "clinic_id", "
 
 OUT_SCHEMA = (
     "row_type string, seq bigint, kind string, outcome string, target_id bigint, target_new_seq bigint, "
-    "suggested array<string>, "
+    "change int, held_time string, "
     "ts timestamp_ntz, actor_role string, actor_id bigint, "
     "id bigint, patient_name string, patient_email string, doctor_id bigint, clinic_id bigint, "
     "appointment_date date, appointment_time string, symptoms string, status string, user_id bigint, "
@@ -65,6 +64,7 @@ OUT_SCHEMA = (
     "patient_address string, payment_method string, payment_status string, patient_cccd string"
 )
 
+ANSWERS = "seq bigint, taken boolean, suggested array<string>"
 
 # Commands that are replayed in one call, on average.
 BUNDLE_COMMANDS = 1000
@@ -86,14 +86,70 @@ def _na(v):
     return None if v is None or (not isinstance(v, (list, tuple)) and pd.isna(v)) else v
 
 
-def _replay_group(cmds: pd.DataFrame, appts: pd.DataFrame, grid: tuple[str, ...]) -> list[dict]:
+class _Slots:
+    """How often each time is held, per doctor and date.  A slot is (doctor, date, time)."""
+
+    def __init__(self, grid: tuple[str, ...]):
+        self.grid = grid
+        self.held: defaultdict[tuple, Counter] = defaultdict(Counter)
+
+    def taken(self, c: dict, key: tuple, own: tuple | None = None) -> bool:
+        """Whether anything but the appointment that holds ``own`` holds the slot."""
+        return self.held[key[:2]][key[2]] - (own == key) > 0
+
+    def change(self, c: dict, key: tuple, by: int) -> None:
+        self.held[key[:2]][key[2]] += by
+
+    def move(self, c: dict, own: tuple | None, key: tuple) -> None:
+        if own is not None:
+            self.change(c, own, -1)
+        self.change(c, key, 1)
+
+    def suggested(self, key: tuple) -> list[str]:
+        day = self.held[key[:2]]
+        return [g for g in self.grid if day[g] <= 0 and g != key[2]][:SUGGESTIONS]
+
+
+class _AnsweredSlots:
+    """Takes the answers that came with the commands, and notes in ``rows`` what is asked of each doctor's day."""
+
+    def __init__(self):
+        self.rows: list[dict] = []
+
+    def _note(self, row_type: str, c: dict, key: tuple, change: int, held_time: str | None = None) -> None:
+        self.rows.append({"row_type": row_type, "seq": c["seq"], "kind": c["kind"], "doctor_id": key[0], "appointment_date": key[1],
+                          "appointment_time": key[2], "change": change, "held_time": held_time})
+
+    def taken(self, c: dict, key: tuple, own: tuple | None = None) -> bool:
+        holds = c["known_doctor"] and c["known_clinic"] if c["kind"] == "book" else own is not None
+        self._note("ask", c, key, int(holds), own[2] if own is not None and own[:2] == key[:2] else None)
+        return bool(c["taken"])
+
+    def change(self, c: dict, key: tuple, by: int) -> None:
+        self._note("change", c, key, by)
+
+    def move(self, c: dict, own: tuple | None, key: tuple) -> None:
+        # The asked day takes the appointment in, and moves it within the day, when it answers.
+        if own is not None and own[:2] != key[:2]:
+            self.change(c, own, -1)
+
+    def suggested(self, key: tuple) -> None:
+        return None  # the doctor's day gives them with its answer
+
+
+def _replay_group(cmds: pd.DataFrame, appts: pd.DataFrame, grid: tuple[str, ...], slots: _AnsweredSlots | None = None) -> list[dict]:
+    """Outcomes, changed and new appointments of the commands, in seq order.
+
+    Without ``slots``, ``appts`` has to hold every appointment of the days that the commands touch.
+    """
     book: dict[int, dict] = {}
     for rec in appts.to_dict("records"):
         book[int(rec["id"])] = {k: _na(v) for k, v in rec.items() if k in _APPT_COLS}
-    held: defaultdict[tuple, Counter] = defaultdict(Counter)  # per doctor and date, how often each time is held
-    for a in book.values():
-        if a["status"] == "confirmed":
-            held[a["doctor_id"], a["appointment_date"]][a["appointment_time"]] += 1
+    if slots is None:
+        slots = _Slots(grid)
+        for a in book.values():
+            if a["status"] == "confirmed":
+                slots.change(a, (a["doctor_id"], a["appointment_date"], a["appointment_time"]), 1)
     changed: set = set()
     new: list[dict] = []
     new_by_seq: dict[int, dict] = {}
@@ -102,11 +158,6 @@ def _replay_group(cmds: pd.DataFrame, appts: pd.DataFrame, grid: tuple[str, ...]
     def slot(a):
         return (a["doctor_id"], a["appointment_date"], a["appointment_time"])
 
-    def count(key, change=0):
-        day = held[key[:2]]
-        day[key[2]] += change
-        return day[key[2]]
-
     def emit(c, outcome, target=None, suggested=None):
         fwd = c.get("target_new_seq") if outcome != "not_found" and target is None and kind != "book" else None
         out.append({"row_type": "outcome", "seq": c["seq"], "kind": c["kind"], "outcome": outcome,
@@ -117,15 +168,14 @@ def _replay_group(cmds: pd.DataFrame, appts: pd.DataFrame, grid: tuple[str, ...]
         kind = c["kind"]
         if kind == "book":
             key = (c["doctor_id"], c["date"], c["time"])
-            if count(key) > 0:
-                taken = {t for t, n in held[key[:2]].items() if n > 0}
-                emit(c, "conflict", suggested=[g for g in grid if g not in taken and g != c["time"]][:SUGGESTIONS])
+            if slots.taken(c, key):
+                emit(c, "conflict", suggested=slots.suggested(key))
             elif not c["known_doctor"]:
                 emit(c, "unknown_doctor")
             elif not c["known_clinic"]:
                 emit(c, "unknown_clinic")
             else:
-                count(key, 1)
+                slots.move(c, None, key)
                 rec = {"row_type": "new", "seq": c["seq"], "ts": c["ts"], "actor_role": c["actor_role"],
                        "actor_id": c["actor_id"]}
                 rec.update({
@@ -169,13 +219,12 @@ def _replay_group(cmds: pd.DataFrame, appts: pd.DataFrame, grid: tuple[str, ...]
                 continue
             doctor = c["doctor_id"] if kind == "edit" else a["doctor_id"]
             key = (doctor, c["date"], c["time"])
-            others = count(key) - (1 if confirmed and slot(a) == key else 0)
-            if others > 0:
+            own = slot(a) if confirmed else None
+            if slots.taken(c, key, own):
                 emit(c, "conflict", tid)
                 continue
             if confirmed:
-                count(slot(a), -1)
-                count(key, 1)
+                slots.move(c, own, key)
             if kind == "edit":
                 for src, dst in EDIT_FIELDS:
                     a[dst] = c[src]
@@ -185,18 +234,18 @@ def _replay_group(cmds: pd.DataFrame, appts: pd.DataFrame, grid: tuple[str, ...]
                 emit(c, "rescheduled", tid)
         elif kind == "cancel":
             if confirmed:
-                count(slot(a), -1)
+                slots.change(c, slot(a), -1)
             a["status"] = "cancelled"
             emit(c, "cancelled", tid)
         elif kind == "review":
             if c["action"] == "approve":
                 if not confirmed:
-                    count(slot(a), 1)
+                    slots.change(c, slot(a), 1)
                 a["status"] = "confirmed"
                 emit(c, "approved", tid)
             elif c["action"] == "reject":
                 if confirmed:
-                    count(slot(a), -1)
+                    slots.change(c, slot(a), -1)
                 a["status"] = "rejected"
                 a["rejection_reason"] = c["reason"] if c["reason"] is not None else ""
                 emit(c, "rejected", tid)
@@ -213,61 +262,42 @@ def _replay_group(cmds: pd.DataFrame, appts: pd.DataFrame, grid: tuple[str, ...]
     return out
 
 
-def _group_fn(grid: tuple[str, ...]):
-    columns = [f.split(" ")[0] for f in OUT_SCHEMA.split(", ")]
+def _frame(rows: list[dict], schema: str) -> pd.DataFrame:
+    # Object columns keep None as null for every type, lists included.
+    columns = [f.split(" ")[0] for f in schema.split(", ")]
+    return pd.DataFrame({c: pd.Series([r.get(c) for r in rows], dtype=object) for c in columns})
 
-    def fn(cmds: pd.DataFrame, appts: pd.DataFrame) -> pd.DataFrame:
-        if cmds.empty:
-            return pd.DataFrame(columns=columns)
-        rows = _replay_group(cmds, appts, grid)
-        # Object columns keep None as null for every type, lists included.
-        return pd.DataFrame({c: pd.Series([r.get(c) for r in rows], dtype=object) for c in columns})
-    return fn
 
+def _replay_appointments(cmds: pd.DataFrame, appts: pd.DataFrame) -> pd.DataFrame:
+    """Take some appointments through their commands, with the answers that the commands carry."""
+    slots = _AnsweredSlots()
+    return _frame(_replay_group(cmds, appts, (), slots) + slots.rows, OUT_SCHEMA)
 
-def _groups(c: DataFrame, checkpoint) -> tuple[DataFrame, DataFrame]:
-    """Commands with their ``group_id``, and the doctors' days (group_id, doctor_id, appointment_date) that each group touches.
 
-    A booking touches one doctor's day.  An appointment can stand on the days that it and the commands
-    naming it give, so those days belong together, and so do days that share an appointment.
-    """
-    place = F.xxhash64("d", "day")
-    aimed = c.filter(F.col("target").isNotNull())
-    moves = aimed.filter(F.col("kind").isin("edit", "reschedule"))
-    doctors = aimed.select("target", F.col("t_doctor_id").alias("d")).unionByName(
-        moves.filter("kind = 'edit'").select("target", F.col("doctor_id").alias("d"))).distinct()
-    days = aimed.select("target", F.col("t_appointment_date").alias("day")).unionByName(moves.select("target", F.col("date").alias("day"))).distinct()
-    spots = checkpoint(doctors.join(days, "target").withColumn("place", place))
-    first = checkpoint(spots.groupBy("target").agg(F.min("place").alias("a")))
-    label = checkpoint(connected_components(spots.join(first, "target").select("a", F.col("place").alias("b")), checkpoint)
-                       .select(F.col("v").alias("place"), F.col("label").alias("group_id")))
-    booked = c.filter("kind = 'book'").select(F.col("doctor_id").alias("d"), F.col("date").alias("day")).withColumn("place", place)
-    touched = spots.select("d", "day", "place").unionByName(booked).distinct().join(label, "place", "left").select(
-        F.coalesce("group_id", "place").alias("group_id"), F.col("d").alias("doctor_id"), F.col("day").alias("appointment_date"))
-    own = F.when(F.col("kind") == "book", F.xxhash64("doctor_id", "date")).otherwise(F.col("a"))
-    placed = c.join(first, "target", "left").withColumn("place", own).join(label, "place", "left")
-    return placed.withColumn("group_id", F.coalesce("group_id", "place")), touched
-
-
-def _replay_round(appointments: DataFrame, targeted: DataFrame, forward_map: DataFrame, checkpoint,
-                  grid: tuple[str, ...]) -> DataFrame:
-    """One replay over all groups; ``forward_map`` (seq, target_new_seq, new_doctor, new_date) resolves forward references."""
-    # A forward reference acts on a new booking, which starts on the day that was asked for.
-    c = (targeted.join(forward_map, "seq", "left")
-         .withColumn("t_doctor_id", F.coalesce("t_doctor_id", "new_doctor")).withColumn("t_appointment_date", F.coalesce("t_appointment_date", "new_date"))
-         .withColumn("target", F.coalesce("t_id", -1 - F.col("target_new_seq"))).withColumn("target_id", F.col("t_id")))
-    c, touched = _groups(c.filter((F.col("kind") == "book") | F.col("target").isNotNull()), checkpoint)
-    # Most groups are tiny, so many of them are replayed in one call; they still don't touch each other.
-    bundle = F.pmod(F.xxhash64("group_id"), F.lit(-(-max(1, targeted.count()) // BUNDLE_COMMANDS)))
-    c, touched = c.withColumn("group_id", bundle), touched.withColumn("group_id", bundle)
-    live = checkpoint(c.select(*_CMD_FIELDS, "target_id", "target_new_seq", "by_code", "known_doctor", "known_clinic", "group_id"))
-    # Appointments a group can touch: its targets and the confirmed holders of its doctors' days.
-    holders = appointments.filter(F.col("status") == "confirmed").join(touched, ["doctor_id", "appointment_date"])
-    targets = appointments.join(live.select(F.col("target_id").alias("id"), "group_id").distinct(), "id")
-    rel = holders.select("group_id", *_APPT_COLS).unionByName(targets.select("group_id", *_APPT_COLS)).distinct()
-    result = (live.groupBy("group_id").cogroup(rel.groupBy("group_id"))
-              .applyInPandas(_group_fn(grid), OUT_SCHEMA))
-    return checkpoint(result)
+def _answer_days(grid: tuple[str, ...]):
+    def fn(asks: pd.DataFrame, held: pd.DataFrame) -> pd.DataFrame:
+        """Take some doctors' days through all that is asked of them."""
+        slots = _Slots(grid)
+        for h in held.to_dict("records"):
+            slots.change(h, (h["doctor_id"], h["appointment_date"], h["appointment_time"]), h["n"])
+        out = []
+        for r in sorted(asks.to_dict("records"), key=lambda r: r["seq"]):
+            r = {k: _na(v) for k, v in r.items()}
+            key = (r["doctor_id"], r["appointment_date"], r["appointment_time"])
+            if r["row_type"] == "change":
+                slots.change(r, key, r["change"])
+                continue
+            own = None if r["held_time"] is None else (*key[:2], r["held_time"])
+            taken = slots.taken(r, key, own)
+            out.append({"seq": r["seq"], "taken": taken, "suggested": slots.suggested(key) if taken and r["kind"] == "book" else None})
+            if r["change"] and not taken:
+                slots.move(r, own, key)
+        return _frame(out, ANSWERS)
+    return fn
+
+
+def _same(a: DataFrame, b: DataFrame) -> bool:
+    return a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty()
 
 
 def replay_commands(appointments: DataFrame, cmds: DataFrame, doctors: DataFrame, clinics: DataFrame,
@@ -308,30 +338,54 @@ def replay_changes(appointments: DataFrame, cmds: DataFrame, doctors: DataFrame,
     # Commands whose target may be a booking made earlier in the same log, named by id or by code.
     forward = targeted.filter("forward").select("seq", "appointment_id", "booking_code")
     spark = cmds.sparkSession
-    forward_map = spark.createDataFrame([], "seq bigint, target_new_seq bigint, new_doctor bigint, new_date date")
-    asked = targeted.filter("kind = 'book'").select(
-        F.col("seq").alias("target_new_seq"), F.col("doctor_id").alias("new_doctor"), F.col("date").alias("new_date"))
-    rounds = forward.count() + 1
-    for _ in range(rounds):
-        result = _replay_round(appointments, targeted, forward_map, checkpoint, grid)
-        new = assign_ids(result.filter(F.col("row_type") == "new"), "seq", base)
-        new = checkpoint(new.withColumn("booking_code", booking_code(prefix, F.col("ts"), F.col("id"))))
-        made = new.select(F.col("id").alias("appointment_id"), "booking_code", F.col("seq").alias("target_new_seq"))
-        by_id = forward.drop("booking_code").join(made.drop("booking_code"), "appointment_id")
-        by_code = forward.filter("appointment_id is null").drop("appointment_id").join(made.drop("appointment_id"), "booking_code")
+    forward_map = spark.createDataFrame([], "seq bigint, target_new_seq bigint")
+    answers = spark.createDataFrame([], ANSWERS)
+    n_commands = targeted.count()
+
+    def bundle(*key):
+        # Most appointments and days have few commands, so many are replayed in one call; they don't touch each other there.
+        return F.pmod(F.xxhash64(*key), F.lit(-(-max(1, n_commands) // BUNDLE_COMMANDS)))
+
+    day = ["doctor_id", "appointment_date"]
+    targets = checkpoint(appointments.join(targeted.select(F.col("t_id").alias("id")).distinct(), "id", "left_semi")
+                         .select(*_APPT_COLS, bundle("id").alias("bundle")))
+    dates = targeted.filter(F.col("kind").isin("book", "edit", "reschedule")).select(F.col("date").alias("appointment_date")).distinct()
+    held = checkpoint(appointments.filter("status = 'confirmed'").join(dates, "appointment_date", "left_semi")
+                      .groupBy(*day, "appointment_time").agg(F.count(F.lit(1)).alias("n")))
+    bookings = targeted.filter("kind = 'book' and known_doctor and known_clinic").select("seq", "ts")
+    # An appointment that is yet to be booked goes by the seq of its booking.
+    appointment = F.coalesce("t_id", -1 - F.coalesce("target_new_seq", "seq"))
+    for _ in range(n_commands + 1):
+        live = (targeted.join(forward_map, "seq", "left").join(answers.select("seq", "taken"), "seq", "left")
+                .filter("kind = 'book' or t_id is not null or target_new_seq is not null")
+                .select(*_CMD_FIELDS, F.col("t_id").alias("target_id"), "target_new_seq", "by_code", "known_doctor", "known_clinic",
+                        "taken", bundle(appointment).alias("bundle")))
+        result = checkpoint(live.groupBy("bundle").cogroup(targets.groupBy("bundle")).applyInPandas(_replay_appointments, OUT_SCHEMA))
+        asks = result.filter(F.col("row_type").isin("ask", "change")).select(
+            "row_type", "seq", "kind", *day, "appointment_time", "change", "held_time", bundle(*day).alias("bundle"))
+        holders = held.join(asks.select(*day).distinct(), day, "left_semi").withColumn("bundle", bundle(*day))
+        answered = checkpoint(asks.groupBy("bundle").cogroup(holders.groupBy("bundle")).applyInPandas(_answer_days(grid), ANSWERS))
+        made = assign_ids(bookings.join(answered.filter("not taken"), "seq", "left_semi"), "seq", base)
+        made = checkpoint(made.select("seq", "id", booking_code(prefix, F.col("ts"), F.col("id")).alias("booking_code")))
+        named = made.select(F.col("id").alias("appointment_id"), "booking_code", F.col("seq").alias("target_new_seq"))
+        by_id = forward.drop("booking_code").join(named.drop("booking_code"), "appointment_id")
+        by_code = forward.filter("appointment_id is null").drop("appointment_id").join(named.drop("appointment_id"), "booking_code")
         found = by_id.select("seq", "target_new_seq").unionByName(by_code.select("seq", "target_new_seq")).filter("target_new_seq < seq")
-        found = checkpoint(found.join(asked, "target_new_seq").select(*forward_map.columns))
-        if found.exceptAll(forward_map).isEmpty() and forward_map.exceptAll(found).isEmpty():
+        found = checkpoint(found)
+        settled = _same(answered.select("seq", "taken"), answers.select("seq", "taken")) and _same(found, forward_map)
+        answers, forward_map = answered, found
+        if settled:
             break
-        forward_map = found
     else:
         raise RuntimeError("the replay did not settle")
+    new = result.filter(F.col("row_type") == "new").drop("id", "booking_code").join(made, "seq")
     changed = result.filter(F.col("row_type") == "changed").select(*_APPT_COLS)
     delta = changed.unionByName(new.select(*_APPT_COLS))
     ids = new.select(F.col("seq").alias("_nseq"), F.col("id").alias("_nid"))
     outcomes = (result.filter(F.col("row_type") == "outcome")
                 .join(ids, F.coalesce(F.col("target_new_seq"), F.when(F.col("kind") == "book", F.col("seq")))
                       == F.col("_nseq"), "left")
+                .join(answers.select("seq", "suggested"), "seq", "left")
                 .select("seq", "kind", "outcome", F.coalesce("target_id", "_nid").alias("appointment_id"),
                         "suggested"))
     missing = targeted.filter((F.col("kind") != "book") & F.col("t_id").isNull()).join(

@@ -149,3 +149,32 @@ def test_forward_references_resolve_to_same_log_bookings(spark):
     assert got == {1: ("booked", 7), 2: ("rescheduled", 7), 3: ("not_found", None), 4: ("conflict", None)}
     moved = table.filter("id = 7").first()
     assert (moved.appointment_date, moved.appointment_time) == (dt.date(2026, 6, 9), "11:00")
+
+
+def test_moves_between_days_do_not_join_them(spark, monkeypatch, tmp_path):
+    import datetime as dt
+    import uuid
+    from careflow.operators import replay
+    from tests.fixture import D, commands as cmd_rows, frame, tables
+    whole = replay._replay_group
+
+    def noted(cmds, *rest):
+        (tmp_path / f"{len(cmds)}-{uuid.uuid4().hex}").touch()
+        return whole(cmds, *rest)
+
+    monkeypatch.setattr(replay, "_replay_group", noted)
+    monkeypatch.setattr(replay, "BUNDLE_COMMANDS", 1)
+    t = tables(spark)
+    # Made-up log: from the last day to the first, each appointment asks for the slot that the one before it had.
+    # At 08:00 the day after the last is free, so all can move; at 09:00 appointment 44 stays there, so none can.
+    days = {i: (D + dt.timedelta(days=i % 40), "08:00" if i < 40 else "09:00") for i in [*range(1, 31), *range(41, 45)]}
+    appointments = frame(spark, "appointments", [
+        {"id": i, "doctor_id": 1, "clinic_id": 1, "appointment_date": day, "appointment_time": time, "status": "confirmed", "user_id": 1}
+        for i, (day, time) in days.items()])
+    moves = [i for i in sorted(days, reverse=True) if i != 44]
+    rows = [{"seq": n, "actor_role": "patient", "actor_id": 1, "appointment_id": i, "date": days[i][0] + dt.timedelta(days=1), "time": days[i][1]}
+            for n, i in enumerate(moves)]
+    cmds = unify_commands({k: cmd_rows(spark, k, rows if k == "reschedule" else []) for k in REPLAY_KINDS})
+    outcomes, _ = replay_commands(appointments, cmds, t["doctors"], t["clinics"])
+    assert {r.appointment_id: r.outcome for r in outcomes.collect()} == {i: "rescheduled" if i < 40 else "conflict" for i in moves}
+    assert max(int(f.name.split("-")[0]) for f in tmp_path.iterdir()) < 10
