@@ -14,6 +14,9 @@ command may name an id that did not exist before the batch: in arrival order tha
 id belongs to an earlier booking of the same log.  Each round maps such forward
 references to the bookings that received those ids in the previous round.
 
+After the first round only appointments with a changed answer or mapping are replayed, and
+only the days that they touch answer again; all else keeps its rows from earlier rounds.
+
 The rounds end when no answer and no mapping changes.  Each depends on earlier
 commands only, so the earliest wrong one is right in the next round: the rounds reach
 the in-order result, after at most one more round than there are commands; usually a few.
@@ -54,7 +57,7 @@ _APPT_COLS = ["id", "patient_name", "patient_email", "doctor_id", "clinic_id", "
               "patient_gender", "patient_address", "payment_method", "payment_status", "patient_cccd"]
 
 OUT_SCHEMA = (
-    "row_type string, seq bigint, kind string, outcome string, target_id bigint, target_new_seq bigint, "
+    "row_type string, seq bigint, appointment bigint, kind string, outcome string, target_id bigint, target_new_seq bigint, "
     "change int, held_time string, "
     "ts timestamp_ntz, actor_role string, actor_id bigint, "
     "id bigint, patient_name string, patient_email string, doctor_id bigint, clinic_id bigint, "
@@ -64,10 +67,12 @@ OUT_SCHEMA = (
     "patient_address string, payment_method string, payment_status string, patient_cccd string"
 )
 
-ANSWERS = "seq bigint, taken boolean, suggested array<string>"
+ANSWERS = "seq bigint, doctor_id bigint, appointment_date date, taken boolean, suggested array<string>"
 
 # Commands that are replayed in one call, on average.
 BUNDLE_COMMANDS = 1000
+# Results of so many rounds are kept apart before they are written as one.
+MERGE_ROUNDS = 8
 
 
 def unify_commands(tables: dict[str, DataFrame]) -> DataFrame:
@@ -117,7 +122,7 @@ class _AnsweredSlots:
         self.rows: list[dict] = []
 
     def _note(self, row_type: str, c: dict, key: tuple, change: int, held_time: str | None = None) -> None:
-        self.rows.append({"row_type": row_type, "seq": c["seq"], "kind": c["kind"], "doctor_id": key[0], "appointment_date": key[1],
+        self.rows.append({"row_type": row_type, "seq": c["seq"], "appointment": c["appointment"], "kind": c["kind"], "doctor_id": key[0], "appointment_date": key[1],
                           "appointment_time": key[2], "change": change, "held_time": held_time})
 
     def taken(self, c: dict, key: tuple, own: tuple | None = None) -> bool:
@@ -160,7 +165,7 @@ def _replay_group(cmds: pd.DataFrame, appts: pd.DataFrame, grid: tuple[str, ...]
 
     def emit(c, outcome, target=None, suggested=None):
         fwd = c.get("target_new_seq") if outcome != "not_found" and target is None and kind != "book" else None
-        out.append({"row_type": "outcome", "seq": c["seq"], "kind": c["kind"], "outcome": outcome,
+        out.append({"row_type": "outcome", "seq": c["seq"], "appointment": c.get("appointment"), "kind": c["kind"], "outcome": outcome,
                     "target_id": target, "target_new_seq": fwd, "suggested": suggested})
 
     for c in sorted(cmds.to_dict("records"), key=lambda r: r["seq"]):
@@ -176,7 +181,7 @@ def _replay_group(cmds: pd.DataFrame, appts: pd.DataFrame, grid: tuple[str, ...]
                 emit(c, "unknown_clinic")
             else:
                 slots.move(c, None, key)
-                rec = {"row_type": "new", "seq": c["seq"], "ts": c["ts"], "actor_role": c["actor_role"],
+                rec = {"row_type": "new", "seq": c["seq"], "appointment": c.get("appointment"), "ts": c["ts"], "actor_role": c["actor_role"],
                        "actor_id": c["actor_id"]}
                 rec.update({
                     "patient_name": c["patient_name"], "patient_email": c["patient_email"],
@@ -256,7 +261,7 @@ def _replay_group(cmds: pd.DataFrame, appts: pd.DataFrame, grid: tuple[str, ...]
             changed.add(int(tid))
     for i in changed:
         rec = dict(book[i])
-        rec["row_type"] = "changed"
+        rec["row_type"], rec["appointment"] = "changed", i
         out.append(rec)
     out.extend(new)
     return out
@@ -289,15 +294,18 @@ def _answer_days(grid: tuple[str, ...]):
                 continue
             own = None if r["held_time"] is None else (*key[:2], r["held_time"])
             taken = slots.taken(r, key, own)
-            out.append({"seq": r["seq"], "taken": taken, "suggested": slots.suggested(key) if taken and r["kind"] == "book" else None})
+            out.append({"seq": r["seq"], "doctor_id": key[0], "appointment_date": key[1], "taken": taken, "suggested": slots.suggested(key) if taken and r["kind"] == "book" else None})
             if r["change"] and not taken:
                 slots.move(r, own, key)
         return _frame(out, ANSWERS)
     return fn
 
 
-def _same(a: DataFrame, b: DataFrame) -> bool:
-    return a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty()
+def _changed(new: DataFrame, old: DataFrame, value: str, default) -> DataFrame:
+    """(seq, before, after) where ``value`` differs between two tables with a row per seq; a missing row stands for ``default``."""
+    n, o = (df.select("seq", F.col(value).alias(name)) for df, name in ((new, "after"), (old, "before")))
+    before, after = (F.coalesce(F.col(c), F.lit(default)) for c in ("before", "after"))
+    return n.join(o, "seq", "full").filter(~before.eqNullSafe(after))
 
 
 def replay_commands(appointments: DataFrame, cmds: DataFrame, doctors: DataFrame, clinics: DataFrame,
@@ -337,47 +345,84 @@ def replay_changes(appointments: DataFrame, cmds: DataFrame, doctors: DataFrame,
                     .otherwise(F.col("booking_code").isNotNull())))
     # Commands whose target may be a booking made earlier in the same log, named by id or by code.
     forward = targeted.filter("forward").select("seq", "appointment_id", "booking_code")
+    has_forward = not forward.isEmpty()
     spark = cmds.sparkSession
     forward_map = spark.createDataFrame([], "seq bigint, target_new_seq bigint")
     answers = spark.createDataFrame([], ANSWERS)
     n_commands = targeted.count()
+    bundles = -(-max(1, n_commands) // BUNDLE_COMMANDS)
 
     def bundle(*key):
         # Most appointments and days have few commands, so many are replayed in one call; they don't touch each other there.
-        return F.pmod(F.xxhash64(*key), F.lit(-(-max(1, n_commands) // BUNDLE_COMMANDS)))
+        return F.pmod(F.xxhash64(*key), F.lit(bundles)).alias("bundle")
 
     day = ["doctor_id", "appointment_date"]
-    targets = checkpoint(appointments.join(targeted.select(F.col("t_id").alias("id")).distinct(), "id", "left_semi")
-                         .select(*_APPT_COLS, bundle("id").alias("bundle")))
+    targets = checkpoint(appointments.join(targeted.select(F.col("t_id").alias("id")).distinct(), "id", "left_semi").select(*_APPT_COLS))
     dates = targeted.filter(F.col("kind").isin("book", "edit", "reschedule")).select(F.col("date").alias("appointment_date")).distinct()
     held = checkpoint(appointments.filter("status = 'confirmed'").join(dates, "appointment_date", "left_semi")
                       .groupBy(*day, "appointment_time").agg(F.count(F.lit(1)).alias("n")))
     bookings = targeted.filter("kind = 'book' and known_doctor and known_clinic").select("seq", "ts")
-    # An appointment that is yet to be booked goes by the seq of its booking.
-    appointment = F.coalesce("t_id", -1 - F.coalesce("target_new_seq", "seq"))
-    for _ in range(n_commands + 1):
-        live = (targeted.join(forward_map, "seq", "left").join(answers.select("seq", "taken"), "seq", "left")
-                .filter("kind = 'book' or t_id is not null or target_new_seq is not null")
-                .select(*_CMD_FIELDS, F.col("t_id").alias("target_id"), "target_new_seq", "by_code", "known_doctor", "known_clinic",
-                        "taken", bundle(appointment).alias("bundle")))
-        result = checkpoint(live.groupBy("bundle").cogroup(targets.groupBy("bundle")).applyInPandas(_replay_appointments, OUT_SCHEMA))
-        asks = result.filter(F.col("row_type").isin("ask", "change")).select(
-            "row_type", "seq", "kind", *day, "appointment_time", "change", "held_time", bundle(*day).alias("bundle"))
-        holders = held.join(asks.select(*day).distinct(), day, "left_semi").withColumn("bundle", bundle(*day))
-        answered = checkpoint(asks.groupBy("bundle").cogroup(holders.groupBy("bundle")).applyInPandas(_answer_days(grid), ANSWERS))
-        made = assign_ids(bookings.join(answered.filter("not taken"), "seq", "left_semi"), "seq", base)
-        made = checkpoint(made.select("seq", "id", booking_code(prefix, F.col("ts"), F.col("id")).alias("booking_code")))
+
+    def with_ids() -> DataFrame:
+        """The accepted bookings with their ids and codes."""
+        made = assign_ids(bookings.join(answers.filter("not taken"), "seq", "left_semi"), "seq", base)
+        return checkpoint(made.select("seq", "id", booking_code(prefix, F.col("ts"), F.col("id")).alias("booking_code")))
+
+    def named_bookings(made: DataFrame) -> DataFrame:
+        """For each command that names a booking of this log, the seq of that booking."""
         named = made.select(F.col("id").alias("appointment_id"), "booking_code", F.col("seq").alias("target_new_seq"))
         by_id = forward.drop("booking_code").join(named.drop("booking_code"), "appointment_id")
         by_code = forward.filter("appointment_id is null").drop("appointment_id").join(named.drop("appointment_id"), "booking_code")
-        found = by_id.select("seq", "target_new_seq").unionByName(by_code.select("seq", "target_new_seq")).filter("target_new_seq < seq")
-        found = checkpoint(found)
-        settled = _same(answered.select("seq", "taken"), answers.select("seq", "taken")) and _same(found, forward_map)
-        answers, forward_map = answered, found
-        if settled:
+        found = by_id.select("seq", "target_new_seq").unionByName(by_code.select("seq", "target_new_seq"))
+        return checkpoint(found.filter("target_new_seq < seq"))
+
+    def live() -> DataFrame:
+        # An appointment that is yet to be booked goes by the seq of its booking.
+        return (targeted.join(forward_map, "seq", "left").filter("kind = 'book' or t_id is not null or target_new_seq is not null")
+                .withColumn("appointment", F.coalesce("t_id", -1 - F.coalesce("target_new_seq", "seq"))))
+
+    result = due = None
+    for turn in range(1, n_commands + 2):
+        asked, subjects = live(), targets
+        if due is not None:
+            asked = asked.join(due, "appointment", "left_semi")
+            subjects = targets.join(due.select(F.col("appointment").alias("id")), "id", "left_semi")
+        asked = asked.join(answers.select("seq", "taken"), "seq", "left").select(
+            *_CMD_FIELDS, F.col("t_id").alias("target_id"), "target_new_seq", "by_code", "known_doctor", "known_clinic", "taken",
+            "appointment", bundle("appointment"))
+        replayed = checkpoint(asked.groupBy("bundle").cogroup(subjects.select("*", bundle("id")).groupBy("bundle"))
+                              .applyInPandas(_replay_appointments, OUT_SCHEMA))
+        on_days = F.col("row_type").isin("ask", "change")
+        touched = replayed.filter(on_days).select(*day)
+        if result is None:
+            result = replayed
+        else:
+            touched = touched.unionByName(result.join(due, "appointment", "left_semi").filter(on_days).select(*day))
+            result = result.join(due, "appointment", "left_anti").unionByName(replayed)
+        touched = checkpoint(touched.distinct())
+        asks = result.filter(on_days).join(touched, day, "left_semi").select(
+            "row_type", "seq", "kind", *day, "appointment_time", "change", "held_time", bundle(*day))
+        holders = held.join(touched, day, "left_semi").select("*", bundle(*day))
+        answered = checkpoint(asks.groupBy("bundle").cogroup(holders.groupBy("bundle")).applyInPandas(_answer_days(grid), ANSWERS))
+        # Without an answer a slot counts as free.
+        moved = checkpoint(_changed(answered, answers.join(touched, day, "left_semi"), "taken", False).select("seq"))
+        answers = answers.join(touched, day, "left_anti").unionByName(answered)
+        if turn % MERGE_ROUNDS == 0:
+            result, answers = checkpoint(result), checkpoint(answers)
+        renamed = None
+        if has_forward:
+            found = named_bookings(with_ids())
+            renamed = _changed(found, forward_map, "target_new_seq", None)
+            forward_map = found
+        due = live().join(moved, "seq", "left_semi").select("appointment")
+        if renamed is not None:
+            due = due.unionByName(renamed.select(F.explode(F.array(-1 - F.col("before"), -1 - F.col("after"))).alias("appointment")))
+        due = checkpoint(due.filter("appointment is not null").distinct())
+        if due.isEmpty():
             break
     else:
         raise RuntimeError("the replay did not settle")
+    made = with_ids()
     new = result.filter(F.col("row_type") == "new").drop("id", "booking_code").join(made, "seq")
     changed = result.filter(F.col("row_type") == "changed").select(*_APPT_COLS)
     delta = changed.unionByName(new.select(*_APPT_COLS))

@@ -177,4 +177,7 @@ def test_moves_between_days_do_not_join_them(spark, monkeypatch, tmp_path):
     cmds = unify_commands({k: cmd_rows(spark, k, rows if k == "reschedule" else []) for k in REPLAY_KINDS})
     outcomes, _ = replay_commands(appointments, cmds, t["doctors"], t["clinics"])
     assert {r.appointment_id: r.outcome for r in outcomes.collect()} == {i: "rescheduled" if i < 40 else "conflict" for i in moves}
-    assert max(int(f.name.split("-")[0]) for f in tmp_path.iterdir()) < 10
+    calls = [int(f.name.split("-")[0]) for f in tmp_path.iterdir()]
+    assert max(calls) < 10
+    # All commands once, then one in each round: the refusal of one move leads to that of the next.
+    assert sum(calls) == len(moves) + 3
