@@ -322,10 +322,12 @@ def replay_commands(appointments: DataFrame, cmds: DataFrame, doctors: DataFrame
 
 
 def replay_changes(appointments: DataFrame, cmds: DataFrame, doctors: DataFrame, clinics: DataFrame,
-                   checkpoint=None, prefix: str = BOOKING_PREFIX,
-                   grid: tuple[str, ...] = SLOT_GRID) -> tuple[DataFrame, DataFrame]:
+                   checkpoint=None, prefix: str = BOOKING_PREFIX, grid: tuple[str, ...] = SLOT_GRID,
+                   last_id: int | None = None) -> tuple[DataFrame, DataFrame]:
     """Apply a unified command table in seq order; returns (outcomes, changed and new rows).
 
+    ``appointments`` may be a part of the table, with all appointments that commands name and all confirmed ones on
+    the dates that they ask for; ``last_id`` then gives the largest id of the whole table.
     Intermediate results are checkpointed (by default into the session's shared
     work folder), which keeps every plan small.
     """
@@ -334,7 +336,7 @@ def replay_changes(appointments: DataFrame, cmds: DataFrame, doctors: DataFrame,
         checkpoint = reliable_checkpointer(cmds.sparkSession)
     known_d = doctors.select(F.col("id").alias("doctor_id"), F.lit(True).alias("known_doctor")).distinct()
     known_c = clinics.select(F.col("id").alias("clinic_id"), F.lit(True).alias("known_clinic")).distinct()
-    base = max_id(appointments)
+    base = max_id(appointments) if last_id is None else F.lit(last_id)
     targeted = checkpoint(
         resolve_targets(cmds, appointments)
         .join(known_d, "doctor_id", "left").join(known_c, "clinic_id", "left")
