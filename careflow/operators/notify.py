@@ -14,11 +14,15 @@ from careflow.operators.reports import booking_date
 NO_SYMPTOMS = "—"
 
 
+def to_remind(appointments: DataFrame) -> DataFrame:
+    """Confirmed appointments whose reminder has not been sent."""
+    return appointments.filter((F.col("status") == "confirmed") & (F.col("reminder_sent").isNull() | (F.col("reminder_sent") == 0)))
+
+
 def reminders_due(appointments: DataFrame, doctors: DataFrame, clinics: DataFrame,
                   as_of: dt.date) -> DataFrame:
     """Confirmed appointments on ``as_of`` not yet reminded, whose doctor and clinic both exist."""
-    a = appointments.filter((F.col("appointment_date") == F.lit(as_of)) & (F.col("status") == "confirmed")
-                            & (F.col("reminder_sent").isNull() | (F.col("reminder_sent") == 0)))
+    a = to_remind(appointments.filter(F.col("appointment_date") == F.lit(as_of)))
     d = doctors.groupBy(F.col("id").alias("doctor_id")).agg(F.min_by("name", "id").alias("doctor_name"))
     c = clinics.groupBy(F.col("id").alias("clinic_id")).agg(F.min_by("name", "id").alias("clinic_name"))
     return a.join(d, "doctor_id").join(c, "clinic_id").select(
