@@ -29,7 +29,7 @@ from collections import Counter, defaultdict
 
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from careflow.functions.ids import assign_ids, max_id
@@ -75,6 +75,10 @@ BUNDLE_COMMANDS = 1000
 MERGE_ROUNDS = 8
 
 
+# What tells one version of an appointment from the next.
+VERSIONED = ["doctor_id", "clinic_id", "appointment_date", "appointment_time", "status"]
+
+
 def unify_commands(tables: dict[str, DataFrame]) -> DataFrame:
     """One table of commands of every replayed kind, missing fields as nulls."""
     out = None
@@ -168,6 +172,11 @@ def _replay_group(cmds: pd.DataFrame, appts: pd.DataFrame, grid: tuple[str, ...]
         out.append({"row_type": "outcome", "seq": c["seq"], "appointment": c.get("appointment"), "kind": c["kind"], "outcome": outcome,
                     "target_id": target, "target_new_seq": fwd, "suggested": suggested})
 
+    def note_state(c, a, before=None):
+        now = [a[k] for k in VERSIONED]
+        if now != before:
+            out.append({"row_type": "state", "seq": c["seq"], "appointment": c.get("appointment"), **dict(zip(VERSIONED, now))})
+
     for c in sorted(cmds.to_dict("records"), key=lambda r: r["seq"]):
         c = {k: _na(v) for k, v in c.items()}
         kind = c["kind"]
@@ -196,6 +205,7 @@ def _replay_group(cmds: pd.DataFrame, appts: pd.DataFrame, grid: tuple[str, ...]
                     "patient_cccd": c["patient_cccd"]})
                 new.append(rec)
                 new_by_seq[int(c["seq"])] = rec
+                note_state(c, rec)
                 emit(c, "booked")
             continue
         tid = c["target_id"]
@@ -218,6 +228,7 @@ def _replay_group(cmds: pd.DataFrame, appts: pd.DataFrame, grid: tuple[str, ...]
             emit(c, "forbidden", tid)
             continue
         confirmed = a["status"] == "confirmed"
+        before = [a[k] for k in VERSIONED]
         if kind in ("edit", "reschedule"):
             if kind == "reschedule" and not confirmed:
                 emit(c, "not_confirmed", tid)
@@ -257,6 +268,7 @@ def _replay_group(cmds: pd.DataFrame, appts: pd.DataFrame, grid: tuple[str, ...]
             else:
                 emit(c, "ignored", tid)
                 continue
+        note_state(c, a, before)
         if tid is not None:
             changed.add(int(tid))
     for i in changed:
@@ -324,8 +336,16 @@ def replay_commands(appointments: DataFrame, cmds: DataFrame, doctors: DataFrame
 def replay_changes(appointments: DataFrame, cmds: DataFrame, doctors: DataFrame, clinics: DataFrame,
                    checkpoint=None, prefix: str = BOOKING_PREFIX, grid: tuple[str, ...] = SLOT_GRID,
                    last_id: int | None = None) -> tuple[DataFrame, DataFrame]:
-    """Apply a unified command table in seq order; returns (outcomes, changed and new rows).
+    """Apply a unified command table in seq order; returns (outcomes, changed and new rows).  See :func:`replay_history`."""
+    return replay_history(appointments, cmds, doctors, clinics, checkpoint, prefix, grid, last_id)[:2]
+
+
+def replay_history(appointments: DataFrame, cmds: DataFrame, doctors: DataFrame, clinics: DataFrame,
+                   checkpoint=None, prefix: str = BOOKING_PREFIX, grid: tuple[str, ...] = SLOT_GRID,
+                   last_id: int | None = None) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Apply a unified command table in seq order; returns (outcomes, changed and new rows, states).
 
+    A state is what a command made of an appointment: (id, seq) and the columns of :data:`VERSIONED`.
     ``appointments`` may be a part of the table, with all appointments that commands name and all confirmed ones on
     the dates that they ask for; ``last_id`` then gives the largest id of the whole table.
     Intermediate results are checkpointed (by default into the session's shared
@@ -440,4 +460,22 @@ def replay_changes(appointments: DataFrame, cmds: DataFrame, doctors: DataFrame,
     outcomes = outcomes.unionByName(missing.select(
         "seq", "kind", F.lit("not_found").alias("outcome"), F.lit(None).cast("bigint").alias("appointment_id"),
         F.lit(None).cast("array<string>").alias("suggested")))
-    return outcomes, delta
+    states = (result.filter("row_type = 'state'").drop("id").join(made.select("id", (-1 - F.col("seq")).alias("appointment")), "appointment", "left")
+              .select(F.coalesce("id", "appointment").alias("id"), "seq", *VERSIONED))
+    return outcomes, delta, states
+
+
+def appointment_versions(appointments: DataFrame, states: DataFrame) -> DataFrame:
+    """Each appointment's periods without change, numbered from 1: who began and who ended it, and how it stood.
+
+    ``from_seq`` is null for how the table had it, ``to_seq`` for how it stands in the end.  The table at
+    any moment ``s`` is the rows with ``from_seq`` null or at most ``s``, and ``to_seq`` null or above ``s``.
+    """
+    first = appointments.select("id", F.lit(None).cast("long").alias("seq"), *VERSIONED)
+    ids = states.select("id").distinct()
+    moved = first.join(ids, "id", "left_semi").unionByName(states)
+    order = Window.partitionBy("id").orderBy(F.asc_nulls_first("seq"))
+    numbered = moved.withColumn("version", F.row_number().over(order).cast("int")).withColumn("to_seq", F.lead("seq").over(order))
+    # Most appointments never change and need no sorting.
+    still = first.join(ids, "id", "left_anti").withColumn("version", F.lit(1)).withColumn("to_seq", F.lit(None).cast("long"))
+    return numbered.unionByName(still).select(F.col("id").alias("appointment_id"), "version", F.col("seq").alias("from_seq"), "to_seq", *VERSIONED)

@@ -434,6 +434,15 @@ def apply_appointment_commands(spark: SparkSession, path: str) -> DataFrame:
     return outcomes
 
 
+def appointment_versions(spark: SparkSession, path: str) -> DataFrame:
+    """Every state that each appointment went through while the logged commands were applied in seq order."""
+    from careflow.operators.replay import REPLAY_KINDS, appointment_versions as versions, replay_history, unify_commands
+    t = _t(spark, path)
+    cmds = unify_commands({k: commands(t.request_log, k) for k in REPLAY_KINDS})
+    states = replay_history(t.appointments, cmds, t.doctors, t.clinics, _checkpointer(spark))[2]
+    return RunFolder(spark, "appointment_versions").saved(versions(t.appointments, states), "versions")
+
+
 def cancellation_risk(spark: SparkSession, path: str, as_of: dt.date = DEFAULT_DAY) -> DataFrame:
     """Risk of cancellation for every upcoming confirmed appointment."""
     from careflow.operators.risk import cancellation_risk as risk

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from careflow.functions.slots import SLOT_GRID
-from careflow.operators.replay import REPLAY_KINDS, _replay_group, replay_commands, unify_commands
+from careflow.operators.replay import REPLAY_KINDS, VERSIONED, _replay_group, replay_commands, unify_commands
 from careflow.operators.scheduling import resolve_targets
 from careflow.sources.requests import commands
 from careflow.sources.tables import Tables
@@ -37,8 +37,11 @@ def test_grouped_replay_equals_sequential(spark, sf0001):
     assert len(final) == len(base) + len(new)
 
 
-def _sequential_model(appts: dict, cmds: list, known_d: set, known_c: set, grid) -> dict:
-    """Every command in seq order against one mutable table; bookings take their id at once."""
+def _sequential_model(appts: dict, cmds: list, known_d: set, known_c: set, grid, stops: dict | None = None) -> dict:
+    """Every command in seq order against one mutable table; bookings take their id at once.
+
+    ``stops`` gets the whole table as it is before each of the seqs that are its keys.
+    """
     table = {i: dict(a) for i, a in appts.items()}
     next_id = max(table) + 1
     by_code = {}
@@ -51,6 +54,8 @@ def _sequential_model(appts: dict, cmds: list, known_d: set, known_c: set, grid)
                    and a["appointment_date"] == date and a["appointment_time"] == time and a["id"] != exclude)
 
     for c in sorted(cmds, key=lambda r: r["seq"]):
+        if stops and c["seq"] in stops:
+            stops[c["seq"]] = {i: tuple(a[f] for f in VERSIONED) for i, a in table.items()}
         k = c["kind"]
         if k == "book":
             if held(c["doctor_id"], c["date"], c["time"]):
@@ -60,7 +65,7 @@ def _sequential_model(appts: dict, cmds: list, known_d: set, known_c: set, grid)
             elif c["clinic_id"] not in known_c:
                 outcome[c["seq"]] = ("unknown_clinic", None)
             else:
-                table[next_id] = {"id": next_id, "doctor_id": c["doctor_id"], "appointment_date": c["date"],
+                table[next_id] = {"id": next_id, "doctor_id": c["doctor_id"], "clinic_id": c["clinic_id"], "appointment_date": c["date"],
                                   "appointment_time": c["time"], "status": "confirmed",
                                   "user_id": c["actor_id"] if c["actor_role"] == "patient" else None,
                                   "booking_code": None}
@@ -93,7 +98,7 @@ def _sequential_model(appts: dict, cmds: list, known_d: set, known_c: set, grid)
                 outcome[c["seq"]] = ("conflict", a["id"])
                 continue
             if k == "edit":
-                a["doctor_id"] = c["doctor_id"]
+                a["doctor_id"], a["clinic_id"] = c["doctor_id"], c["clinic_id"]
             a["appointment_date"], a["appointment_time"] = c["date"], c["time"]
             outcome[c["seq"]] = ("updated" if k == "edit" else "rescheduled", a["id"])
         elif k == "cancel":
@@ -127,6 +132,27 @@ def test_replay_equals_one_by_one_model(spark, sf0001):
     _check_against_model(spark, sf0001)
 
 
+def test_versions_give_the_table_at_any_moment(spark, sf0001):
+    from careflow.plans import jobs
+    t = Tables(spark, sf0001)
+    cmds = [r.asDict() for r in unify_commands({k: commands(t.request_log, k) for k in REPLAY_KINDS}).collect()]
+    seqs = sorted(c["seq"] for c in cmds)
+    stops = dict.fromkeys([seqs[0], seqs[len(seqs) // 3], seqs[len(seqs) // 2], seqs[-1]])
+    known = [{r.id for r in t[name].select("id").collect()} for name in ("doctors", "clinics")]
+    _sequential_model({r.id: r.asDict() for r in t.appointments.collect()}, cmds, *known, SLOT_GRID, stops)
+    versions = jobs.appointment_versions(spark, sf0001).collect()
+    for seq, table in stops.items():
+        rows = [r for r in versions if (r.from_seq is None or r.from_seq < seq) and (r.to_seq is None or r.to_seq >= seq)]
+        assert len(rows) == len(table)
+        assert {r.appointment_id: tuple(r[f] for f in VERSIONED) for r in rows} == table
+    # Neighbours differ, and their numbers and seqs join up.
+    by_id = {(r.appointment_id, r.version): r for r in versions}
+    for (i, n), r in by_id.items():
+        if n > 1:
+            before = by_id[i, n - 1]
+            assert before.to_seq == r.from_seq and [before[f] for f in VERSIONED] != [r[f] for f in VERSIONED]
+
+
 def test_forward_references_resolve_to_same_log_bookings(spark):
     import datetime as dt
     from tests.fixture import commands as cmd_rows, tables
