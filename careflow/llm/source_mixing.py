@@ -30,6 +30,8 @@ MOST_COPIES = 2
 #: A source is cut into at least so many blocks, so that whole blocks come near any target, and blocks have at most so many words.
 LEAST_BLOCKS = 256
 BLOCK_WORDS = 8192
+#: Blocks grow with very large corpora, so that about so many are enough; numpy draws from fewer than a billion.
+MOST_BLOCKS = 250_000_000
 SHARD_WORDS = 8_000_000
 #: Documents whose places on the line are summed up in one task, on average.
 CELL_ROWS = 1000
@@ -69,9 +71,10 @@ class SourcePlan:
 def plan_sources(sizes: dict[str | None, int], **options) -> list[SourcePlan]:
     names = sorted(sizes, key=lambda s: (s is None, s or ""))
     plans = []
+    block_words = max(BLOCK_WORDS, -(-sum(sizes.values()) // MOST_BLOCKS))
     for name, target in zip(names, word_targets([sizes[s] for s in names], **options), strict=True):
         words = sizes[name]
-        blocks = min(words, max(LEAST_BLOCKS, -(-words // BLOCK_WORDS)))
+        blocks = min(words, max(LEAST_BLOCKS, -(-words // block_words)))
         plans.append(SourcePlan(name, words, target, blocks, round(target * blocks / words) if words else 0))
     return plans
 
@@ -115,16 +118,25 @@ def _drawn(plans: list[SourcePlan], shards: int):
     return draw
 
 
+def _row_key(id_col: str, source_col: str, text_col: str) -> Column:
+    """A digest of a row's id, source and text, so that rows with clashing or missing ids are told apart."""
+    values = [F.col(c).cast("string") for c in (id_col, source_col, text_col)]
+    return F.unhex(F.md5(F.concat(*(F.coalesce(F.concat(F.octet_length(v).cast("string"), F.lit(":"), v), F.lit("-")) for v in values))))
+
+
 def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for lo, hi, texts in text_slices(batch.column("text")):
-            yield pa.RecordBatch.from_arrays([batch.column("row")[lo:hi], batch.column("source")[lo:hi],
-                                              pa.array(find_words(texts).counts(), pa.int64())], ["row", "source", "size"])
+            yield pa.RecordBatch.from_arrays([*(batch.column(c)[lo:hi] for c in ("row", "id", "source")),
+                                              pa.array(find_words(texts).counts(), pa.int64())], ["row", "id", "source", "size"])
 
 
 @dataclass(frozen=True)
 class Mix:
-    """``documents``: (row, source, size, source_size, target); ``pieces``: (row, shard, copy, start, stop), words that the mix takes."""
+    """What the mix takes.  A document is known by ``row``, a digest of it, and by ``number`` among equal rows.
+
+    ``documents``: (row, number, id, source, size, source_size, target); ``pieces``: (row, number, shard, copy, start, stop), in words.
+    """
 
     documents: DataFrame
     pieces: DataFrame
@@ -134,15 +146,17 @@ def plan_mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", so
     """Decide which words of which documents go to which shard.
 
     Sources in the order of their code points, null last, weigh 5, 2, 1 and so on.  Null and blank
-    texts have no words and take no part.  Rows with equal ids count as one row, the largest.
+    texts have no words and take no part.  Every row counts for itself, also without an id or with one that others have.
     The sums per source, one number each, are the only thing that the driver gathers.
     """
     spark = docs.sparkSession
     keep = reliable_checkpointer(spark)
-    texts = docs.select(F.col(id_col).alias("row"), F.col(source_col).cast("string").alias("source"), F.col(text_col).cast("string").alias("text"))
-    row_type = texts.schema["row"].dataType.simpleString()
-    sized = keep(texts.mapInArrow(_word_counts, f"row {row_type}, source string, size long")
-                 .groupBy("row").agg(F.max(F.struct("size", "source")).alias("_most")).select("row", "_most.source", "_most.size"))
+    texts = docs.select(_row_key(id_col, source_col, text_col).alias("row"), F.col(id_col).alias("id"),
+                        F.col(source_col).cast("string").alias("source"), F.col(text_col).cast("string").alias("text"))
+    id_type = texts.schema["id"].dataType.simpleString()
+    counted = texts.mapInArrow(_word_counts, f"row binary, id {id_type}, source string, size long")
+    sized = keep(counted.groupBy("row").agg(F.first(F.struct("id", "source", "size")).alias("doc"), F.count(F.lit(1)).alias("rows"))
+                 .select("row", F.explode(F.sequence(F.lit(1), F.col("rows"))).alias("number"), "doc.*"))
     sums = sized.groupBy("source").agg(F.sum("size").alias("words"), F.count(F.lit(1)).alias("rows")).collect()
     plans = plan_sources({r.source: r.words for r in sums})
     table = spark.createDataFrame(
@@ -152,12 +166,12 @@ def plan_mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", so
     documents = sized.join(F.broadcast(table), F.col("source").eqNullSafe(F.col("_source")), "left").drop("_source")
 
     bits = max(0, (sum(r.rows for r in sums) // CELL_ROWS).bit_length())
-    lined = documents.filter("size > 0").withColumn("spot", F.xxhash64("row", F.lit(SEED))).withColumn(
+    lined = documents.filter("size > 0").withColumn("spot", F.xxhash64("row", "number", F.lit(SEED))).withColumn(
         "cell", F.expr(f"shiftrightunsigned(spot, {64 - bits})") if bits else F.lit(0).cast("long"))
     before = Window.partitionBy("source_no").orderBy("cell").rowsBetween(Window.unboundedPreceding, -1)
     cells = keep(lined.groupBy("source_no", "cell").agg(F.sum("size").alias("_words"))
                  .select("source_no", "cell", F.coalesce(F.sum("_words").over(before), F.lit(0)).alias("_offset")))
-    upto = Window.partitionBy("source_no", "cell").orderBy("spot", "row").rowsBetween(Window.unboundedPreceding, 0)
+    upto = Window.partitionBy("source_no", "cell").orderBy("spot", "row", "number").rowsBetween(Window.unboundedPreceding, 0)
     stop = F.col("_offset") + F.sum("size").over(upto)
     placed = lined.join(cells, ["source_no", "cell"]).withColumn("stop", stop).withColumn("start", F.col("stop") - F.col("size"))
 
@@ -170,11 +184,11 @@ def plan_mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", so
     touched = placed.withColumn("block", F.explode(F.sequence(
         F.greatest(holder(F.col("start")) - 1, F.lit(0)), F.least(holder(F.col("stop") - 1) + 1, F.col("blocks") - 1))))
     shared = touched.select(
-        "row", "source_no", "block", (F.greatest("start", edge(F.col("block"))) - F.col("start")).alias("start"),
+        "row", "number", "source_no", "block", (F.greatest("start", edge(F.col("block"))) - F.col("start")).alias("start"),
         (F.least("stop", edge(F.col("block") + 1)) - F.col("start")).alias("stop")).filter("stop > start")
     shards = max(1, round(sum(p.target for p in plans) / SHARD_WORDS))
     draws = spark.range(shards).mapInPandas(_drawn(plans, shards), "source_no int, block long, copy int, shard int")
-    return Mix(documents, shared.join(draws, ["source_no", "block"]).select("row", "shard", "copy", "start", "stop"))
+    return Mix(documents, shared.join(draws, ["source_no", "block"]).select("row", "number", "shard", "copy", "start", "stop"))
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -203,22 +217,25 @@ def mixed_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     of any column of that name.
     """
     mix = plan_mix(docs, id_col, text_col, source_col)
-    taken = mix.pieces.groupBy("row", "shard", "copy").agg(F.array_sort(F.collect_list(F.struct("start", "stop"))).alias("ranges"))
+    taken = mix.pieces.groupBy("row", "number", "shard", "copy").agg(F.array_sort(F.collect_list(F.struct("start", "stop"))).alias("ranges"))
     others = [c for c in docs.columns if c != text_col]
-    rows = docs.select(F.struct(*others).alias("others"), F.col(id_col).alias("row"), F.col(text_col).alias("text"))
-    joined = rows.join(taken, "row").select("others", "shard", "copy", "row", "ranges", "text")
+    key = _row_key(id_col, source_col, text_col)
+    # Of equal rows one is enough here: what is taken of each is listed by number.  Other columns are taken from any of them.
+    rows = docs.select(key.alias("row"), F.struct(F.struct(*others).alias("others"), F.col(text_col).alias("text")).alias("doc")).groupBy(
+        "row").agg(F.first("doc").alias("doc"))
+    joined = rows.join(taken, "row").select("doc.others", "shard", "copy", "row", "number", "ranges", "doc.text")
     kinds = {f.name: f.dataType.simpleString() for f in joined.schema.fields}
-    cut = joined.mapInArrow(_cut, ", ".join(f"{c} {kinds[c]}" for c in ("others", "shard", "copy", "row", "text")))
-    return (cut.repartition("shard").sortWithinPartitions("shard", F.xxhash64("row", "copy", F.lit(SEED)))
+    cut = joined.mapInArrow(_cut, ", ".join(f"{c} {kinds[c]}" for c in ("others", "shard", "copy", "row", "number", "text")))
+    return (cut.repartition("shard").sortWithinPartitions("shard", F.xxhash64("row", "number", "copy", F.lit(SEED)))
             .select(*(F.col("text").alias(c) if c == text_col else F.col(f"others.{c}").alias(c) for c in docs.columns if c != "shard"), "shard"))
 
 
 def mixed_word_counts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source") -> DataFrame:
     """Per document: its ``size`` in words, its source's ``source_size`` and ``target``, and the words ``taken``, repeats counted."""
     mix = plan_mix(docs, id_col, text_col, source_col)
-    taken = mix.pieces.groupBy("row").agg(F.sum(F.col("stop") - F.col("start")).alias("taken"))
-    return mix.documents.join(taken, "row", "left").select(
-        F.col("row").alias(id_col), "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken"))
+    taken = mix.pieces.groupBy("row", "number").agg(F.sum(F.col("stop") - F.col("start")).alias("taken"))
+    return mix.documents.join(taken, ["row", "number"], "left").select(
+        F.col("id").alias(id_col), "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken"))
 
 
 def document_mix(spark: SparkSession, tables_path: str) -> DataFrame:

@@ -64,3 +64,26 @@ def test_empty_table(spark, texts):
     empty = documents(spark, texts).limit(0)
     assert mixing.mixed_word_counts(empty).count() == 0
     assert mixing.mixed_documents(empty).count() == 0
+
+
+def test_clashing_and_missing_ids(spark):
+    draw = random.Random(4)
+    texts = [" ".join(sentence(draw, n)) for n in (40, 900, 300, 300, 300)]
+    rows = [(1, texts[0]), (1, texts[1]), (1, ""), (None, texts[2]), (None, texts[3]), (2, texts[4]), (2, texts[4]), (None, None)]
+    docs = documents(spark, {}).unionByName(spark.createDataFrame(rows, "doc_id long, text string"), allowMissingColumns=True)
+    got = mixing.mixed_word_counts(docs).collect()
+    assert sorted((r.doc_id or 0, r["size"]) for r in got) == sorted((i or 0, len((t or "").split())) for i, t in rows)
+    assert abs(sum(r.taken for r in got) - got[0].target) <= 0.01 * got[0].target and all(r.taken <= 2 * r["size"] for r in got)
+    mixed = mixing.mixed_documents(docs).collect()
+    assert sum(len(r.text.split()) for r in mixed) == sum(r.taken for r in got)
+    assert all(any(r.doc_id == i and set(r.text.split()) <= set((t or "").split()) for i, t in rows) for r in mixed)
+
+
+def test_quotas_of_a_huge_corpus_add_up():
+    plans = mixing.plan_sources({"a": 10**14, "b": 3 * 10**13, "c": 5})
+    quotas = [p.quota for p in plans]
+    # From the whole line down to single shards, both halves of each node add up.
+    first, count = mixing.shard_quotas(0, 2, quotas)
+    rest, others = mixing.shard_quotas(1, 2, quotas)
+    assert first.tolist() == [0, 0, 0] and rest.tolist() == count.tolist() and (count + others).tolist() == quotas
+    assert all(abs(p.quota * p.words / p.blocks - p.target) <= 0.01 * p.target for p in plans)
