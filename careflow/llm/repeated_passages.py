@@ -157,8 +157,8 @@ def passage_spans(texts: DataFrame, anchor_text: int = ANCHOR_TEXT) -> DataFrame
         F.count(F.lit(1)).alias("copies"), F.min(F.struct("id", "first", "last")).alias("run"))
     anchors = runs.groupBy("anchor").agg(F.min("stretch").alias("_a"), F.max("stretch").alias("_b"), F.count(F.lit(1)).alias("_n")).filter("_n > 1")
     shared = keep(stretches.join(keep(anchors.select("anchor", (F.col("_a") < F.col("_b")).alias("several"))), "anchor"))
-    whole = runs.select("id", "first", "last", "stretch").join(
-        keep(shared.filter("copies > 1").select("stretch")), "stretch", "left_semi").select(
+    whole = runs.select("id", "first", "last", "anchor", "stretch").join(
+        keep(shared.filter("copies > 1").select("anchor", "stretch")), ["anchor", "stretch"], "left_semi").select(
         "id", F.col("first").alias("start"), (F.col("last") + PASSAGE_BYTES).alias("stop"))
 
     several = shared.filter("several")

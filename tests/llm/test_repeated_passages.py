@@ -51,6 +51,24 @@ def test_equals_window_counts(spark, texts):
     assert got == expected(texts)
 
 
+@pytest.mark.parametrize("size", [399, 400, 401, 700])
+def test_passages_around_the_limit(spark, size):
+    draw = random.Random(size)
+    passage = " ".join(sentence(draw, 200))[:size]
+    # Letters beside the passage differ, so that no longer string repeats.
+    texts = {i: " ".join(sentence(draw, 80)) + "ABCDE"[i] + passage + "VWXYZ"[i] + " ".join(sentence(draw, 80)) for i in range(5)}
+    got = {r.doc: (r.n_bytes, r.n_removed, r.n_spans, r.kept_sha256) for r in cut_passages(documents(spark, texts)).collect()}
+    assert got == expected(texts)
+    assert {r[1] for r in got.values()} == {size if size >= 400 else 0}
+
+
+def test_repeated_rows_are_copies(spark):
+    text = " ".join(sentence(random.Random(3), 120))
+    docs = documents(spark, {1: text, 2: "other"})
+    got = cut_passages(docs.unionByName(docs)).collect()
+    assert sorted((r.doc, r.n_removed) for r in got) == [(1, len(text)), (1, len(text)), (2, 0), (2, 0)]
+
+
 def test_crowded_anchors_give_the_same_spans(spark, texts):
     rows = documents(spark, texts).filter("length(text) < 100000").select(F.col("doc_id").alias("id"), "text")
 
