@@ -30,8 +30,8 @@ from careflow.llm.words import SEGMENT_BYTES, Texts, Words, hash_words, prefix_s
 
 BLANK = "▁".encode()
 MODEL_FILE = "piece_bpe_32k.model"
-#: Texts are encoded so many bytes at a time: the more, the fewer words are encoded again.
-SLICE_BYTES = 4 << 20
+#: Texts are encoded so many bytes at a time: the more, the fewer words are encoded again, and the more memory a task keeps.
+SLICE_BYTES = 1 << 20
 #: Longer words, in characters, are encoded one by one.
 LONG_WORD = 48
 #: What a character without a piece costs beyond the lowest score of a unigram model.
