@@ -15,7 +15,7 @@ import secrets
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from careflow.operators import accounts, billing, care, directory, forecast, geo, merging, notify, records, reports, research, scheduling
+from careflow.operators import accounts, billing, care, directory, forecast, geo, merging, notify, records, reports, research, scheduling, waiting_list
 from careflow.plans.sinks import RunFolder
 from careflow.sources.requests import KINDS, all_typed_fields, commands, kind_view, parse_requests
 from careflow.sources.tables import Tables
@@ -470,6 +470,11 @@ def clinic_demand_forecast(spark: SparkSession, path: str, as_of: dt.date = dt.d
     return forecast.clinic_demand_forecast(t.clinics, t.appointments, as_of)
 
 
+def fill_freed_slots(spark: SparkSession, path: str, as_of: dt.date = dt.date(2026, 7, 1)) -> DataFrame:
+    t = _t(spark, path)
+    return waiting_list.fill_freed_slots(t.appointments, t.doctors, as_of)
+
+
 def merge_patient_accounts(spark: SparkSession, path: str) -> DataFrame:
     """Write the users and history tables after merging, and return the merged accounts with the rows that moved."""
     t = _t(spark, path)
