@@ -141,12 +141,12 @@ def first_in_partition() -> Column:
 def write_warc(captures: DataFrame, folder: str, order: Column) -> None:
     """Write captures as gzipped WARC files to a new folder.
 
-    Of equal payloads, the capture that is smallest by ``order`` keeps it; ties go to the smaller record id.
+    Of equal payloads, the capture that is smallest by ``order`` keeps it, nulls last; ties go to the smaller record id.
     Empty payloads are equal to each other.  A capture without an HTTP header is a ``resource``.
     An empty table gives a folder without records.
     """
-    keys = captures.select("payload_digest", F.struct(order.alias("at"), "record_id").alias("first"))
-    firsts = keys.groupBy("payload_digest").agg(F.min("first.at").alias("_at"), F.min("first").alias("_first"), F.count(F.lit(1)).alias("_n"))
+    keys = captures.select("payload_digest", F.struct(order.isNull().alias("none"), order.alias("at"), "record_id").alias("first"))
+    firsts = keys.groupBy("payload_digest").agg(F.min("first").alias("_first"), F.count(F.lit(1)).alias("_n"))
     firsts = reliable_checkpointer(captures.sparkSession)(
         firsts.filter("_n > 1").select("payload_digest", F.col("_first.record_id").alias("_first")))
     rows = captures.join(firsts, "payload_digest", "left")

@@ -52,6 +52,16 @@ def test_captures_become_equivalent_records(spark, tmp_path):
     assert (summary["http://a.example/again"].payload_bytes, summary["http://a.example/again"].refers_to) == (len(page), "http://a.example/")
 
 
+def test_captures_without_a_place_come_last(spark, tmp_path):
+    (source := tmp_path / "arc").mkdir()
+    write_files(source)
+    # The first capture of the page has no place in the order, the later one has.
+    place = F.when(F.col("uri") == "http://a.example/again", F.lit(7))
+    records = {r.uri: r for r in convert_archives(spark, str(source), str(tmp_path / "warc"), place).collect()}
+    first, again = records["http://a.example/"], records["http://a.example/again"]
+    assert (again.record_type, first.record_type, first.refers_to) == ("response", "revisit", again.record_id)
+
+
 def test_empty_files(spark, tmp_path):
     (source := tmp_path / "arc").mkdir()
     (source / "nothing.arc").write_bytes(b"")

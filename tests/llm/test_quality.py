@@ -9,7 +9,7 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from careflow.llm.quality_ranking import good_documents, quality_scores
-from careflow.llm.quality_rules import quality_rules
+from careflow.llm.quality_rules import RATES, quality_rules, usual_ranges
 from tests.llm.texts import documents, sentence
 
 ODD = [None, "", " \n ", "one", "ten words " * 5, "é ü " * 6, "a\n\na\n a\nb\na", "x | y | z # $ %", "same line\nsame line\nsame line", "w " * 50]
@@ -59,6 +59,27 @@ def test_small_sources_have_their_own_ranges(spark):
     assert all(r.kept for r in quality_rules(docs).collect())
 
 
+def test_repetition_is_judged_by_what_is_usual(spark):
+    draw = random.Random(12)
+    passage = sentence(draw, 9)
+    # 18 of 100 words are repeated, which passes the fixed rule, but no other document repeats any.
+    texts = {i: " ".join(sentence(draw, 100)) for i in range(200)} | {200: " ".join([*passage, *sentence(draw, 82), *passage])}
+    got = {r.doc_id: r for r in quality_rules(documents(spark, texts)).collect()}
+    assert got[200].n_repeat_words == 18 and not got[200].base_failed
+    assert [i for i, r in got.items() if not r.kept] == [200]
+
+
+def test_ranges_do_not_depend_on_how_rows_are_spread(spark):
+    rates = spark.range(20_000).select(F.lit("en").alias("lang"), F.lit(None).cast("string").alias("source"),
+                                       *((F.rand(seed) * (F.rand(seed + 50) > 0.2).cast("int")).alias(r) for seed, r in enumerate(RATES)))
+    rates = spark.createDataFrame(rates.toPandas(), rates.schema)
+    first, again = (usual_ranges(rates.repartition(n)).collect() for n in (3, 11))
+    assert first == again
+    # Four fifths of the rates are spread evenly over 0 to 1, the rest are 0: quartiles at 1/16 and 11/16.
+    low, high = 1 / 16, 11 / 16
+    assert abs(first[0].high_symbols_per_word - (high + 4 * (high - low))) < 0.15
+
+
 def test_ranking_holds_on_documents_that_it_has_not_seen(spark):
     draw = random.Random(6)
     # Made-up junk: shouted words, which good texts lack.
