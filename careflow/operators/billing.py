@@ -53,8 +53,8 @@ def repeated_payments(payments: DataFrame) -> DataFrame:
     p = payments.select("id", *keys, "paid_at",
                         F.lag("id").over(w).alias("previous_id"),
                         F.lag("paid_at").over(w).alias("previous_at"))
-    gap = (F.unix_micros(F.col("paid_at").cast("timestamp"))
-           - F.unix_micros(F.col("previous_at").cast("timestamp")))
+    # Taken from the clinics' own clock, so that no time zone comes in.
+    gap = F.expr("timestampdiff(MICROSECOND, previous_at, paid_at)")
     return (p.filter(F.col("previous_id").isNotNull())
             .withColumn("gap_us", gap)
             .filter(F.col("gap_us") < REPEAT_WINDOW_US)

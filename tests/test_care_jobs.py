@@ -27,6 +27,32 @@ def test_review_mail(spark, sf001, tables):
     assert named.filter(~F.contains("body", "name") | (F.col("reason").isNotNull() & ~F.contains("body", "reason"))).isEmpty()
 
 
+def test_forecast_knows_closed_weekdays(spark):
+    from tests.fixture import frame
+    as_of = dt.date(2026, 7, 1)
+    days = [as_of - dt.timedelta(days=n) for n in range(1, 365)]
+    rows = [{"id": i, "doctor_id": 1, "clinic_id": 1, "appointment_date": d, "appointment_time": "08:00", "status": "confirmed"}
+            for i, d in enumerate(d for d in days for _ in range(10) if d.weekday() != 6)]
+    clinics = frame(spark, "clinics", [{"id": 1, "name": "x"}])
+    got = {r.date.weekday(): r.expected for r in forecast.clinic_demand_forecast(clinics, frame(spark, "appointments", rows), as_of, 7).collect()}
+    assert got[6] < 0.1 and all(9 < got[d] < 11 for d in range(6))
+
+
+def test_gaps_between_payments_know_no_time_zone(spark):
+    import decimal
+    from careflow.operators.billing import repeated_payments
+    from tests.fixture import frame
+    # In New York clocks jumped from two to three in this night; the clinic's own clock did not.
+    times = [dt.datetime(2026, 3, 8, 1, 59, 59, 900_000), dt.datetime(2026, 3, 8, 3, 0, 0, 100_000), dt.datetime(2026, 3, 8, 3, 0, 0, 300_000)]
+    rows = [{"id": i, "appointment_id": 1, "patient_id": 1, "amount": decimal.Decimal(5), "method": "cash", "status": "paid", "paid_at": t} for i, t in enumerate(times)]
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        assert [(r.payment_id, r.gap_us) for r in repeated_payments(frame(spark, "payments", rows)).collect()] == [(2, 200_000)]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+
+
 def test_forecast_is_no_worse_than_the_recent_average(spark, sf001, tables):
     as_of = dt.date(2026, 7, 1)
     got = forecast.clinic_demand_forecast(tables.clinics, tables.appointments, as_of)
