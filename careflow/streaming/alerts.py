@@ -32,6 +32,7 @@ REMINDER_FEED = "appointment_id long, patient_name string, patient_phone string,
 RECEIPT_FEED = "appointment_id long, attempted_at timestamp_ntz, sent int"
 #: Times are microseconds on the clinics' own clocks, which no time zone touches.
 _ALERT = "appointment_id long, patient_name string, patient_phone string, deadline long, failed_attempts long"
+_READ = ["is_reminder", "at", "sent", "patient_name", "patient_phone"]
 _STATE = "sent_at long, patient_name string, patient_phone string, delivered array<long>, failed array<long>"
 
 
@@ -49,24 +50,27 @@ def reminder_feed(appointments: DataFrame, doctors: DataFrame, clinics: DataFram
 
 def _watch(wait: int):
     """Alert when ``wait`` microseconds after seven no receipt says that the reminder was delivered."""
+    columns = [field.split(" ")[0] for field in _ALERT.split(", ")]
+
     def alerts(key: tuple, sent_at: int, name: str, phone: str, delivered: list[int], failed: list[int]) -> Iterator[pd.DataFrame]:
         def in_time(t: int) -> bool:
             return sent_at - SENDING_TIME <= t <= sent_at + wait
         if not any(map(in_time, delivered)):
-            row = (key[0], name, phone, sent_at + wait, len(set(filter(in_time, failed))))
-            yield pd.DataFrame({c.split(" ")[0]: pd.Series([v], dtype=object) for c, v in zip(_ALERT.split(", "), row, strict=True)})
+            yield pd.DataFrame([(key[0], name, phone, sent_at + wait, len(set(filter(in_time, failed))))], columns=columns)
 
     def watch(key: tuple, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         sent_at, name, phone, delivered, failed = state.get if state.exists else (None, None, None, [], [])
         delivered, failed = list(delivered), list(failed)
         if not state.hasTimedOut:
-            for row in pd.concat(list(pdfs)).itertuples():
-                if row.is_reminder:
-                    sent_at, name, phone = int(row.at), row.patient_name, row.patient_phone
-                elif row.sent == 1:
-                    delivered.append(int(row.at))
-                elif row.sent == 0:
-                    failed.append(int(row.at))
+            # An appointment has few rows, so plain lists take less time than frames.
+            for pdf in pdfs:
+                for is_reminder, at, sent, own_name, own_phone in zip(*(pdf[c].tolist() for c in _READ), strict=True):
+                    if is_reminder:
+                        sent_at, name, phone = int(at), own_name, own_phone
+                    elif sent == 1:
+                        delivered.append(int(at))
+                    elif sent == 0:
+                        failed.append(int(at))
             # A receipt is at most the sending time older than its reminder.
             ends = sent_at + wait if sent_at is not None else max([*delivered, *failed], default=0) + SENDING_TIME
             if ends // 1000 + 1 > state.getCurrentWatermarkMs():
