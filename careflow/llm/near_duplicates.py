@@ -8,7 +8,11 @@ Two documents are linked when their sets of 5-word shingles have a Jaccard simil
 2. Classes that share a band are candidates.  With 32 bands of 4 coordinates, a pair at the
    threshold misses every band with a probability of 5 in a million.  Candidates are not listed
    as pairs: chained together they form *families*.
-3. Families are cut into blocks of at most a few hundred sets, and tasks compare blocks exactly.
+3. Unrelated texts with a common footer or menu chain up to large families.  A large family is
+   therefore split by rare shingles: linked sets always share a shingle beyond the three quarters
+   of their shingles that are most common in the family, so only sets chained by such shingles
+   stay together.  Texts that have nothing but the footer in common come apart here.
+4. Families are cut into blocks of at most a few hundred sets, and tasks compare blocks exactly.
    First every block meets the family's first block, which joins up a family of true copies in
    work linear in its size.  What is left outside the family's largest component then meets all
    other blocks.  A task returns a spanning forest of the links that it finds, never all of them.
@@ -17,11 +21,11 @@ Two documents are linked when their sets of 5-word shingles have a Jaccard simil
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from careflow.functions.components import connected_components
@@ -36,6 +40,8 @@ BAND_ROWS = 4
 #: A comparison task holds two blocks; each has about so many sets and so many shingles at most.
 BLOCK_SETS = 100
 BLOCK_SHINGLES = 1_000_000
+#: So many shingles leave a task in one batch.
+BATCH_SHINGLES = 1 << 18
 
 
 def _shingled(texts: Texts) -> list[np.ndarray]:
@@ -120,10 +126,40 @@ def _link_batch(links: list[tuple[int, int]]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["a", "b"])
 
 
-def _links(rows: DataFrame) -> DataFrame:
-    """Links among the sets of each ``task``; a task is given by (family, one block, other block)."""
-    keyed = rows.select(F.xxhash64("family", "low", "high").alias("task"), "id", "shingles")
-    return keyed.repartition("task").sortWithinPartitions("task").mapInArrow(_compared, "a long, b long")
+def _family_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(id, family, n_shingles, shingles) to one row (id, n_shingles, token) for each shingle, hashed with its family."""
+    for batch in batches:
+        ids, families, sizes = (batch.column(c).to_numpy() for c in ("id", "family", "n_shingles"))
+        seeds = mix(families.view(np.uint64))
+        for row, shingles in enumerate(batch.column("shingles")):
+            items = np.frombuffer(shingles.as_buffer(), np.uint64)
+            for lo in range(0, len(items), BATCH_SHINGLES):
+                tokens = mix(items[lo:lo + BATCH_SHINGLES] ^ seeds[row]).view(np.int64)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.full(len(tokens), ids[row])), pa.array(np.full(len(tokens), sizes[row])), pa.array(tokens)],
+                    ["id", "n_shingles", "token"])
+
+
+def _split_by_rare_shingles(members: DataFrame, checkpoint: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """(id, family) with smaller families; sets that cannot be linked with any other are left out.
+
+    Let every set list its shingles from the most to the least common in the family.  Two linked sets
+    share at least 75% of each one's shingles, so the last shared one stands at or beyond 75% of both lists.
+    """
+    tokens = members.select("id", "family", "n_shingles", "shingles").mapInArrow(_family_shingles, "id long, n_shingles long, token long")
+    shared = checkpoint(tokens.groupBy("token").agg(F.count(F.lit(1)).alias("sets")).filter("sets > 1"))
+    place = F.row_number().over(Window.partitionBy("id").orderBy(F.desc("sets"), "token"))
+    rare = checkpoint(tokens.join(shared, "token").withColumn("place", place)
+                      .filter(100 * F.col("place") >= SIMILARITY_PERCENT * F.col("n_shingles")).select("id", "token"))
+    hubs = rare.groupBy("token").agg(F.min("id").alias("a"), F.max("id").alias("_last")).filter("a < _last").select("token", "a")
+    return connected_components(rare.join(hubs, "token").select("a", F.col("id").alias("b")), checkpoint).select(
+        F.col("v").alias("id"), F.col("label").alias("family"))
+
+
+def _links(meetings: DataFrame, sets: DataFrame) -> DataFrame:
+    """Links among the ``sets`` of each task; a task is given by (family, one block, other block)."""
+    keyed = meetings.select(F.xxhash64("family", "low", "high").alias("task"), "id").join(sets.select("id", "shingles"), "id")
+    return keyed.select("task", "id", "shingles").repartition("task").sortWithinPartitions("task").mapInArrow(_compared, "a long, b long")
 
 
 def _blocks(members: DataFrame, kind: list[str]) -> DataFrame:
@@ -147,7 +183,7 @@ def _first_meetings(members: DataFrame, blocks: DataFrame) -> DataFrame:
 def _last_meetings(members: DataFrame) -> DataFrame:
     """Every block of sets outside their family's largest component with every other block.
 
-    ``members`` has (id, family, n_shingles, shingles, core), core telling who is in the largest component.
+    ``members`` has (id, family, n_shingles, core), core telling who is in the largest component.
     """
     counts = _blocks(members, ["family", "core"]).groupBy("family").agg(
         F.coalesce(F.max(F.when(~F.col("core"), F.col("blocks"))), F.lit(0)).alias("outer"),
@@ -186,17 +222,22 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     members = checkpoint(texts.join(families.hint("merge"), "id").dropDuplicates(["id"]).select("id", "family", "text")
                          .mapInArrow(_set_bytes, "id long, family long, n_shingles long, shingles binary"))
 
-    blocks = checkpoint(_blocks(members, ["family"]))
-    links = checkpoint(_links(_first_meetings(members, blocks)))
-    large = members.join(blocks.filter("blocks > 1").select("family"), "family", "left_semi")
-    labels = checkpoint(large.select("id", "family").join(
+    large = checkpoint(_blocks(members, ["family"]).filter("blocks > 1").select("family"))
+    split = _split_by_rare_shingles(members.join(large, "family", "left_semi"), checkpoint)
+    sizes = members.select("id", "family", "n_shingles")
+    placed = checkpoint(sizes.join(large, "family", "left_anti").unionByName(sizes.drop("family").join(split, "id")))
+
+    blocks = checkpoint(_blocks(placed, ["family"]))
+    links = checkpoint(_links(_first_meetings(placed, blocks), members))
+    open_sets = placed.join(blocks.filter("blocks > 1").select("family"), "family", "left_semi")
+    labels = checkpoint(open_sets.join(
         connected_components(links, checkpoint).withColumnRenamed("v", "id"), "id", "left")
-        .select("id", "family", F.coalesce("label", "id").alias("label")))
+        .select("id", "family", "n_shingles", F.coalesce("label", "id").alias("label")))
     core = (labels.groupBy("family", "label").count().groupBy("family")
             .agg(F.max_by("label", F.struct("count", "label")).alias("_core"), F.count(F.lit(1)).alias("_parts"))
             .filter("_parts > 1"))
-    split = labels.join(checkpoint(core), "family").select("id", (F.col("label") == F.col("_core")).alias("core"))
-    links = checkpoint(links.unionByName(_links(_last_meetings(members.join(checkpoint(split), "id")))))
+    parted = labels.join(checkpoint(core), "family").select("id", "family", "n_shingles", (F.col("label") == F.col("_core")).alias("core"))
+    links = checkpoint(links.unionByName(_links(_last_meetings(parted), members)))
 
     found = connected_components(links, checkpoint).select(F.col("v").alias("id"), F.col("label").alias("component_id"))
     labelled = checkpoint(classes.select("digest", "id").join(found, "id", "left")

@@ -63,3 +63,21 @@ def test_null_ids_repeated_rows_and_empty_tables(spark):
 def test_distinct_documents_keeps_one_of_each_component(spark, texts):
     kept = nd.distinct_documents(documents(spark, texts))
     assert sorted(r.doc_id for r in kept.collect()) == sorted(set(components(texts).values()))
+
+
+@pytest.mark.parametrize("footer", [60, 150])
+def test_unrelated_texts_with_a_common_footer_are_not_compared(spark, monkeypatch, footer):
+    """Rows sent to comparison grow with the texts that are alike, not with the square of those that share a footer."""
+    draw, sent = random.Random(9), []
+    shared = sentence(draw, footer)
+    texts = {i: " ".join(sentence(draw, 60) + shared) for i in range(600)}
+    for i in range(600, 640):  # true copies, each with one changed word
+        words = texts[i - 600].split()
+        words[draw.randrange(60)] = "changed"
+        texts[i] = " ".join(words)
+    monkeypatch.setattr(nd, "BLOCK_SETS", 20)
+    links = nd._links
+    monkeypatch.setattr(nd, "_links", lambda meetings, sets: sent.append(meetings.count()) or links(meetings, sets))
+    got = {r.doc_id: r.component_id for r in nd.near_duplicates(documents(spark, texts)).collect()}
+    assert got == {i: i if i < 600 else i - 600 for i in texts}
+    assert sum(sent) <= 200
