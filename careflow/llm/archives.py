@@ -7,19 +7,23 @@ and digests made from them.  Of captures with equal payloads the first keeps its
 ``response``; the others become ``revisit`` records that refer to it.
 
 Files are read and written by Spark's own readers and writers, so any store that Spark can reach will do.
+Gzipped files, the usual form of crawls, are read as streams: a task holds one record and a few thousand lines, whatever
+the size of the file.  Plain files are read whole, one at a time, and can have up to 2 GB.
 """
 
 from __future__ import annotations
 
 import base64
-import gzip
 import hashlib
 import io
+import itertools
 import re
 import uuid
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,8 +37,10 @@ HEADER_LINES = {
                     rb"(?P<location>\S+) (?P<offset>\d+) (?P<file>\S+) (?P<length>\d+)"),
 }
 BATCH_BYTES = 8 << 20
+#: What can be wrong with a capture: its header line cannot be read, or the file ends before the declared length.
+UNREADABLE, CUT_OFF = "unreadable header", "cut off"
 CAPTURE = ("record_id string, uri string, ip string, captured string, content_type string, http binary, "
-           "payload binary, payload_bytes long, payload_digest string")
+           "payload binary, payload_bytes long, payload_digest string, file string, damage string")
 RECORD = ("record_id string, record_type string, uri string, captured string, refers_to string, http binary, "
           "payload binary, payload_digest string")
 
@@ -58,12 +64,20 @@ def _timestamp(date: str) -> str:
 
 
 def arc_captures(name: str, stream: io.BufferedIOBase) -> Iterator[tuple]:
-    """The captures of one ARC file; lines that are no header of the file's version are skipped."""
-    header, at = HEADER_LINES["1"], 0
+    """The captures of one ARC file.
+
+    Where a header line should be but none of the file's version is, one row tells the line, as its uri, and the damage;
+    reading goes on with the next header line.  A capture that the file's end cuts off keeps what is there.
+    """
+    header, at, lost = HEADER_LINES["1"], 0, False
     while line := stream.readline():
         found = header.fullmatch(line.rstrip(b"\r\n"))
         if not found:
+            if line.strip() and not lost:
+                lost = True
+                yield (None, line.strip().decode("utf-8", "replace"), *[None] * 7, name, UNREADABLE)
             continue
+        lost = False
         block = stream.read(int(found["length"]))
         if found["uri"].startswith(b"filedesc:"):
             header = HEADER_LINES.get(block[:1].decode("latin-1"), header)
@@ -74,7 +88,7 @@ def arc_captures(name: str, stream: io.BufferedIOBase) -> Iterator[tuple]:
         key = uuid.uuid5(uuid.NAMESPACE_URL, f"{name} {at} {uri} {date} {digest}")
         at += 1
         yield (f"<urn:uuid:{key}>", uri, found["ip"].decode("latin-1"), _timestamp(date), found["type"].decode("latin-1"),
-               http, payload, len(payload), digest)
+               http, payload, len(payload), digest, name, CUT_OFF if len(block) < int(found["length"]) else None)
 
 
 def warc_records(name: str, stream: io.BufferedIOBase) -> Iterator[tuple]:
@@ -92,41 +106,81 @@ def warc_records(name: str, stream: io.BufferedIOBase) -> Iterator[tuple]:
                    fields.get("warc-refers-to"), http, payload, fields.get("warc-payload-digest", "").removeprefix("sha1:"))
 
 
-def _parsed(parse: Callable[[str, io.BufferedIOBase], Iterator[tuple]], schema: str):
+class _Joined(io.RawIOBase):
+    """Pieces of bytes, read one after the other."""
+
+    def __init__(self, pieces: Iterator[bytes]):
+        self._pieces, self._left = pieces, memoryview(b"")
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, into: memoryview) -> int:
+        while not self._left:
+            piece = next(self._pieces, None)
+            if piece is None:
+                return 0
+            self._left = memoryview(piece)
+        n = min(len(into), len(self._left))
+        into[:n], self._left = self._left[:n], self._left[n:]
+        return n
+
+
+def _pieces(batches: Iterator[pa.RecordBatch], end: bytes) -> Iterator[tuple[str, bytes]]:
+    """(path, bytes) for each run of rows from one file; ``end`` follows every row."""
+    for batch in batches:
+        paths = batch.column("path").dictionary_encode()
+        cuts = [0, *(np.flatnonzero(np.diff(paths.indices.to_numpy())) + 1).tolist(), len(batch)]
+        for lo, hi in itertools.pairwise(cuts):
+            if lo < hi:
+                rows = pa.ListArray.from_arrays(pa.array([0, hi - lo], pa.int32()), batch.column("content")[lo:hi])
+                yield paths[lo].as_py(), pc.binary_join(rows, end)[0].as_py() + end
+
+
+def _parsed(parse: Callable[[str, io.BufferedIOBase], Iterator[tuple]], schema: str, end: bytes):
     kinds = {"string": pa.string(), "binary": pa.binary(), "long": pa.int64()}
     fields = pa.schema([(name, kinds[kind]) for name, kind in (x.split() for x in schema.split(","))])
 
+    def batch_of(rows: list[tuple]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows, strict=True), fields, strict=True)], schema=fields)
+
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
-        for batch in batches:
-            for path, content in zip(batch.column("path"), batch.column("content"), strict=True):
-                raw = io.BytesIO(content.as_buffer())
-                stream = gzip.open(raw) if raw.read(2) == b"\x1f\x8b" else raw
-                raw.seek(0)
-                for row in parse(path.as_py().rpartition("/")[2], io.BufferedReader(stream, 1 << 16)):
-                    held.append(row)
-                    size += sum(len(x) for x in row if isinstance(x, bytes))
-                    if size > BATCH_BYTES:
-                        yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*held, strict=True), fields, strict=True)], schema=fields)
-                        held, size = [], 0
+        for path, pieces in itertools.groupby(_pieces(batches, end), lambda piece: piece[0]):
+            for row in parse(path, io.BufferedReader(_Joined(data for _, data in pieces), 1 << 16)):
+                held.append(row)
+                size += sum(len(x) for x in row if isinstance(x, bytes))
+                if size > BATCH_BYTES:
+                    yield batch_of(held)
+                    held, size = [], 0
         if held:
-            yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*held, strict=True), fields, strict=True)], schema=fields)
+            yield batch_of(held)
 
     return rows
 
 
-def _files(spark: SparkSession, folder: str) -> DataFrame:
-    return spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder).select("path", "content")
+def _read(spark: SparkSession, folder: str, parse: Callable[[str, io.BufferedIOBase], Iterator[tuple]], schema: str) -> DataFrame:
+    files = spark.read.option("recursiveFileLookup", "true")
+    # Spark never splits a gzipped file, so its lines reach one task in their order.
+    lines = files.option("pathGlobFilter", "*.gz").option("lineSep", "\n").text(folder).select(
+        F.col("_metadata.file_path").alias("path"), F.col("value").cast("binary").alias("content"))
+    plain = files.option("pathGlobFilter", "{*[!z],*[!g]z}").format("binaryFile").load(folder).select("path", "content")
+    return lines.mapInArrow(_parsed(parse, schema, b"\n"), schema).unionByName(plain.mapInArrow(_parsed(parse, schema, b""), schema))
 
 
 def read_arc(spark: SparkSession, folder: str) -> DataFrame:
-    """One row for each capture in the ARC files of a folder, plain or gzipped."""
-    return _files(spark, folder).mapInArrow(_parsed(arc_captures, CAPTURE), CAPTURE)
+    """One row for each capture in the ARC files of a folder, plain or gzipped (named ``*.gz``).
+
+    ``damage`` is null for whole captures.  It tells of captures that are cut off, and of places where a header line
+    cannot be read; rows for the latter have no ``record_id``.  What is left of a capture that is cut off in a gzipped
+    file ends in a line feed.
+    """
+    return _read(spark, folder, arc_captures, CAPTURE)
 
 
 def read_warc(spark: SparkSession, folder: str) -> DataFrame:
-    """One row for each record in the WARC files of a folder, plain or gzipped."""
-    return _files(spark, folder).mapInArrow(_parsed(warc_records, RECORD), RECORD)
+    """One row for each record in the WARC files of a folder, plain or gzipped (named ``*.gz``)."""
+    return _read(spark, folder, warc_records, RECORD)
 
 
 def _lines(*fields: tuple[str, Column]) -> Column:
@@ -143,8 +197,10 @@ def write_warc(captures: DataFrame, folder: str, order: Column) -> None:
 
     Of equal payloads, the capture that is smallest by ``order`` keeps it, nulls last; ties go to the smaller record id.
     Empty payloads are equal to each other.  A capture without an HTTP header is a ``resource``.
+    Captures that were cut off are marked as truncated; rows for unreadable header lines are left out.
     An empty table gives a folder without records.
     """
+    captures = captures.filter("record_id is not null")
     keys = captures.select("payload_digest", F.struct(order.isNull().alias("none"), order.alias("at"), "record_id").alias("first"))
     firsts = keys.groupBy("payload_digest").agg(F.min("first").alias("_first"), F.count(F.lit(1)).alias("_n"))
     firsts = reliable_checkpointer(captures.sparkSession)(
@@ -160,6 +216,7 @@ def write_warc(captures: DataFrame, folder: str, order: Column) -> None:
         ("WARC-Target-URI", F.col("uri")),
         ("WARC-IP-Address", F.col("ip")),
         ("WARC-Payload-Digest", F.concat(F.lit("sha1:"), F.col("payload_digest"))),
+        ("WARC-Truncated", F.when(F.col("damage") == CUT_OFF, "unspecified")),
         ("WARC-Refers-To", F.when(again, F.col("_first"))),
         ("WARC-Profile", F.when(again, F.lit("http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"))),
         ("Content-Type", F.when(web, "application/http; msgtype=response").otherwise(F.col("content_type"))),

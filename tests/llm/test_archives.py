@@ -8,7 +8,7 @@ import hashlib
 
 from pyspark.sql import functions as F
 
-from careflow.llm.archives import RECORD, capture_summary, convert_archives, read_arc
+from careflow.llm.archives import CUT_OFF, RECORD, UNREADABLE, capture_summary, convert_archives, read_arc
 
 PIXEL = bytes(range(256))
 PAGE = b"HTTP/1.1 200 OK\r\nContent-Type: text/html\r\n\r\n<p>h\xc3\xa9llo</p>\nWARC/1.0 is no header here"
@@ -62,6 +62,29 @@ def test_captures_without_a_place_come_last(spark, tmp_path):
     assert (again.record_type, first.record_type, first.refers_to) == ("response", "revisit", again.record_id)
 
 
+def test_damaged_archives_are_reported(spark, tmp_path):
+    """The archives are damaged on purpose: one header line lacks its length, and both files end too early."""
+    whole = record("http://a.example/", "20010203040506", "text/html", PAGE)
+    broken = b"http://b.example/ 192.0.2.7 20010203040506 text/html\n" + PAGE + b"\n\n"
+    last = record("http://c.example/", "20010203040506", "image/x-test", PIXEL)[:-100]
+    for folder, pack in (("x", bytes), ("y", gzip.compress)):
+        (source := tmp_path / "arc" / folder).mkdir(parents=True)
+        (source / ("a.arc" if pack is bytes else "a.arc.gz")).write_bytes(pack(whole + broken + whole + last))
+    rows = read_arc(spark, str(tmp_path / "arc")).collect()
+    assert sorted((r.uri.split()[0], r.damage or "") for r in rows) == sorted(2 * [
+        ("http://a.example/", ""), ("http://a.example/", ""), ("http://b.example/", UNREADABLE), ("http://c.example/", CUT_OFF)])
+    records = convert_archives(spark, str(tmp_path / "arc"), str(tmp_path / "warc")).collect()
+    assert len({r.record_id for r in records}) == len(records) == 6
+    assert all(PIXEL.startswith(bytes(r.payload).removesuffix(b"\n")) for r in records if r.uri == "http://c.example/")
+
+
+def test_lines_of_several_batches_join_up(spark, tmp_path):
+    body = b"HTTP/1.1 200 OK\r\n\r\n" + b"\n".join(b"%d\r" % i for i in range(25_000)) + b"\n\n"
+    (source := tmp_path / "arc").mkdir()
+    (source / "long.arc.gz").write_bytes(b"".join(gzip.compress(record(f"http://{i}.example/", "20010203040506", "text/plain", body)) for i in range(3)))
+    assert [bytes(r.http + r.payload) == body for r in read_arc(spark, str(source)).collect()] == [True] * 3
+
+
 def test_empty_files(spark, tmp_path):
     (source := tmp_path / "arc").mkdir()
     (source / "nothing.arc").write_bytes(b"")
