@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 
 from careflow.operators import accounts, billing, care, directory, forecast, geo, merging, notify, records, reports, research, scheduling, waiting_list
 from careflow.plans.sinks import RunFolder
-from careflow.sources.requests import KINDS, all_typed_fields, commands, kind_view, parse_requests
+from careflow.session import run_dir
+from careflow.sources.requests import commands, read_request_tables, write_request_tables
 from careflow.sources.tables import Tables
 
 # Day used by the daily jobs when none is given.
@@ -402,21 +403,10 @@ def daily_reminder_run(spark: SparkSession, path: str, as_of: dt.date = DEFAULT_
 
 
 def ingest_requests(spark: SparkSession, path: str) -> DataFrame:
-    """Type the request feed: a typed table per kind, a quarantine, and every seq's verdict.
-
-    Bodies are parsed once; the typed fields of every kind travel in one struct
-    until each kind's table selects its own.
-    """
-    t = _t(spark, path)
-    run = RunFolder(spark, "ingest_requests")
-    parsed = run.saved(parse_requests(t.request_log).select(
-        "seq", "ts", "kind", "actor_role", "actor_id", "body", "valid", "reason",
-        all_typed_fields().alias("fields")), "verdicts")
-    for kind in KINDS:
-        run.save(kind_view(parsed, kind), f"commands/{kind}")
-    run.save(parsed.filter(~F.col("valid")).select("seq", "ts", "kind", "actor_role", "actor_id", "body",
-                                                   "reason"), "quarantine")
-    return parsed.select("seq", "kind", "ts", "valid", "reason")
+    """Type the request feed into a table per kind and a quarantine, and return every seq's verdict."""
+    folder = f"{run_dir(spark, 'ingest_requests')}/requests"
+    write_request_tables(_t(spark, path).request_log, folder)
+    return read_request_tables(spark, folder).select("seq", "kind", "ts", "valid", "reason")
 
 
 def apply_appointment_commands(spark: SparkSession, path: str) -> DataFrame:

@@ -10,9 +10,11 @@ Redelivered copies share a ``seq`` and are dropped.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from careflow.sources.tables import schema_of
+
 # Type of every body field, by name.
 FIELD_TYPES: dict[str, str] = {
     # bookings and edits
@@ -309,3 +311,33 @@ def kind_view(typed_commands: DataFrame, kind: str) -> DataFrame:
     """The typed commands of one kind from a table holding ``fields`` of :func:`all_typed_fields`."""
     return typed_commands.filter((F.col("kind") == kind) & F.col("valid")).select(
         "seq", "ts", "kind", "actor_role", "actor_id", *[F.col(f"fields.{f}").alias(f) for f in _fields_of(kind)])
+
+
+QUARANTINE, OTHER_KINDS = "quarantine", "other"
+
+
+def _tabled(requests: DataFrame) -> DataFrame:
+    table = F.when(~F.col("valid"), QUARANTINE).when(F.col("kind").isin(*KINDS), F.col("kind")).otherwise(OTHER_KINDS)
+    return parse_requests(requests).select("seq", "ts", "kind", "actor_role", "actor_id", "body", "valid", "reason",
+                                           all_typed_fields().alias("fields"), table.alias("request_table"))
+
+
+def write_request_tables(requests: DataFrame, folder: str) -> None:
+    """Write a request log to a new folder as one table per kind, in a single pass.
+
+    Valid commands go to the table of their kind, where :func:`request_table` finds them, and those of unknown
+    kinds to :data:`OTHER_KINDS`.  Refused requests go to :data:`QUARANTINE` with their reason.  Rows are gathered by
+    table first, so that the number of files depends on the size of the tables and not on the number of tasks.
+    """
+    _tabled(requests).hint("rebalance", "request_table").write.partitionBy("request_table").parquet(folder)
+
+
+def read_request_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """All tables of :func:`write_request_tables` in one, ``request_table`` naming each row's; empty for an empty log."""
+    log = schema_of("request_log")
+    return spark.read.schema(_tabled(spark.createDataFrame([], log)).schema).parquet(folder)
+
+
+def request_table(spark: SparkSession, folder: str, kind: str) -> DataFrame:
+    """The typed commands of one kind from a folder of :func:`write_request_tables`; no other table is read."""
+    return kind_view(read_request_tables(spark, folder).filter(F.col("request_table") == kind), kind)

@@ -55,13 +55,26 @@ def test_ids_read_as_integers_and_defaults_fill(spark):
     assert (b.booking_for, b.payment_method, b.patient_phone, b.doctor_id) == ("self", "at_hospital", "", 3)
 
 
-def test_one_pass_tables_equal_per_kind_commands(spark, sf0001):
-    from careflow.sources.requests import KINDS, all_typed_fields, kind_view
+def test_one_pass_tables_equal_per_kind_commands(spark, sf0001, tmp_path):
+    from careflow.sources.requests import KINDS, request_table, write_request_tables
     from careflow.sources.tables import Tables
     log_ = Tables(spark, sf0001).request_log
-    parsed = parse_requests(log_).withColumn("fields", all_typed_fields())
+    folder = str(tmp_path / "requests")
+    write_request_tables(log_, folder)
     for kind in KINDS:
-        a = kind_view(parsed, kind)
+        a = request_table(spark, folder, kind)
         b = commands(log_, kind)
         assert a.columns == b.columns
         assert sorted(a.collect(), key=repr) == sorted(b.collect(), key=repr), kind
+
+
+def test_every_request_is_in_one_table(spark, tmp_path):
+    from careflow.sources.requests import read_request_tables, write_request_tables
+    rows = [(s, k, b) for s, k, b, _ in BODIES] + [(30, None, "{}"), (31, "", "{}"), (32, "quarantine", "{}")]
+    write_request_tables(log(spark, rows), str(tmp_path / "requests"))
+    got = read_request_tables(spark, str(tmp_path / "requests")).collect()
+    assert {r.seq: r.kind for r in got} == {s: k for s, k, _ in rows} and len(got) == len(rows)
+    assert {r.seq for r in got if r.request_table == "quarantine" and r.valid} == set()
+    assert {r.seq for r in got if r.request_table == "other"} >= {15}
+    write_request_tables(log(spark, []), str(tmp_path / "none"))
+    assert read_request_tables(spark, str(tmp_path / "none")).count() == 0
