@@ -3,19 +3,23 @@
 In a Bradley-Terry model the chance that one document is preferred to another is the logistic
 function of the difference of their scores.  Scores are linear in a document's features, so the
 model is fitted by logistic loss on feature differences between documents marked good and bad.
-A cutoff is then taken from the quantiles of the scores: as large a share of the training
-documents falls below it as was marked bad.
+Features are shares of symbols, repeats and the like, and how much a text's words, word pairs and
+letters are like those of good texts.  A cutoff is then taken from the quantiles of the scores: as
+large a share of all labelled documents falls below it as was marked bad.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import reduce
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from careflow.llm.text_features import counted_documents, text_counts
+from careflow.llm.text_likeness import LIKENESS, Likeness, learn_likeness
+from careflow.session import reliable_checkpointer
 
 #: The model is fitted on at most about so many labelled documents, chosen by a hash of their ids.
 MAX_LABELLED = 20_000
@@ -37,7 +41,8 @@ def features() -> list[Column]:
     """Numbers that describe a text; its id, language and source play no part."""
     shares = [F.coalesce(F.try_divide(a, b), F.lit(0.0)) for a, b in SHARES]
     length = F.coalesce(F.try_divide("word_chars", "n_words"), F.lit(0.0))
-    return [*shares, *(F.sqrt(s) for s in shares), F.log1p("n_words"), length, F.log1p(F.coalesce(F.try_divide("n_words", "n_lines"), F.lit(0.0)))]
+    return [*shares, *(F.sqrt(s) for s in shares), F.log1p("n_words"), length, F.log1p(F.coalesce(F.try_divide("n_words", "n_lines"), F.lit(0.0))),
+            *map(F.col, LIKENESS)]
 
 
 @dataclass(frozen=True)
@@ -45,21 +50,21 @@ class PreferenceModel:
     """Score of a document: logistic(bias + weights . features); at ``CUTOFF_SCORE`` and above it counts as good."""
 
     weights: tuple[float, ...]
-    bias: float
+    likeness: Likeness
+    bias: float = 0.0
+
+    def margin(self) -> Column:
+        return reduce(lambda total, part: total + F.lit(part[0]) * part[1], zip(self.weights, features(), strict=True), F.lit(self.bias))
 
     def score(self) -> Column:
-        value = F.lit(self.bias)
-        for w, x in zip(self.weights, features(), strict=True):
-            value = value + F.lit(w) * x
-        return 1 / (1 + F.exp(-value))
+        return 1 / (1 + F.exp(-self.margin()))
 
 
-def fit_preferences(x: np.ndarray, good: np.ndarray, seed: int = 7) -> PreferenceModel:
-    """Fit on features ``x`` and marks ``good``; without both good and bad documents every score is the cutoff."""
-    cutoff = float(np.log(CUTOFF_SCORE / (1 - CUTOFF_SCORE)))
+def fit_preferences(x: np.ndarray, good: np.ndarray, seed: int = 7) -> tuple[float, ...]:
+    """Weights of the features ``x``, given which rows are good; all 0 unless there are both good and bad rows."""
     best, worst = np.flatnonzero(good), np.flatnonzero(~good)
     if not len(best) or not len(worst):
-        return PreferenceModel((0.0,) * x.shape[1], cutoff + 1e-9)
+        return (0.0,) * x.shape[1]
     scale = np.maximum(x.std(axis=0), 1e-6)
     z = (x - x.mean(axis=0)) / scale
     draw = np.random.default_rng(seed)
@@ -71,18 +76,18 @@ def fit_preferences(x: np.ndarray, good: np.ndarray, seed: int = 7) -> Preferenc
         slope = differences.T @ (p - 1) / n + _RIDGE * w
         bend = (differences * (p * (1 - p))[:, None]).T @ differences / n + _RIDGE * np.eye(len(w))
         w -= np.linalg.solve(bend, slope)
-    scores = np.sort(z @ w)
-    at = len(worst)
-    edge = (scores[at - 1] + scores[min(at, len(scores) - 1)]) / 2
-    weights = w / scale
-    return PreferenceModel(tuple(weights.tolist()), float(cutoff - edge - x.mean(axis=0) @ weights))
-
-
-def labelled_sample(labels: DataFrame, id_col: str, label_col: str, most: int = MAX_LABELLED) -> DataFrame:
-    """(id, good) for about ``most`` labelled ids at most; an id with several labels takes the lowest."""
-    known = labels.filter(F.col(id_col).isNotNull() & F.col(label_col).isNotNull()).groupBy(F.col(id_col).alias("id")).agg(
-        (F.min(label_col) == 1).alias("good"))
-    share = min(1.0, most / max(1, labels.count()))
+    return tuple((w / scale).tolist())
+
+
+def known_labels(labels: DataFrame, id_col: str, label_col: str) -> DataFrame:
+    """(id, good) of the labelled ids that may be learned from; an id with several labels takes the lowest."""
+    return labels.filter(F.col(id_col).isNotNull() & F.col(label_col).isNotNull() & ~_held_out(F.col(id_col))).groupBy(
+        F.col(id_col).alias("id")).agg((F.min(label_col) == 1).alias("good"))
+
+
+def labelled_sample(known: DataFrame, most: int = MAX_LABELLED) -> DataFrame:
+    """About ``most`` rows of ``known`` at most, chosen by their ids."""
+    share = min(1.0, most / max(1, known.count()))
     return known.filter(F.pmod(F.xxhash64("id", F.lit("labelled")), F.lit(1 << 30)) < int(share * (1 << 30)))
 
 
@@ -91,16 +96,41 @@ def _held_out(doc_id: Column) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string")) % 4 == 2, F.lit(False))
 
 
+def _cutoff(margins: DataFrame) -> float | None:
+    """The middle of the step in the margins below which as many rows lie as are bad; ``margins`` has (good, margin)."""
+    rows, bad = margins.agg(F.count(F.lit(1)), F.count_if(~F.col("good"))).first()
+    if not 0 < bad < rows:
+        return None
+    low = margins.agg(F.percentile_approx("margin", (bad - 0.5) / rows, 1_000_000)).first()[0]
+    above = margins.filter(F.col("margin") > low).agg(F.min("margin")).first()[0]
+    return low if above is None else (low + above) / 2
+
+
 def learn_preferences(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                       label_col: str = "quality") -> PreferenceModel:
-    """Fit on the texts of documents that ``labels`` marks 1 for good or 0 for bad, without those held out."""
-    sample = labelled_sample(labels, id_col, label_col).filter(~_held_out(F.col("id")))
-    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    # The sample has a fixed number of rows at most.
-    counted = text_counts(texts.join(F.broadcast(sample), "id"), F.col("text"), good=F.col("good"), id=F.col("id"))
-    rows = counted.select(F.array(*features()).alias("x"), "good", "id").toPandas().sort_values("id")
+    """Fit on the texts of documents that ``labels`` marks 1 for good or 0 for bad, without those held out.
+
+    The weights come from a bounded sample of the labelled documents, the cutoff from all of them.
+    Without both good and bad documents every score is just above the cutoff.
+    """
+    keep = reliable_checkpointer(docs.sparkSession)
+    known = keep(known_labels(labels, id_col, label_col))
+    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
+    # The sample has a fixed number of rows at most.  Copies of a text share a half.
+    sample = keep(texts.join(F.broadcast(labelled_sample(known)), "id").withColumn("half", F.pmod(F.xxhash64("text"), F.lit(2))))
+    *halves, whole = learn_likeness(sample)
+    # Each half is measured by what the other one taught, as unseen texts will be.
+    counted = [text_counts(sample.filter(F.col("half") == h), F.col("text"), halves[1 - h], good=F.col("good"), id=F.col("id")) for h in (0, 1)]
+    rows = counted[0].unionByName(counted[1]).select(F.array(*features()).alias("x"), "good", "id").toPandas()
     x = np.array(rows["x"].tolist(), float).reshape(len(rows), len(features()))
-    return fit_preferences(x, rows["good"].to_numpy(bool))
+    order = np.lexsort((*x.T, rows["id"]))
+    model = PreferenceModel(fit_preferences(x[order], rows["good"].to_numpy(bool)[order]), whole)
+
+    # Joined after scoring, so that no text is shuffled.
+    margins = text_counts(texts, F.col("text"), whole, id=F.col("id")).select("id", model.margin().alias("margin"))
+    edge = _cutoff(keep(margins.join(known, "id").select("good", "margin")))
+    at = float(np.log(CUTOFF_SCORE / (1 - CUTOFF_SCORE)))
+    return replace(model, bias=at + 1e-9 if edge is None else at - edge)
 
 
 def quality_scores(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -112,7 +142,7 @@ def quality_scores(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
     never learned from.
     """
     model = learn_preferences(docs, labels, id_col, text_col, label_col)
-    scored = text_counts(docs, F.col(text_col), id=F.col(id_col)).select(
+    scored = text_counts(docs, F.col(text_col), model.likeness, id=F.col(id_col)).select(
         F.col("id").alias(id_col), _held_out(F.col("id")).alias("held_out"), model.score().alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= CUTOFF_SCORE).cast("int"))
 
@@ -120,7 +150,7 @@ def quality_scores(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
 def good_documents(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The rows of ``docs`` whose score reaches the cutoff."""
     model = learn_preferences(docs, labels, id_col, text_col)
-    return counted_documents(docs, text_col).filter(model.score() >= CUTOFF_SCORE).select("doc.*")
+    return counted_documents(docs, text_col, model.likeness).filter(model.score() >= CUTOFF_SCORE).select("doc.*")
 
 
 def document_quality_scores(spark: SparkSession, tables_path: str) -> DataFrame:

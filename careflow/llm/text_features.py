@@ -10,6 +10,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from careflow.llm.text_likeness import LIKENESS, Likeness
 from careflow.llm.words import SHINGLE_WORDS, SPACE, Texts, find_words, hash_words, text_slices, window_hashes
 
 #: What each count is of; all are longs, and 0 for null, empty and blank texts where there is nothing to count.
@@ -84,28 +85,32 @@ def count_texts(texts: Texts) -> dict[str, np.ndarray]:
     return out
 
 
-def _counted(text: Callable[[pa.RecordBatch], pa.Array], keep: Sequence[str]):
+def _counted(text: Callable[[pa.RecordBatch], pa.Array], keep: Sequence[str], likeness: Likeness | None):
+    names = [*keep, *COUNTS, *(LIKENESS if likeness else ())]
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for lo, hi, texts in text_slices(text(batch)):
                 found = count_texts(texts)
+                alike = likeness.measure(texts) if likeness else ()
                 yield pa.RecordBatch.from_arrays(
-                    [*(batch.column(c)[lo:hi] for c in keep), *(pa.array(found[c], pa.int64()) for c in COUNTS)], [*keep, *COUNTS])
+                    [*(batch.column(c)[lo:hi] for c in keep), *(pa.array(found[c], pa.int64()) for c in COUNTS), *map(pa.array, alike)], names)
     return count
 
 
-def _with_counts(rows: DataFrame, text: Callable[[pa.RecordBatch], pa.Array], keep: Sequence[str]) -> DataFrame:
+def _with_counts(rows: DataFrame, text: Callable[[pa.RecordBatch], pa.Array], keep: Sequence[str], likeness: Likeness | None) -> DataFrame:
     kinds = [f"`{c}` {rows.schema[c].dataType.simpleString()}" for c in keep]
-    return rows.mapInArrow(_counted(text, keep), ", ".join([*kinds, *(f"{c} long" for c in COUNTS)]))
+    measures = [f"{c} double" for c in LIKENESS] if likeness else []
+    return rows.mapInArrow(_counted(text, keep, likeness), ", ".join([*kinds, *(f"{c} long" for c in COUNTS), *measures]))
 
 
-def text_counts(docs: DataFrame, text: Column, **keep: Column) -> DataFrame:
-    """The columns named in ``keep`` and the counts of :data:`COUNTS` for each row of ``docs``."""
+def text_counts(docs: DataFrame, text: Column, likeness: Likeness | None = None, **keep: Column) -> DataFrame:
+    """The columns named in ``keep`` and the counts of :data:`COUNTS` for each row of ``docs``; with ``likeness``, its measures too."""
     rows = docs.select(*(c.alias(name) for name, c in keep.items()), text.cast("string").alias("text"))
-    return _with_counts(rows, lambda batch: batch.column("text"), list(keep))
+    return _with_counts(rows, lambda batch: batch.column("text"), list(keep), likeness)
 
 
-def counted_documents(docs: DataFrame, text_col: str) -> DataFrame:
-    """Whole rows as a struct ``doc``, with the counts of their text beside it."""
+def counted_documents(docs: DataFrame, text_col: str, likeness: Likeness | None = None) -> DataFrame:
+    """Whole rows as a struct ``doc``, with the counts and measures of their text beside it."""
     rows = docs.select(F.struct(*docs.columns).alias("doc"))
-    return _with_counts(rows, lambda batch: pc.struct_field(batch.column("doc"), text_col), ["doc"])
+    return _with_counts(rows, lambda batch: pc.struct_field(batch.column("doc"), text_col), ["doc"], likeness)

@@ -95,6 +95,30 @@ def test_ranking_holds_on_documents_that_it_has_not_seen(spark):
     assert {r.doc_id for r in good.select("doc_id").collect()} == set(scored.index[scored.predicted == 1])
 
 
+def test_ranking_sees_the_order_of_words(spark):
+    draw = random.Random(15)
+    words = sentence(draw, 60)
+    follows = {w: draw.sample(words, 3) for w in words}
+
+    def text(shuffled: bool) -> str:
+        chain = [draw.choice(words)]
+        while len(chain) < 80:
+            chain.append(draw.choice(follows[chain[-1]]))
+        if shuffled:
+            draw.shuffle(chain)
+        return " ".join(chain)
+
+    # Made-up texts in which some words follow others; every third one has its words shuffled, so that all counts stay alike.
+    docs = documents(spark, {i: text(i % 3 == 0) for i in range(900)})
+    labels = spark.range(900).select(F.col("id").alias("doc_id"), F.when(F.col("id") % 3 == 0, 0).otherwise(1).alias("quality"))
+    scored = quality_scores(docs, labels).toPandas()
+    unseen = scored[scored.held_out]
+    assert (unseen.predicted == (unseen.doc_id % 3 > 0)).mean() > 0.95
+    # Repeated rows get the same score each, and do not change how others are judged.
+    twice = quality_scores(docs.union(docs.filter("doc_id = 1")), labels).filter("doc_id = 1").collect()
+    assert len(twice) == 2 and twice[0] == twice[1]
+
+
 def test_ranking_without_labels_keeps_all(spark):
     docs = documents(spark, {1: "a b", 2: None})
     labels = spark.createDataFrame([], "doc_id long, quality int")
