@@ -23,6 +23,8 @@ from careflow.session import reliable_checkpointer
 
 #: The model is fitted on at most about so many labelled documents, chosen by a hash of their ids.
 MAX_LABELLED = 20_000
+#: So many labels, of a few bytes each, can be sent to every task.
+MAX_BROADCAST = 1_000_000
 PAIRS_PER_DOCUMENT = 8
 #: The score, from 0 to 1, that stands for the cutoff between bad and good.
 CUTOFF_SCORE = 0.7
@@ -126,8 +128,9 @@ def learn_preferences(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id"
     order = np.lexsort((*x.T, rows["id"]))
     model = PreferenceModel(fit_preferences(x[order], rows["good"].to_numpy(bool)[order]), whole)
 
-    # Joined after scoring, so that no text is shuffled.
-    margins = text_counts(texts, F.col("text"), whole, id=F.col("id")).select("id", model.margin().alias("margin"))
+    # With more labels than can be broadcast, all texts are scored before the join, so that none is shuffled.
+    labelled = texts.join(F.broadcast(known), "id", "left_semi") if known.count() <= MAX_BROADCAST else texts
+    margins = text_counts(labelled, F.col("text"), whole, id=F.col("id")).select("id", model.margin().alias("margin"))
     edge = _cutoff(keep(margins.join(known, "id").select("good", "margin")))
     at = float(np.log(CUTOFF_SCORE / (1 - CUTOFF_SCORE)))
     return replace(model, bias=at + 1e-9 if edge is None else at - edge)

@@ -62,21 +62,23 @@ class Likeness:
 
 
 def _gram_weights(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    sums = np.zeros((2, 2, len(KINDS), BUCKETS))
+    sums = np.zeros((len(KINDS), 2, 2, BUCKETS))
     for batch in batches:
         half, good = (batch.column(c).to_numpy(zero_copy_only=False).astype(np.int64) for c in ("half", "good"))
         for lo, hi, texts in text_slices(batch.column("text")):
-            for kind, (buckets, first, end) in enumerate(_grams(texts)):
-                for i, (a, b) in enumerate(zip(first.tolist(), end.tolist(), strict=True), lo):
-                    if a < b:
-                        np.add.at(sums[half[i], good[i], kind], buckets[a:b], _TEXT_WEIGHT // (b - a))
+            side = (2 * half + good)[lo:hi] * BUCKETS
+            for total, (buckets, first, end) in zip(sums, _grams(texts), strict=True):
+                n = end - first
+                text = np.repeat(np.arange(len(n)), n)
+                gram = np.arange(len(text)) + np.repeat(first - np.cumsum(n) + n, n)
+                total += np.bincount(side[text] + buckets[gram], (_TEXT_WEIGHT // np.maximum(n, 1))[text], 4 * BUCKETS).reshape(total.shape)
     at = np.nonzero(sums)
-    yield pa.RecordBatch.from_arrays([*(pa.array(a, pa.int64()) for a in at), pa.array(sums[at], pa.float64())], ["half", "good", "kind", "bucket", "weight"])
+    yield pa.RecordBatch.from_arrays([*(pa.array(a, pa.int64()) for a in at), pa.array(sums[at], pa.float64())], ["kind", "half", "good", "bucket", "weight"])
 
 
 def learn_likeness(sample: DataFrame) -> tuple[Likeness, Likeness, Likeness]:
     """Ratios from half 0, from half 1 and from all of ``sample``: (text, good, half) of a bounded number of rows."""
-    found = sample.select("text", "good", "half").mapInArrow(_gram_weights, "half long, good long, kind long, bucket long, weight double")
+    found = sample.select("text", "good", "half").mapInArrow(_gram_weights, "kind long, half long, good long, bucket long, weight double")
     # At most one row for each bucket, kind, mark and half.
     rows = found.groupBy("half", "good", "kind", "bucket").agg(F.sum("weight").alias("weight")).toPandas()
     sums = np.zeros((2, 2, len(KINDS), BUCKETS))
