@@ -72,25 +72,25 @@ def _gram_weights(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
                 text = np.repeat(np.arange(len(n)), n)
                 gram = np.arange(len(text)) + np.repeat(first - np.cumsum(n) + n, n)
                 total += np.bincount(side[text] + buckets[gram], (_TEXT_WEIGHT // np.maximum(n, 1))[text], 4 * BUCKETS).reshape(total.shape)
-    at = np.nonzero(sums)
-    yield pa.RecordBatch.from_arrays([*(pa.array(a, pa.int64()) for a in at), pa.array(sums[at], pa.float64())], ["kind", "half", "good", "bucket", "weight"])
+    place = np.flatnonzero(sums)
+    yield pa.RecordBatch.from_arrays([pa.array(place), pa.array(sums.ravel()[place])], ["place", "weight"])
 
 
 def learn_likeness(sample: DataFrame) -> tuple[Likeness, Likeness, Likeness]:
     """Ratios from half 0, from half 1 and from all of ``sample``: (text, good, half) of a bounded number of rows."""
-    found = sample.select("text", "good", "half").mapInArrow(_gram_weights, "kind long, half long, good long, bucket long, weight double")
-    # At most one row for each bucket, kind, mark and half.
-    rows = found.groupBy("half", "good", "kind", "bucket").agg(F.sum("weight").alias("weight")).toPandas()
-    sums = np.zeros((2, 2, len(KINDS), BUCKETS))
-    sums[tuple(rows[c].to_numpy() for c in ("half", "good", "kind", "bucket"))] = rows["weight"]
-    return _ratios(sums[0]), _ratios(sums[1]), _ratios(sums.sum(axis=0))
+    found = sample.select("text", "good", "half").mapInArrow(_gram_weights, "place long, weight double")
+    # At most one row for each place in the sums.
+    rows = found.groupBy("place").agg(F.sum("weight").alias("weight")).toPandas()
+    sums = np.zeros((len(KINDS), 2, 2, BUCKETS))
+    sums.ravel()[rows["place"].to_numpy()] = rows["weight"]
+    return _ratios(sums[:, 0]), _ratios(sums[:, 1]), _ratios(sums.sum(axis=1))
 
 
 def _ratios(sums: np.ndarray) -> Likeness:
-    """``sums`` by mark, kind and bucket; a kind that either side lacks says nothing."""
+    """``sums`` by kind, mark and bucket; a kind that either side lacks says nothing."""
     texts = sums.sum(axis=2, keepdims=True) / _TEXT_WEIGHT
-    known = (texts > 0).all(axis=0)
+    fewest = texts.min(axis=1)
     shares = sums / _TEXT_WEIGHT / np.maximum(texts, 1)
-    doubt = _DOUBT / np.maximum(texts.min(axis=0), 1)
-    ratios = np.where(known, np.log((shares[1] + doubt) / (shares[0] + doubt)), 0)
+    doubt = _DOUBT / np.maximum(fewest, 1)
+    ratios = np.where(fewest > 0, np.log((shares[:, 1] + doubt) / (shares[:, 0] + doubt)), 0)
     return Likeness(np.rint(ratios * _RATIO_UNIT).astype(np.int32))
