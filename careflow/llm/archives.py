@@ -37,6 +37,8 @@ HEADER_LINES = {
                     rb"(?P<location>\S+) (?P<offset>\d+) (?P<file>\S+) (?P<length>\d+)"),
 }
 BATCH_BYTES = 8 << 20
+#: How archives are written: compression takes more time than all else, and its fastest level makes files only a little larger.
+GZIP = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED"}
 #: What can be wrong with a capture: its header line cannot be read, or the file ends before the declared length.
 UNREADABLE, CUT_OFF = "unreadable header", "cut off"
 CAPTURE = ("record_id string, uri string, ip string, captured string, content_type string, http binary, "
@@ -227,7 +229,7 @@ def write_warc(captures: DataFrame, folder: str, order: Column) -> None:
             f"WARC-Date: 1970-01-01T00:00:00Z\r\nContent-Type: application/warc-fields\r\nContent-Length: {len(about)}\r\n\r\n{about}\r\n\r\n")
     record = F.concat(F.when(first_in_partition(), info).otherwise("").cast("binary"), header.cast("binary"), F.lit(b"\r\n"), block)
     # Spark ends each row with the line separator, which here is the end of a WARC record.
-    rows.select(record.cast("string").alias("value")).write.option("lineSep", "\r\n\r\n").option("compression", "gzip").text(folder)
+    rows.select(record.cast("string").alias("value")).write.options(lineSep="\r\n\r\n", **GZIP).text(folder)
 
 
 def convert_archives(spark: SparkSession, arc_folder: str, warc_folder: str, order: Column | None = None) -> DataFrame:
@@ -243,6 +245,7 @@ def capture_summary(records: DataFrame, key: Column, name: str) -> DataFrame:
     """Per WARC record: a key found in it, size and digest of its full payload, its type, and whom it refers to."""
     keyed = records.select(key.alias(name), "record_id", "refers_to", "record_type", "payload_digest",
                            F.octet_length("payload").cast("long").alias("payload_bytes"))
+    keyed = reliable_checkpointer(records.sparkSession)(keyed)  # both sides of the join need it, and archives are slow to read
     firsts = keyed.filter("record_type <> 'revisit'").select(
         F.col("record_id").alias("refers_to"), F.col(name).alias("_first"), F.col("payload_bytes").alias("_bytes"))
     return keyed.join(firsts, "refers_to", "left").select(

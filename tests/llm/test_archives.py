@@ -90,3 +90,16 @@ def test_empty_files(spark, tmp_path):
     (source / "nothing.arc").write_bytes(b"")
     assert read_arc(spark, str(source)).count() == 0
     assert convert_archives(spark, str(source), str(tmp_path / "warc")).count() == 0
+
+
+def test_a_summary_reads_each_record_once(spark):
+    rows = [(f"r{i}", "response", f"http://{i}.example/", None, None, b"", b"x", str(i)) for i in range(5)]
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    records = spark.createDataFrame(rows, RECORD).mapInArrow(counted, RECORD)
+    assert len(capture_summary(records, F.col("uri"), "uri").collect()) == read.value == 5
