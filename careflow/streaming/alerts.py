@@ -1,29 +1,22 @@
 """Alerts for reminders that were not delivered in time.
 
 Reminders and delivery receipts are two feeds in order of time.  Either can run ahead of the other; the
-slower one sets the clock.  A reminder waits in state, with the receipts of its appointment, until its deadline.
-Receipts that arrive before their reminder wait for it until it can no longer come.
+slower one sets the clock.  What both say of an appointment is gathered under the deadline that it counts for, and
+comes out when the clock has passed that deadline.
 """
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from careflow.operators.notify import to_remind
 from careflow.session import run_dir
 from careflow.sources.tables import Tables
 from careflow.streaming.common import run_available, use_rocksdb_state
 
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 MINUTE = 60_000_000
+DAY = 24 * 60 * MINUTE
 #: Reminders go out from half past six, and the last at seven.
 SENT_AT_HOUR = 7
 SENDING_TIME = 30 * MINUTE
@@ -32,8 +25,6 @@ REMINDER_FEED = "appointment_id long, patient_name string, patient_phone string,
 RECEIPT_FEED = "appointment_id long, attempted_at timestamp_ntz, sent int"
 #: Times are microseconds on the clinics' own clocks, which no time zone touches.
 _ALERT = "appointment_id long, patient_name string, patient_phone string, deadline long, failed_attempts long"
-_READ = ["is_reminder", "at", "sent", "patient_name", "patient_phone"]
-_STATE = "sent_at long, patient_name string, patient_phone string, delivered array<long>, failed array<long>"
 
 
 def _micros(time: str) -> Column:
@@ -48,40 +39,11 @@ def reminder_feed(appointments: DataFrame, doctors: DataFrame, clinics: DataFram
     return known.select(F.col("id").alias("appointment_id"), "patient_name", "patient_phone", at.alias("sent_at"))
 
 
-def _watch(wait: int):
-    """Alert when ``wait`` microseconds after seven no receipt says that the reminder was delivered."""
-    columns = [field.split(" ")[0] for field in _ALERT.split(", ")]
-
-    def alerts(key: tuple, sent_at: int, name: str, phone: str, delivered: list[int], failed: list[int]) -> Iterator[pd.DataFrame]:
-        def in_time(t: int) -> bool:
-            return sent_at - SENDING_TIME <= t <= sent_at + wait
-        if not any(map(in_time, delivered)):
-            yield pd.DataFrame([(key[0], name, phone, sent_at + wait, len(set(filter(in_time, failed))))], columns=columns)
-
-    def watch(key: tuple, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        sent_at, name, phone, delivered, failed = state.get if state.exists else (None, None, None, [], [])
-        delivered, failed = list(delivered), list(failed)
-        if not state.hasTimedOut:
-            # An appointment has few rows, so plain lists take less time than frames.
-            for pdf in pdfs:
-                for is_reminder, at, sent, own_name, own_phone in zip(*(pdf[c].tolist() for c in _READ), strict=True):
-                    if is_reminder:
-                        sent_at, name, phone = int(at), own_name, own_phone
-                    elif sent == 1:
-                        delivered.append(int(at))
-                    elif sent == 0:
-                        failed.append(int(at))
-            # A receipt is at most the sending time older than its reminder.
-            ends = sent_at + wait if sent_at is not None else max([*delivered, *failed], default=0) + SENDING_TIME
-            if ends // 1000 + 1 > state.getCurrentWatermarkMs():
-                state.update((sent_at, name, phone, delivered, failed))
-                state.setTimeoutTimestamp(ends // 1000 + 1)
-                return
-        if state.exists:
-            state.remove()
-        if sent_at is not None:
-            yield from alerts(key, sent_at, name, phone, delivered, failed)
-    return watch
+def _deadlines(at: str, wait: int) -> Column:
+    """The deadlines, ``wait`` after seven, of the days for which a receipt is in time: from half past six to the deadline."""
+    first = F.col(at) + F.pmod(F.lit(SENT_AT_HOUR * 60 * MINUTE + wait) - F.col(at), F.lit(DAY))
+    last = F.col(at) + (SENDING_TIME + wait)
+    return F.when(first <= last, F.sequence(first, last, F.lit(DAY))).otherwise(F.array().cast("array<long>"))
 
 
 def start_undelivered_reminders(reminders: DataFrame, receipts: DataFrame, out: str, checkpoint: str, hours: int = 1,
@@ -90,17 +52,27 @@ def start_undelivered_reminders(reminders: DataFrame, receipts: DataFrame, out:
 
     A row without an appointment only moves its feed's clock.  A feed that can fall silent needs such rows, also after a restart.
     """
-    def timed(feed: DataFrame, time: str) -> DataFrame:
-        # Rows of one time can come in several micro-batches, so the clock stays a little behind them.
-        at = feed.withColumn("at", _micros(time)).drop(time)
-        return at.withColumn("clock", F.timestamp_micros("at")).withWatermark("clock", "1 second")
-
-    rows = timed(reminders, "sent_at").withColumn("is_reminder", F.lit(True)).unionByName(
-        timed(receipts, "attempted_at").withColumn("is_reminder", F.lit(False)), allowMissingColumns=True)
+    wait = hours * 60 * MINUTE
+
+    def timed(feed: DataFrame) -> DataFrame:
+        # Deadlines are the clock, put back by the wait.  Rows of one time can come in several micro-batches, so it stays a little behind them.
+        return feed.withColumn("deadline", F.timestamp_micros("deadline")).withWatermark("deadline", f"{hours} hours 1 second")
+
+    due = reminders.select("appointment_id", (_micros("sent_at") + wait).alias("deadline"), F.struct("patient_name", "patient_phone").alias("reminder"))
+    # One copy of each receipt, without its appointment, moves the clock; the others count for their deadlines.
+    tried = receipts.withColumn("at", _micros("attempted_at"))
+    tried = tried.select("at", "sent", F.explode(F.concat(
+        F.array(F.struct(F.lit(None).cast("long").alias("appointment_id"), (F.col("at") + wait).alias("deadline"))),
+        F.transform(_deadlines("at", wait), lambda end: F.struct(F.col("appointment_id"), end.alias("deadline"))))).alias("_for"))
+    tried = tried.select("_for.*", "at", "sent")
     # A test of the id alone would be moved ahead of the clock, which then missed the rows without one.
-    found = rows.filter("appointment_id is not null or clock is null").groupBy("appointment_id").applyInPandasWithState(
-        _watch(hours * 60 * MINUTE), _ALERT, _STATE, "append", GroupStateTimeout.EventTimeTimeout)
-    return (found.writeStream.format("parquet").option("checkpointLocation", checkpoint).outputMode("append")
+    rows = timed(due).unionByName(timed(tried), allowMissingColumns=True).filter("appointment_id is not null or deadline is null")
+    found = rows.groupBy("appointment_id", "deadline").agg(
+        F.max("reminder").alias("reminder"), F.max(F.col("sent") == 1).alias("delivered"),
+        F.collect_set(F.when(F.col("sent") == 0, F.col("at"))).alias("failed"))
+    alerts = found.filter("reminder is not null and not coalesce(delivered, false)").select(
+        "appointment_id", "reminder.*", F.unix_micros("deadline").alias("deadline"), F.size("failed").cast("long").alias("failed_attempts"))
+    return (alerts.writeStream.format("parquet").option("checkpointLocation", checkpoint).outputMode("append")
             .trigger(**(trigger or {"availableNow": True})).start(out))
 
 

@@ -41,3 +41,28 @@ def test_either_feed_can_run_ahead(spark, tmp_path):
     assert run(3, [(5, at(10, 7)), (6, at(12, 7))], []) == {7: 0, 2: 2, 3: 0, 4: 0}
     assert run(4, [], [(5, at(10, 8), 1), (6, at(12, 6, 29), 1), (6, at(12, 8), 0)]) == {7: 0, 2: 2, 3: 0, 4: 0}
     assert run(5, [(None, at(13, 7))], [(9, at(13, 7), 1)]) == {7: 0, 2: 2, 3: 0, 4: 0, 6: 1}
+
+
+def test_reminders_are_gathered_without_a_python_call_for_each(spark, tmp_path):
+    feeds = []
+    for name, schema in (("reminders", alerts.REMINDER_FEED), ("receipts", alerts.RECEIPT_FEED)):
+        # Made-up rows: one reminder, and one receipt two days later.
+        row = (1, "X", None, dt.datetime(2026, 6, 8, 7)) if name == "reminders" else (1, dt.datetime(2026, 6, 10, 7), 1)
+        spark.createDataFrame([row], schema).write.parquet(f"{tmp_path}/{name}/0")
+        feeds.append(spark.readStream.schema(schema).parquet(f"{tmp_path}/{name}/*"))
+    query = alerts.start_undelivered_reminders(*feeds, f"{tmp_path}/out", f"{tmp_path}/ckpt")
+    run_available(query)
+    operators = [state["operatorName"] for progress in query.recentProgress for state in progress["stateOperators"]]
+    assert set(operators) == {"stateStoreSave"}
+
+
+def test_a_receipt_can_be_in_time_for_several_days(spark):
+    def days(hours: int, at: dt.datetime) -> list[int]:
+        row = spark.createDataFrame([(at,)], "time timestamp_ntz").select(alerts._micros("time").alias("at")).select(
+            alerts._deadlines("at", hours * 60 * alerts.MINUTE)).first()
+        return [(dt.datetime(1970, 1, 1) + dt.timedelta(microseconds=t, hours=-hours)).day for t in row[0]]
+
+    assert days(1, dt.datetime(2026, 6, 8, 6, 29, 59)) == []
+    assert days(1, dt.datetime(2026, 6, 8, 6, 30)) == days(1, dt.datetime(2026, 6, 8, 8)) == [8]
+    assert days(1, dt.datetime(2026, 6, 8, 8, 0, 0, 1)) == []
+    assert days(48, dt.datetime(2026, 6, 8, 7)) == [6, 7, 8]
