@@ -198,3 +198,15 @@ def test_first_row_of_each_key(spark):
     df = spark.createDataFrame([("a", 2, "x"), ("a", 1, "y"), (None, 3, "z"), ("b", 1, "w"), ("b", 1, "v")], "k string, id int, text string")
     got = first_per_key(df, ["k"], ["id", "text"])
     assert sorted((tuple(r) for r in got.collect()), key=repr) == [("a", 1, "y"), ("b", 1, "v"), (None, 3, "z")]
+
+
+def test_answers_to_one_doctor_search_come_from_many_tasks(spark):
+    from pyspark.sql import functions as F
+    # Made-up doctors, who all match both keywords of one search; the other search has no filter.
+    t = tables(spark)
+    doctors = t["doctors"].limit(1).drop("id", "symptoms").crossJoin(
+        spark.range(1000).coalesce(1).select("id", F.lit("Sốt, ho").alias("symptoms"))).select(*t["doctors"].columns)
+    searches = spark.createDataFrame([(1, None, None, "ho,sốt"), (2, None, None, "")], "seq long, clinic_id long, specialty_id long, symptoms string")
+    answers = directory.doctor_search(searches, doctors, t["services"]).select("seq", "doctor_id", F.spark_partition_id().alias("task")).collect()
+    assert len(answers) == len({(r.seq, r.doctor_id) for r in answers}) == 2000
+    assert all(len({r.task for r in answers if r.seq == seq}) > 20 for seq in (1, 2))
