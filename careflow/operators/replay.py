@@ -91,8 +91,13 @@ def unify_commands(tables: dict[str, DataFrame]) -> DataFrame:
     return out
 
 
-def _na(v):
-    return None if v is None or (not isinstance(v, (list, tuple)) and pd.isna(v)) else v
+def _records(rows: pd.DataFrame) -> list[dict]:
+    """The rows as dicts, with None for what is missing; whole columns are tested at once."""
+    columns = []
+    for name in rows.columns:
+        values, missing = rows[name].tolist(), rows[name].isna()
+        columns.append([None if gone else v for v, gone in zip(values, missing.tolist(), strict=True)] if missing.any() else values)
+    return [dict(zip(rows.columns, row, strict=True)) for row in zip(*columns, strict=True)]
 
 
 class _Slots:
@@ -152,8 +157,8 @@ def _replay_group(cmds: pd.DataFrame, appts: pd.DataFrame, grid: tuple[str, ...]
     Without ``slots``, ``appts`` has to hold every appointment of the days that the commands touch.
     """
     book: dict[int, dict] = {}
-    for rec in appts.to_dict("records"):
-        book[int(rec["id"])] = {k: _na(v) for k, v in rec.items() if k in _APPT_COLS}
+    for rec in _records(appts[[c for c in appts.columns if c in _APPT_COLS]]):
+        book[int(rec["id"])] = rec
     if slots is None:
         slots = _Slots(grid)
         for a in book.values():
@@ -177,8 +182,7 @@ def _replay_group(cmds: pd.DataFrame, appts: pd.DataFrame, grid: tuple[str, ...]
         if now != before:
             out.append({"row_type": "state", "seq": c["seq"], "appointment": c.get("appointment"), **dict(zip(VERSIONED, now))})
 
-    for c in sorted(cmds.to_dict("records"), key=lambda r: r["seq"]):
-        c = {k: _na(v) for k, v in c.items()}
+    for c in sorted(_records(cmds), key=lambda r: r["seq"]):
         kind = c["kind"]
         if kind == "book":
             key = (c["doctor_id"], c["date"], c["time"])
@@ -298,8 +302,7 @@ def _answer_days(grid: tuple[str, ...]):
         for h in held.to_dict("records"):
             slots.change(h, (h["doctor_id"], h["appointment_date"], h["appointment_time"]), h["n"])
         out = []
-        for r in sorted(asks.to_dict("records"), key=lambda r: r["seq"]):
-            r = {k: _na(v) for k, v in r.items()}
+        for r in sorted(_records(asks), key=lambda r: r["seq"]):
             key = (r["doctor_id"], r["appointment_date"], r["appointment_time"])
             if r["row_type"] == "change":
                 slots.change(r, key, r["change"])
@@ -378,6 +381,12 @@ def replay_history(appointments: DataFrame, cmds: DataFrame, doctors: DataFrame,
         # Most appointments and days have few commands, so many are replayed in one call; they don't touch each other there.
         return F.pmod(F.xxhash64(*key), F.lit(bundles)).alias("bundle")
 
+    # A few bytes of commands take long to replay, so Spark may not join small partitions of them.
+    tasks = min(bundles, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+    def bundled(rows: DataFrame):
+        return rows.repartition(tasks, "bundle").groupBy("bundle")
+
     day = ["doctor_id", "appointment_date"]
     targets = checkpoint(appointments.join(targeted.select(F.col("t_id").alias("id")).distinct(), "id", "left_semi").select(*_APPT_COLS))
     dates = targeted.filter(F.col("kind").isin("book", "edit", "reschedule")).select(F.col("date").alias("appointment_date")).distinct()
@@ -412,7 +421,7 @@ def replay_history(appointments: DataFrame, cmds: DataFrame, doctors: DataFrame,
         asked = asked.join(answers.select("seq", "taken"), "seq", "left").select(
             *_CMD_FIELDS, F.col("t_id").alias("target_id"), "target_new_seq", "by_code", "known_doctor", "known_clinic", "taken",
             "appointment", bundle("appointment"))
-        replayed = checkpoint(asked.groupBy("bundle").cogroup(subjects.select("*", bundle("id")).groupBy("bundle"))
+        replayed = checkpoint(bundled(asked).cogroup(bundled(subjects.select("*", bundle("id"))))
                               .applyInPandas(_replay_appointments, OUT_SCHEMA))
         on_days = F.col("row_type").isin("ask", "change")
         touched = replayed.filter(on_days).select(*day)
@@ -425,7 +434,7 @@ def replay_history(appointments: DataFrame, cmds: DataFrame, doctors: DataFrame,
         asks = result.filter(on_days).join(touched, day, "left_semi").select(
             "row_type", "seq", "kind", *day, "appointment_time", "change", "held_time", bundle(*day))
         holders = held.join(touched, day, "left_semi").select("*", bundle(*day))
-        answered = checkpoint(asks.groupBy("bundle").cogroup(holders.groupBy("bundle")).applyInPandas(_answer_days(grid), ANSWERS))
+        answered = checkpoint(bundled(asks).cogroup(bundled(holders)).applyInPandas(_answer_days(grid), ANSWERS))
         # Without an answer a slot counts as free.
         moved = checkpoint(_changed(answered, answers.join(touched, day, "left_semi"), "taken", False).select("seq"))
         answers = answers.join(touched, day, "left_anti").unionByName(answered)

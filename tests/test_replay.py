@@ -207,3 +207,27 @@ def test_moves_between_days_do_not_join_them(spark, monkeypatch, tmp_path):
     assert max(calls) < 10
     # All commands once, then one in each round: the refusal of one move leads to that of the next.
     assert sum(calls) == len(moves) + 3
+
+
+def test_few_bytes_of_commands_are_replayed_in_several_tasks(spark, monkeypatch, tmp_path):
+    import uuid
+    from pyspark import TaskContext
+    from careflow.operators import replay
+    from tests.fixture import D, commands as cmd_rows, frame, tables
+    whole = replay._replay_group
+
+    def noted(*args):
+        (tmp_path / f"{TaskContext.get().partitionId()}-{uuid.uuid4().hex}").touch()
+        return whole(*args)
+
+    monkeypatch.setattr(replay, "_replay_group", noted)
+    monkeypatch.setattr(replay, "BUNDLE_COMMANDS", 1)
+    t = tables(spark)
+    # Made-up log: every appointment is cancelled once.
+    appointments = frame(spark, "appointments", [
+        {"id": i, "doctor_id": 1, "clinic_id": 1, "appointment_date": D, "appointment_time": "08:00", "status": "confirmed", "user_id": 1} for i in range(1, 31)])
+    rows = [{"seq": i, "actor_role": "patient", "actor_id": 1, "appointment_id": i} for i in range(1, 31)]
+    cmds = unify_commands({k: cmd_rows(spark, k, rows if k == "cancel" else []) for k in REPLAY_KINDS})
+    outcomes, _ = replay_commands(appointments, cmds, t["doctors"], t["clinics"])
+    assert {r.outcome for r in outcomes.collect()} == {"cancelled"}
+    assert len({f.name.split("-")[0] for f in tmp_path.iterdir()}) > 2
