@@ -32,8 +32,8 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, tables_path: str) -> D
 
 
 def repeated_passages(spark: SparkSession, docs: DataFrame, tables_path: str) -> DataFrame:
-    """Cut long passages that occur more than once."""
-    return _measured(without_repeated_passages(docs))
+    """Cut passages of more than 50 words that occur more than once."""
+    return _measured(without_repeated_passages(docs, passage_bytes=200, passage_words=51))
 
 
 def mixing(spark: SparkSession, docs: DataFrame, tables_path: str) -> DataFrame:

@@ -62,6 +62,11 @@ def test_passages_around_the_limit(spark, size):
     assert {r[1] for r in got.values()} == {size if size >= 400 else 0}
 
 
+def test_shorter_passages_equal_window_counts(spark, texts):
+    got = {r.doc: (r.n_bytes, r.n_removed, r.n_spans, r.kept_sha256) for r in cut_passages(documents(spark, texts), passage_bytes=200).collect()}
+    assert got == expected(texts, 200)
+
+
 def test_repeated_rows_are_copies(spark):
     text = " ".join(sentence(random.Random(3), 120))
     docs = documents(spark, {1: text, 2: "other"})
