@@ -22,10 +22,12 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Callable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from careflow.functions.components import connected_components
@@ -42,6 +44,8 @@ BLOCK_SETS = 100
 BLOCK_SHINGLES = 1_000_000
 #: So many shingles leave a task in one batch.
 BATCH_SHINGLES = 1 << 18
+#: Bins in which the shingles of large families are counted.
+COUNT_BINS = 1 << 19
 
 
 def _shingled(texts: Texts) -> list[np.ndarray]:
@@ -126,18 +130,47 @@ def _link_batch(links: list[tuple[int, int]]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["a", "b"])
 
 
-def _family_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(id, family, n_shingles, shingles) to one row (id, n_shingles, token) for each shingle, hashed with its family."""
+def _family_tokens(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray]]:
+    """(row, shingles hashed with the family) for each set of a batch of (id, family, shingles)."""
+    seeds = mix(batch.column("family").to_numpy().view(np.uint64))
+    for row, shingles in enumerate(batch.column("shingles")):
+        yield row, mix(np.frombuffer(shingles.as_buffer(), np.uint64) ^ seeds[row])
+
+
+def _bins(tokens: np.ndarray, bins: int) -> np.ndarray:
+    return (tokens % np.uint64(bins)).astype(np.int64)
+
+
+def _bin_counts(batches: Iterator[pa.RecordBatch], bins: int) -> Iterator[pa.RecordBatch]:
+    """How many shingles of a task's sets fall into each bin."""
+    counts = np.zeros(bins, np.int64)
     for batch in batches:
-        ids, families, sizes = (batch.column(c).to_numpy() for c in ("id", "family", "n_shingles"))
-        seeds = mix(families.view(np.uint64))
-        for row, shingles in enumerate(batch.column("shingles")):
-            items = np.frombuffer(shingles.as_buffer(), np.uint64)
-            for lo in range(0, len(items), BATCH_SHINGLES):
-                tokens = mix(items[lo:lo + BATCH_SHINGLES] ^ seeds[row]).view(np.int64)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(len(tokens), ids[row])), pa.array(np.full(len(tokens), sizes[row])), pa.array(tokens)],
-                    ["id", "n_shingles", "token"])
+        for _, tokens in _family_tokens(batch):
+            np.add.at(counts, _bins(tokens, bins), 1)
+    used = np.flatnonzero(counts)
+    yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(counts[used])], ["bin", "sets"])
+
+
+def _rare_shingles(batches: Iterator[pa.RecordBatch], counts: Broadcast[np.ndarray]) -> Iterator[pa.RecordBatch]:
+    """One row (id, token) for each shingle at or beyond 75% of its set's list, the fullest bins first."""
+    for batch in batches:
+        ids, held, size = batch.column("id").to_numpy(), [], 0
+        for row, tokens in _family_tokens(batch):
+            order = np.lexsort((tokens, -counts.value[_bins(tokens, len(counts.value))]))
+            rare = tokens[order[-(-SIMILARITY_PERCENT * len(tokens) // 100) - 1:]].view(np.int64)
+            for lo in range(0, len(rare), BATCH_SHINGLES):
+                held.append((ids[row], rare[lo:lo + BATCH_SHINGLES]))
+                size += len(held[-1][1])
+                if size >= BATCH_SHINGLES:
+                    yield _token_batch(held)
+                    held, size = [], 0
+        if held:
+            yield _token_batch(held)
+
+
+def _token_batch(held: list[tuple[int, np.ndarray]]) -> pa.RecordBatch:
+    ids, tokens = zip(*held, strict=True)
+    return pa.RecordBatch.from_arrays([pa.array(np.repeat(ids, [len(t) for t in tokens])), pa.array(np.concatenate(tokens))], ["id", "token"])
 
 
 def _split_by_rare_shingles(members: DataFrame, checkpoint: Callable[[DataFrame], DataFrame]) -> DataFrame:
@@ -145,12 +178,15 @@ def _split_by_rare_shingles(members: DataFrame, checkpoint: Callable[[DataFrame]
 
     Let every set list its shingles from the most to the least common in the family.  Two linked sets
     share at least 75% of each one's shingles, so the last shared one stands at or beyond 75% of both lists.
+    This holds for any order that all sets keep to, so shingles are counted in bins, a table of fixed
+    size, and only those at the end of each list leave their set.
     """
-    tokens = members.select("id", "family", "n_shingles", "shingles").mapInArrow(_family_shingles, "id long, n_shingles long, token long")
-    shared = checkpoint(tokens.groupBy("token").agg(F.count(F.lit(1)).alias("sets")).filter("sets > 1"))
-    place = F.row_number().over(Window.partitionBy("id").orderBy(F.desc("sets"), "token"))
-    rare = checkpoint(tokens.join(shared, "token").withColumn("place", place)
-                      .filter(100 * F.col("place") >= SIMILARITY_PERCENT * F.col("n_shingles")).select("id", "token"))
+    binned = members.select("family", "shingles").mapInArrow(partial(_bin_counts, bins=COUNT_BINS), "bin long, sets long")
+    sums = binned.groupBy("bin").agg(F.sum("sets").alias("sets")).toPandas()
+    counts = np.zeros(COUNT_BINS, np.int64)
+    counts[sums["bin"].to_numpy(np.int64)] = sums["sets"].to_numpy(np.int64)
+    shared = members.sparkSession.sparkContext.broadcast(counts)
+    rare = checkpoint(members.select("id", "family", "shingles").mapInArrow(partial(_rare_shingles, counts=shared), "id long, token long"))
     hubs = rare.groupBy("token").agg(F.min("id").alias("a"), F.max("id").alias("_last")).filter("a < _last").select("token", "a")
     return connected_components(rare.join(hubs, "token").select("a", F.col("id").alias("b")), checkpoint).select(
         F.col("v").alias("id"), F.col("label").alias("family"))

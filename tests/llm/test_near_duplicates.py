@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import random
+from types import SimpleNamespace
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from careflow.llm import near_duplicates as nd
@@ -81,3 +84,17 @@ def test_unrelated_texts_with_a_common_footer_are_not_compared(spark, monkeypatc
     got = {r.doc_id: r.component_id for r in nd.near_duplicates(documents(spark, texts)).collect()}
     assert got == {i: i if i < 600 else i - 600 for i in texts}
     assert sum(sent) <= 200
+
+
+def test_components_do_not_depend_on_the_bins(spark, texts, monkeypatch):
+    monkeypatch.setattr(nd, "BLOCK_SETS", 8)
+    monkeypatch.setattr(nd, "COUNT_BINS", 3)
+    assert {r.doc_id: r.component_id for r in nd.near_duplicates(documents(spark, texts)).collect()} == components(texts)
+
+
+def test_only_the_rare_end_of_each_set_leaves_it():
+    """Sets of a large group of copies do not send all their shingles."""
+    sets = [np.arange(n, dtype=np.uint64) for n in (1, 2, 4, 100, 1001)]
+    batch = pa.RecordBatch.from_pydict({"id": list(range(5)), "family": [7] * 5, "shingles": [s.tobytes() for s in sets]})
+    sent = pa.Table.from_batches(nd._rare_shingles(iter([batch]), SimpleNamespace(value=np.ones(64, np.int64))))
+    assert np.bincount(sent.column("id").to_numpy()).tolist() == [1, 1, 2, 26, 251]
