@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from careflow.llm.long_repeats import repeated_prefixes
-from careflow.llm.repeated_passages import cut_passages, passage_spans, without_repeated_passages
+from careflow.llm.repeated_passages import cut_passages, passage_spans, window_runs, without_repeated_passages
 from tests.llm.texts import documents, sentence
 
 
@@ -67,6 +67,28 @@ def test_shorter_passages_equal_window_counts(spark, texts):
     assert got == expected(texts, 200)
 
 
+def test_a_few_words_over_and_over_are_one_run():
+    def rows(n: int) -> int:
+        texts = [b"start " + b"on and " * n + b"end"] * 2
+        first, last, times, _, _ = window_runs(np.frombuffer(b"".join(texts), np.uint8), np.cumsum([len(t) for t in texts]), 400)
+        assert (last - first + 1).sum() == sum(len(t) - 399 for t in texts) and (times >= 1).all()
+        return len(first)
+
+    assert rows(5000) == rows(500) <= 20
+
+
+def test_a_few_words_over_and_over_equal_window_counts(spark):
+    draw = random.Random(11)
+    texts = {}
+    for unit in ("a", "on and ", "é or è. ", " ".join(sentence(draw, 12)), " ".join(sentence(draw, 70))):
+        for size in (405, 900, 2500):  # the shortest holds few windows, all of them found in the others
+            texts[len(texts)] = " ".join(sentence(draw, 20)) + str(size) + (unit * 2500)[size % 7:][:size] + "#" + " ".join(sentence(draw, 20))
+    texts[len(texts)] = "only here " * 41
+    texts[len(texts)] = "nor there " * 39 + "nor there"
+    got = {r.doc: (r.n_bytes, r.n_removed, r.n_spans, r.kept_sha256) for r in cut_passages(documents(spark, texts)).collect()}
+    assert got == expected(texts)
+
+
 def test_repeated_rows_are_copies(spark):
     text = " ".join(sentence(random.Random(3), 120))
     docs = documents(spark, {1: text, 2: "other"})
